@@ -1,0 +1,26 @@
+"""Join helpers.
+
+A lookup table is broadcast only after its row count has been checked against
+a bound. Beyond the bound the join is left to the planner (sort-merge or
+shuffled hash join, re-planned at run time by adaptive execution), so a lookup
+that unexpectedly grows never has to fit into every executor's memory.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup broadcast by default; a few hundred thousand narrow rows is
+# a few tens of megabytes per executor.
+DEFAULT_BROADCAST_ROWS = 500_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` holds at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check stops counting at ``max_rows + 1``, so it is cheap even when the
+    table turns out to be large.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
