@@ -9,10 +9,11 @@ partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import bounded_broadcast
+from quarry.operators.ranking import top_k
 
 ROLES = ("origin", "dest")
 
@@ -58,15 +59,6 @@ def count_per(df: DataFrame, key: str, name: str = "flights") -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def top_k(df: DataFrame, k: int, order: list, rank_col: str | None = "rank") -> DataFrame:
-    """The first ``k`` rows in ``order`` (a take-ordered, not a full sort), with a 1-based rank."""
-    top = df.orderBy(*order).limit(k)
-    if rank_col is None:
-        return top
-    # The window runs over at most k rows.
-    return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
 def busiest_airports(flights: DataFrame, airports: DataFrame, country: str = "USA", months: tuple = (6, 8),
                      k: int = 5) -> DataFrame:
     """The ``k`` airports of ``country`` with most arrivals plus departures in the month range."""
