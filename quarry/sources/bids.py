@@ -26,7 +26,12 @@ MARKETS = ["hu", "uk", "nl", "us", "mx", "au", "ca", "cn", "kr", "be", "i", "jp"
 PRICE_TYPE = "decimal(18,4)"
 RATE_TYPE = "decimal(12,6)"
 
-_BLANK_OR_DECIMAL = r"^([0-9]+(\.[0-9]+)?)?$"
+# One pattern per line class, so classifying a line is one regex match rather
+# than a check per field. Fields may carry surrounding white space.
+_WS = "[ \\t\\n\\r\\f\\x0B]*"
+_PRICE = _WS + "([0-9]+(\\.[0-9]+)?)?" + _WS
+BID_LINE = "^[^,]*,[^,]*(," + _PRICE + "){16}\\z"
+ERROR_LINE = "^[^,]*,[^,]*,[^,]*ERROR"
 
 KEY = ["feed_file", "line_no"]
 
@@ -36,20 +41,16 @@ def classify_feed(feed: DataFrame) -> DataFrame:
 
     Adds ``parts``, the comma-split line with empty fields kept.
     """
-    parts = split_keep("line", ",")
-    df = feed.select("feed_file", "line_no", "line", parts.alias("parts"))
+    line = F.col("line")
+    is_error = line.rlike(ERROR_LINE)
+    is_bid = line.rlike(BID_LINE)
+    kind = F.when(is_error, "error").when(is_bid, "bid").otherwise("malformed")
+    df = feed.select("feed_file", "line_no", "line", split_keep("line", ",").alias("parts"), kind.alias("kind"))
     n = F.size("parts")
-    is_error = (n >= 3) & F.get("parts", 2).contains("ERROR")
-    prices_ok = F.lit(True)
-    for i in range(2, 18):
-        prices_ok = prices_ok & ws_trim(F.get("parts", i)).rlike(_BLANK_OR_DECIMAL)
-    kind = (F.when(is_error, "error")
-            .when((n == 18) & prices_ok, "bid")
-            .otherwise("malformed"))
-    reason = (F.when(is_error | ((n == 18) & prices_ok), F.lit(None).cast("string"))
+    reason = (F.when(F.col("kind") != "malformed", F.lit(None).cast("string"))
               .when(n != 18, F.concat(F.lit("expected 18 fields, got "), n.cast("string")))
               .otherwise(F.lit("price is not a decimal number")))
-    return df.withColumn("kind", kind).withColumn("reason", reason)
+    return df.withColumn("reason", reason)
 
 
 def _bid_columns() -> list:
