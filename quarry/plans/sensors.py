@@ -75,6 +75,30 @@ def device_reading_stats(spark: SparkSession, root: str) -> DataFrame:
     return ops.device_reading_stats(_keyed(spark, root))
 
 
+def publish_readings(spark: SparkSession, root: str, out: str | None = None, shards: int = 10) -> DataFrame:
+    """Readings as JSON messages keyed by device, written to a keyed sink; returns (key, value) read back."""
+    import os
+
+    from quarry.session import new_output_dir
+    from quarry.streaming.messages import publish_readings as publish
+    from quarry.streaming.messages import write_messages
+
+    path = os.path.join(out or new_output_dir(spark, "publish_readings"), "messages")
+    write_messages(publish(src.stream_readings(table(spark, root, "sensor_readings"))), path, shards)
+    return spark.read.parquet(path).select("key", "value")
+
+
+CONSUMED_COLUMNS = ["key", "state_code", "county_code", "site_num", "parameter_code", "poc", "date_gmt", "time_gmt",
+                    "sample_measurement", "prediction", "error", "anomaly", "prediction_next"]
+
+
+def consume_readings(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decode (key, value) messages into readings; returns (decoded, rejected with raw body)."""
+    from quarry.streaming.messages import decode_messages
+    decoded, rejected = decode_messages(messages)
+    return decoded.select(*CONSUMED_COLUMNS), rejected
+
+
 def monitor_sensors_batch(spark: SparkSession, root: str) -> DataFrame:
     """The final result of the streaming monitor, computed as one batch job."""
     return ops.monitor_batch(_keyed(spark, root))
@@ -177,6 +201,14 @@ UNION ALL
 SELECT source_file, line_no, device_id, event_time, measurement, NULL, NULL, NULL, NULL, true FROM marked WHERE late"""
 ANOMALY_ALERT_STREAM_SQL = f"""WITH {MONITOR_SQL}
 SELECT source_file, line_no, device_id, event_time, measurement, anomaly FROM scored WHERE NOT sentinel AND anomaly >= 0.7"""
+PUBLISHED_READINGS_SQL = f"""WITH {READINGS_SQL}
+SELECT state_code || '-' || county_code || '-' || site_num || '-' || parameter_code || '-' || poc AS key, readings.* EXCLUDE (source_file, line_no)
+FROM readings"""
+CONSUMED_READINGS_SQL = f"""WITH {READINGS_SQL}
+SELECT state_code || '-' || county_code || '-' || site_num || '-' || parameter_code || '-' || poc AS key,
+       state_code, county_code, site_num, parameter_code, poc, date_gmt, time_gmt, sample_measurement,
+       prediction, error, anomaly, prediction_next
+FROM readings"""
 DEVICE_READING_STATS_SQL = f"""WITH {READINGS_SQL}, {LATE_SQL},
 pairs AS (SELECT DISTINCT device_id, event_time, measurement FROM keyed WHERE event_time IS NOT NULL AND measurement IS NOT NULL)
 SELECT k.device_id, count(*) AS lines, count(*) FILTER (WHERE k.measurement IS NULL OR k.event_time IS NULL) AS missing,
