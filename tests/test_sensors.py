@@ -96,3 +96,17 @@ def test_late_readings_are_flagged(spark):
     df = spark.createDataFrame(rows, "device_id string, event_time timestamp, measurement double, source_file string, line_no bigint")
     got = {(r.source_file, r.line_no): r.late for r in ops.mark_late(df).collect()}
     assert got == {("a", 1): False, ("a", 2): True, ("b", 1): True, ("b", 2): False}
+
+
+def test_detection_quality_counts(spark):
+    # A made-up series: a flat line with two spikes; only the spikes alert.
+    t = dt.datetime(2025, 1, 1)
+    rows = []
+    for i in range(40):
+        spike = i in (20, 30)
+        anomaly = 1.0 if spike or i in (21, 31) else (0.9 if i == 35 else 0.0)
+        rows.append(("d", t + dt.timedelta(hours=i), anomaly, spike))
+    df = spark.createDataFrame(rows, "device_id string, event_time timestamp, anomaly double, is_spike boolean")
+    r = ops.detection_quality(df, learn=10).collect()[0]
+    assert (r.readings, r.spikes, r.caught, r.false_alerts, r.normal_readings) == (30, 2, 2, 1, 26)
+    assert not r.passed
