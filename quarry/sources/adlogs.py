@@ -42,28 +42,44 @@ def load_impressions(logs: DataFrame) -> DataFrame:
     return split_impressions(logs).select("log_file", "line_no", *cols).dropDuplicates(KEY)
 
 
+# Validity checks as patterns over the whole line: one match per check, no
+# per-field arrays. Field n is preceded by n tab-terminated fields.
+def _field_is_digits(n: int) -> str:
+    return "^([^\\t]*\\t){%d}[0-9]+(\\t|\\z)" % n
+
+
+AT_LEAST_20_FIELDS = "^([^\\t]*\\t){19}"
+LOG_TYPE_DIGITS = _field_is_digits(2)
+CITY_DIGITS = _field_is_digits(7)
+PRICE_DIGITS = _field_is_digits(19)
+VALID_LINE = "^([^\\t]*\\t){2}[0-9]+\\t([^\\t]*\\t){4}[0-9]+\\t([^\\t]*\\t){11}[0-9]+(\\t|\\z)"
+
+
 def validated(logs: DataFrame, extra: dict | None = None) -> DataFrame:
     """Every line with ``valid``, typed ``log_type``/``city_id``/``bidding_price`` and a ``reason``.
 
     Valid lines have at least 20 fields and all-digit log type (field 2), city
     id (field 7) and bidding price (field 19). ``extra`` maps output names to
-    expressions over ``parts`` to carry along (e.g. the user agent).
+    expressions over ``parts`` (the split line) to carry along.
     """
-    p = split_impressions(logs)
-    n = F.size("parts")
-    lt, city, price = F.get("parts", 2), F.get("parts", 7), F.get("parts", 19)
-    reason = (F.when(n < 20, "short")
-              .when(~is_digits(lt), "bad_log_type")
-              .when(~is_digits(city), "bad_city")
-              .when(~is_digits(price), "bad_price"))
-    ok = reason.isNull()
+    line = F.col("line")
+    # The reason is decided first (valid lines stop at the first pattern);
+    # everything else reads it, so each line is matched once in the common case.
+    reason = (F.when(line.rlike(VALID_LINE), F.lit(None).cast("string"))
+              .when(~line.rlike(AT_LEAST_20_FIELDS), "short")
+              .when(~line.rlike(LOG_TYPE_DIGITS), "bad_log_type")
+              .when(~line.rlike(CITY_DIGITS), "bad_city")
+              .otherwise("bad_price"))
+    p = logs.select("log_file", "line_no", "line", reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    parts = split_keep("line", "\t")
     cols = [F.col("log_file"), F.col("line_no"), ok.alias("valid"),
-            F.when(ok, lt.try_cast("int")).alias("log_type"),
-            F.when(ok, city.try_cast("int")).alias("city_id"),
-            F.when(ok, price.try_cast("int")).alias("bidding_price"),
-            reason.alias("reason")]
-    cols += [e.alias(k) for k, e in (extra or {}).items()]
-    return p.select(*cols)
+            F.when(ok, F.get(parts, 2).try_cast("int")).alias("log_type"),
+            F.when(ok, F.get(parts, 7).try_cast("int")).alias("city_id"),
+            F.when(ok, F.get(parts, 19).try_cast("int")).alias("bidding_price"),
+            F.col("reason")]
+    df = p.select(*cols, parts.alias("parts"))
+    return df.select(*[c for c in df.columns if c != "parts"], *[e.alias(k) for k, e in (extra or {}).items()])
 
 
 def validate_impressions(logs: DataFrame) -> DataFrame:
