@@ -29,7 +29,7 @@ def _out(spark, job, out):
 
 
 def _logs(spark, root):
-    return table(spark, root, "ad_impressions")
+    return table(spark, root, "ad_impressions", spread=True)
 
 
 def _cities(spark, root):

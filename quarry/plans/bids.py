@@ -30,7 +30,7 @@ def _out(spark: SparkSession, job: str, out: str | None) -> str:
 
 
 def _feed(spark, root):
-    return table(spark, root, "bid_feed")
+    return table(spark, root, "bid_feed", spread=True)
 
 
 def load_bids(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from quarry.sources.sinks import write_partitioned
 
 
 def _flights(spark, root, cols=None):
-    return src.load_flights(table(spark, root, "flights"), cols)
+    return src.load_flights(table(spark, root, "flights", spread=True), cols)
 
 
 def _airports(spark, root):

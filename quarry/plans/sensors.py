@@ -20,12 +20,12 @@ KEYS = ("source_file", "line_no")
 
 
 def _keyed(spark, root):
-    return src.key_readings(src.stream_readings(table(spark, root, "sensor_readings")))
+    return src.key_readings(src.stream_readings(table(spark, root, "sensor_readings", spread=True)))
 
 
 def stream_readings(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings of every line, scores 0.0 unless the line carries them."""
-    return src.stream_readings(table(spark, root, "sensor_readings"))
+    return src.stream_readings(table(spark, root, "sensor_readings", spread=True))
 
 
 def key_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +35,7 @@ def key_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def shard_readings(spark: SparkSession, root: str, n: int = 10, by: str = "device") -> DataFrame:
     """A stable output shard per reading: by device (default) or by GMT date and time."""
-    parsed = src.stream_readings(table(spark, root, "sensor_readings"))
+    parsed = src.stream_readings(table(spark, root, "sensor_readings", spread=True))
     key = src.device_id() if by == "device" else F.concat_ws(" ", "date_gmt", "time_gmt")
     return parsed.select(*KEYS, src.device_id().alias("device_id"), ops.shard(key, n).alias("partition"))
 
@@ -84,7 +84,7 @@ def publish_readings(spark: SparkSession, root: str, out: str | None = None, sha
     from quarry.streaming.messages import write_messages
 
     path = os.path.join(out or new_output_dir(spark, "publish_readings"), "messages")
-    write_messages(publish(src.stream_readings(table(spark, root, "sensor_readings"))), path, shards)
+    write_messages(publish(src.stream_readings(table(spark, root, "sensor_readings", spread=True))), path, shards)
     return spark.read.parquet(path).select("key", "value")
 
 

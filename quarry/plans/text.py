@@ -14,7 +14,7 @@ from quarry.session import table
 
 
 def _tokens(spark, root):
-    return ops.corpus_tokens(table(spark, root, "documents").select("doc_id", "text"))
+    return ops.corpus_tokens(table(spark, root, "documents", spread=True).select("doc_id", "text"))
 
 
 def corpus_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from quarry.sources.sinks import write_parquet, write_text_report
 
 
 def _logs(spark, root):
-    return table(spark, root, "web_requests")
+    return table(spark, root, "web_requests", spread=True)
 
 
 def load_access_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -84,13 +84,13 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+def table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
     """Read one input table ``<root>/<name>.parquet``.
 
-    A table stored in fewer splits than the session has task slots (a small
-    single-file table) is spread round-robin over all slots, so parsing it is
-    not confined to one task. Large tables arrive in many splits and are read
-    as they are.
+    With ``spread``, a table stored in fewer splits than the session has task
+    slots (a small single-file table) is spread round-robin over all slots, so
+    parsing it is not confined to one task. Large tables arrive in many splits
+    and are read as they are. Lookup tables are read without spreading.
     """
     df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
     if spread:

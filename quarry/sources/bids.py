@@ -27,11 +27,13 @@ PRICE_TYPE = "decimal(18,4)"
 RATE_TYPE = "decimal(12,6)"
 
 # One pattern per line class, so classifying a line is one regex match rather
-# than a check per field. Fields may carry surrounding white space.
-_WS = "[ \\t\\n\\r\\f\\x0B]*"
-_PRICE = _WS + "([0-9]+(\\.[0-9]+)?)?" + _WS
-BID_LINE = "^[^,]*,[^,]*(," + _PRICE + "){16}\\z"
-ERROR_LINE = "^[^,]*,[^,]*,[^,]*ERROR"
+# than a check per field. Fields may carry surrounding white space. Possessive
+# quantifiers (``*+``, ``++``, ``?+``) never backtrack, so a line that fails
+# is rejected in time linear in its length.
+_WS = "[ \\t\\n\\r\\f\\x0B]*+"
+_PRICE = _WS + "(?:[0-9]++(?:\\.[0-9]++)?+)?+" + _WS
+BID_LINE = "^[^,]*+,[^,]*+(?:," + _PRICE + "){16}\\z"
+ERROR_LINE = "^[^,]*+,[^,]*+,[^,]*ERROR"
 
 KEY = ["feed_file", "line_no"]
 
