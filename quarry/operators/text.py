@@ -71,7 +71,7 @@ def expand_names(people: DataFrame, col: str = "full_name", id_col: str = "perso
     return people.select(id_col, F.inline(rows))
 
 
-def flag_tag(df: DataFrame, tags_col: str, tag: str | None, out: str = "has_tag") -> Column:
+def flag_tag(tags_col: str, tag: str | None, out: str = "has_tag") -> Column:
     """Whether the string array holds ``tag``: null when either is null, false on a miss."""
     tag_lit = F.lit(tag).cast("string")
     return F.when(F.col(tags_col).isNotNull() & tag_lit.isNotNull(),

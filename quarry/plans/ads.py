@@ -140,7 +140,7 @@ def top_agents_by_city(spark: SparkSession, root: str, out: str | None = None) -
 def flag_profile_tag(spark: SparkSession, root: str, tag: str = DEFAULT_TAG) -> DataFrame:
     """Whether each impression's user profile list holds ``tag``."""
     imp = src.load_impressions(_logs(spark, root))
-    return imp.select("log_file", "line_no", flag_tag(imp, "user_profile_ids", tag))
+    return imp.select("log_file", "line_no", flag_tag("user_profile_ids", tag))
 
 
 def _valid_with_city(spark, root, extra=None, where=None):

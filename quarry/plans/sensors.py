@@ -9,12 +9,16 @@ struct, as an independent formulation.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import sensors as ops
-from quarry.session import table
+from quarry.session import new_output_dir, table
 from quarry.sources import sensors as src
+from quarry.streaming.messages import decode_messages, write_messages
+from quarry.streaming.messages import publish_readings as publish
 
 KEYS = ("source_file", "line_no")
 
@@ -77,12 +81,6 @@ def device_reading_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_readings(spark: SparkSession, root: str, out: str | None = None, shards: int = 10) -> DataFrame:
     """Readings as JSON messages keyed by device, written to a keyed sink; returns (key, value) read back."""
-    import os
-
-    from quarry.session import new_output_dir
-    from quarry.streaming.messages import publish_readings as publish
-    from quarry.streaming.messages import write_messages
-
     path = os.path.join(out or new_output_dir(spark, "publish_readings"), "messages")
     write_messages(publish(src.stream_readings(table(spark, root, "sensor_readings", spread=True))), path, shards)
     return spark.read.parquet(path).select("key", "value")
@@ -94,7 +92,6 @@ CONSUMED_COLUMNS = ["key", "state_code", "county_code", "site_num", "parameter_c
 
 def consume_readings(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decode (key, value) messages into readings; returns (decoded, rejected with raw body)."""
-    from quarry.streaming.messages import decode_messages
     decoded, rejected = decode_messages(messages)
     return decoded.select(*CONSUMED_COLUMNS), rejected
 

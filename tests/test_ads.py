@@ -100,6 +100,6 @@ def test_agent_labels_golden(spark):
 def test_flag_tag_null_and_miss(spark):
     from quarry.operators.text import flag_tag
     df = spark.createDataFrame([(["a", "b", "c"],), (["a", None],), (None,)], "tags array<string>")
-    assert [r[0] for r in df.select(flag_tag(df, "tags", "a")).collect()] == [True, True, None]
-    assert [r[0] for r in df.select(flag_tag(df, "tags", "d")).collect()] == [False, False, None]
-    assert [r[0] for r in df.select(flag_tag(df, "tags", None)).collect()] == [None, None, None]
+    assert [r[0] for r in df.select(flag_tag("tags", "a")).collect()] == [True, True, None]
+    assert [r[0] for r in df.select(flag_tag("tags", "d")).collect()] == [False, False, None]
+    assert [r[0] for r in df.select(flag_tag("tags", None)).collect()] == [None, None, None]
