@@ -105,3 +105,10 @@ def bid_error_counts(errors: DataFrame) -> DataFrame:
 def normalize_bid_times(bids: DataFrame) -> DataFrame:
     """Replace ``bid_date`` (``HH-dd-MM-yyyy``) with ``yyyy-MM-dd HH:mm:ss.S`` text."""
     return bids.withColumn("bid_date", report_time("bid_date"))
+
+
+def market_spread(converted: DataFrame) -> DataFrame:
+    """Per (date, market): motels bidding, lowest, highest and mean euro price."""
+    return (converted.groupBy("date", "market")
+            .agg(F.countDistinct("motel_id").alias("motels"), F.min("price").alias("min_price"),
+                 F.max("price").alias("max_price"), F.avg("price").cast("double").alias("avg_price")))

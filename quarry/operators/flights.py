@@ -118,3 +118,21 @@ def monthly_airport_traffic(moves: DataFrame) -> DataFrame:
             .agg(F.count_if(F.col("role") == "origin").alias("departures"),
                  F.count_if(F.col("role") == "dest").alias("arrivals"))
             .withColumn("total", F.col("departures") + F.col("arrivals")))
+
+
+DELAY_CAUSES = ("carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay")
+
+
+def carrier_delay_by_cause(flights: DataFrame) -> DataFrame:
+    """Per (year, carrier): flights, flights reporting causes, and minutes per delay cause.
+
+    Cause columns are text; ``NA``, empty or non-numeric values count as
+    missing. A flight reports causes when any cause is a number.
+    """
+    minutes = {c: F.col(c).try_cast("double") for c in DELAY_CAUSES}
+    reported = F.lit(False)
+    for m in minutes.values():
+        reported = reported | m.isNotNull()
+    aggs = [F.count(F.lit(1)).alias("flights"), F.count_if(reported).alias("with_causes")]
+    aggs += [F.coalesce(F.sum(m), F.lit(0.0)).alias(f"{c}_minutes") for c, m in minutes.items()]
+    return flights.groupBy("year", F.col("unique_carrier").alias("carrier")).agg(*aggs)

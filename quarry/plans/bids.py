@@ -79,6 +79,11 @@ def convert_currency_even(spark: SparkSession, root: str) -> DataFrame:
     return ops.convert_currency_even(long_bids, src.rate_pairs(table(spark, root, "exchange_rates")))
 
 
+def bid_market_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour and market: motels bidding and the lowest, highest and mean euro price."""
+    return ops.market_spread(convert_currency_even(spark, root))
+
+
 def best_bid(spark: SparkSession, root: str) -> DataFrame:
     """One winning euro bid per (date, motel_id)."""
     return ops.best_bid(convert_currency_even(spark, root))
@@ -310,3 +315,7 @@ LOAD_RATES_SQL = """
 SELECT DISTINCT try_strptime(valid_from, '%H-%d-%m-%Y') AS valid_from, currency_name, currency_code,
        TRY_CAST(exchange_rate AS DECIMAL(12,6)) AS exchange_rate FROM exchange_rates"""
 UPPERCASE_COLUMNS_SQL = "SELECT motel_id, upper(motel_name) AS motel_name, upper(country) AS country, url, comment FROM motels"
+BID_MARKET_SPREAD_SQL = f"""WITH {FEED_LINES_SQL}
+SELECT date, market, count(DISTINCT motel_id) AS motels, min(price) AS min_price, max(price) AS max_price,
+       CAST(avg(price) AS DOUBLE) AS avg_price
+FROM euro3 GROUP BY ALL"""

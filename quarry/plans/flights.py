@@ -95,6 +95,12 @@ def monthly_airport_traffic(spark: SparkSession, root: str) -> DataFrame:
     return ops.monthly_airport_traffic(airport_movements(spark, root))
 
 
+def carrier_delay_by_cause(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes of each delay cause per carrier and year."""
+    f = _flights(spark, root, ["year", "unique_carrier", *ops.DELAY_CAUSES])
+    return ops.carrier_delay_by_cause(f)
+
+
 def partition_flight_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write airports by country and flights by month, replacing only the partitions present.
 
@@ -176,3 +182,8 @@ REGISTER_FLIGHT_TABLES_SQL = """
 SELECT 'flights' AS table_name, count(*) AS rows FROM flights
 UNION ALL SELECT 'airports', count(*) FROM airports
 UNION ALL SELECT 'carriers', count(*) FROM carriers"""
+_CAUSE_SUMS = ", ".join(f"coalesce(sum(TRY_CAST({c} AS DOUBLE)), 0.0) AS {c}_minutes" for c in ops.DELAY_CAUSES)
+_ANY_CAUSE = " OR ".join(f"TRY_CAST({c} AS DOUBLE) IS NOT NULL" for c in ops.DELAY_CAUSES)
+CARRIER_DELAY_BY_CAUSE_SQL = f"""WITH {FLIGHTS_SQL}
+SELECT year, unique_carrier AS carrier, count(*) AS flights, count(*) FILTER (WHERE {_ANY_CAUSE}) AS with_causes, {_CAUSE_SUMS}
+FROM f GROUP BY ALL"""

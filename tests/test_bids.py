@@ -33,6 +33,7 @@ CASES = [
     (plans.bids_to_sequence, plans.BIDS_TO_SEQUENCE_SQL),
     (plans.motel_feed_quality, plans.MOTEL_FEED_QUALITY_SQL),
     (plans.uppercase_columns, plans.UPPERCASE_COLUMNS_SQL),
+    (plans.bid_market_spread, plans.BID_MARKET_SPREAD_SQL),
 ]
 
 

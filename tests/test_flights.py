@@ -24,6 +24,7 @@ CASES = [
     (plans.monthly_airport_traffic, plans.MONTHLY_AIRPORT_TRAFFIC_SQL),
     (plans.partition_flight_tables, plans.PARTITION_FLIGHT_TABLES_SQL),
     (plans.register_flight_tables, plans.REGISTER_FLIGHT_TABLES_SQL),
+    (plans.carrier_delay_by_cause, plans.CARRIER_DELAY_BY_CAUSE_SQL),
 ]
 
 
