@@ -111,4 +111,4 @@ def market_spread(converted: DataFrame) -> DataFrame:
     """Per (date, market): motels bidding, lowest, highest and mean euro price."""
     return (converted.groupBy("date", "market")
             .agg(F.countDistinct("motel_id").alias("motels"), F.min("price").alias("min_price"),
-                 F.max("price").alias("max_price"), F.avg("price").cast("double").alias("avg_price")))
+                 F.max("price").alias("max_price"), F.avg(F.col("price").cast("double")).alias("avg_price")))
