@@ -17,3 +17,9 @@ def top_k(df: DataFrame, k: int, order: list, rank_col: str | None = "rank") ->
     if rank_col is None:
         return top
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def sorted_report(df: DataFrame, by: list[str], descending: bool = False) -> DataFrame:
+    """The whole report ordered by ``by`` (a range-partitioned global sort)."""
+    order = [F.col(c).desc() if descending else F.col(c).asc() for c in by]
+    return df.orderBy(*order)

@@ -25,8 +25,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read back files written by :func:`write_csv` with an explicit schema."""
+    """Read back files written by :func:`write_csv` with an explicit schema.
+
+    Nulls are written as empty fields and empty text as ``""``; reading with
+    no null marker keeps the two apart.
+    """
     return (spark.read.schema(schema).option("header", True)
+            .option("nullValue", "\u0000")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path))
