@@ -81,7 +81,7 @@ def _sql_contains_any(col: str, texts) -> str:
 
 
 def device_type_sql(col: str) -> str:
-    """Device-type rule as a SQL expression (DuckDB dialect), for checking."""
+    """Device-type rule as a SQL expression (valid in Spark SQL and DuckDB)."""
     robot = _sql_contains_any(f"lower({col})", ROBOT_WORDS)
     return (f"CASE WHEN {col} IS NULL THEN NULL WHEN {robot} THEN 'ROBOT' "
             f"WHEN {_sql_contains_any(col, ('iPhone', 'Mobile'))} THEN 'MOBILE' "
@@ -90,7 +90,7 @@ def device_type_sql(col: str) -> str:
 
 
 def browser_sql(col: str) -> str:
-    """Browser rule as a SQL expression (DuckDB dialect), for checking."""
+    """Browser rule as a SQL expression (valid in Spark SQL and DuckDB)."""
     robot = _sql_contains_any(f"lower({col})", ROBOT_WORDS)
     parts = [f"CASE WHEN {col} IS NULL THEN NULL WHEN {robot} THEN 'BOT'"]
     for label, token in BROWSER_TOKENS:
@@ -102,7 +102,7 @@ def browser_sql(col: str) -> str:
 
 
 def operating_system_sql(col: str) -> str:
-    """Operating-system rule as a SQL expression (DuckDB dialect), for checking."""
+    """Operating-system rule as a SQL expression (valid in Spark SQL and DuckDB)."""
     osr = [f"CASE WHEN {col} IS NULL THEN NULL"]
     for label, texts in OS_RULES:
         osr.append(f"WHEN {_sql_contains_any(col, texts)} THEN '{label}'")
@@ -111,6 +111,6 @@ def operating_system_sql(col: str) -> str:
 
 
 def agent_labels_sql(col: str) -> str:
-    """The three labels as a SQL select list (DuckDB dialect), for checking."""
+    """The three labels as a SQL select list (valid in Spark SQL and DuckDB)."""
     return (f"{device_type_sql(col)} AS device_type, {browser_sql(col)} AS browser, "
             f"{operating_system_sql(col)} AS operating_system")
