@@ -21,7 +21,8 @@ SCORE_FIELDS = ["prediction", "error", "anomaly", "prediction_next"]
 DEVICE_FIELDS = ["state_code", "county_code", "site_num", "parameter_code", "poc"]
 
 _CSV_SCHEMA = ", ".join(f"{c} string" for c in READING_FIELDS + SCORE_FIELDS)
-_CSV_OPTIONS = {"mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_CSV_OPTIONS = {"mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                "quote": '"', "escape": '"'}
 
 
 def field_count(line: F.Column) -> F.Column:

@@ -17,7 +17,7 @@ from quarry.functions.text import split_keep
 
 KEY = ["log_file", "line_no"]
 
-_LAST_QUOTED = r'"([^"]*)"$'
+_LAST_QUOTED = r'"([^"]*)"\z'
 
 
 def parsed_access_log(logs: DataFrame) -> DataFrame:
