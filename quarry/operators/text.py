@@ -30,11 +30,10 @@ def word_length_pairs(tokens: DataFrame) -> DataFrame:
 def longest_word(tokens: DataFrame) -> DataFrame:
     """The longest token, the smallest by code points among equals; no row when empty.
 
-    Distinct tokens are reduced first; the top-1 is a ``TakeOrderedAndProject``
-    that keeps one candidate per task.
+    The top-1 is a take-ordered: every task keeps its single best candidate,
+    so nothing is shuffled but one row per task.
     """
-    return (tokens.select("word", "length").distinct()
-            .orderBy(F.col("length").desc(), F.col("word").asc()).limit(1))
+    return tokens.select("word", "length").orderBy(F.col("length").desc(), F.col("word").asc()).limit(1)
 
 
 def words_by_length(tokens: DataFrame) -> DataFrame:
