@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import sensors as ops
 from quarry.plans import sensors as plans
@@ -110,3 +111,28 @@ def test_detection_quality_counts(spark):
     r = ops.detection_quality(df, learn=10).collect()[0]
     assert (r.readings, r.spikes, r.caught, r.false_alerts, r.normal_readings) == (30, 2, 2, 1, 26)
     assert not r.passed
+
+
+@pytest.mark.parametrize("chunk_hours", [1, 5, 24, 24 * 40])
+def test_chunked_model_equals_sequential_loop(spark, chunk_hours):
+    rng = random.Random(11)
+    rows, expected = [], {}
+    for dev in ("d1", "d2"):
+        vals = [round(rng.choice([0.01, 0.02, 0.03, 0.05, 0.2, -0.001]) + rng.random() * 0.002, 4) for _ in range(150)]
+        base = dt.datetime(2025, 3, 25)
+        seasons = []
+        for i, v in enumerate(vals):
+            t = base + dt.timedelta(hours=i)
+            rows.append((dev, t, v, "f", i))
+            seasons.append(int(math.floor((t.timetuple().tm_yday - 1) / 91.5)))
+        expected[dev] = loop_model(vals, seasons=seasons)
+    df = spark.createDataFrame(rows, "device_id string, event_time timestamp, measurement double, source_file string, line_no bigint")
+    chunk = ops.day_chunks(F.col("event_time"), chunk_hours * 3600)
+    got = ops.score_sequences_chunked(ops.reading_features(df), ["event_time", "source_file", "line_no"], chunk).collect()
+    by_dev = {}
+    for r in sorted(got, key=lambda r: (r.device_id, r.event_time)):
+        by_dev.setdefault(r.device_id, []).append((r.anomaly, r.prediction, r.error, r.prediction_next))
+    for dev, exp in expected.items():
+        assert len(by_dev[dev]) == len(exp)
+        for g, e in zip(by_dev[dev], exp):
+            assert g == pytest.approx(e, abs=1e-12)
