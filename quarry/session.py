@@ -98,3 +98,15 @@ def table(spark: SparkSession, root: str, name: str, spread: bool = False) -> Da
         if df.rdd.getNumPartitions() < slots:
             df = df.repartition(slots)
     return df
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Store ``df`` in the shared checkpoint folder and continue from the stored copy.
+
+    Used where one shuffled intermediate feeds several branches of a plan:
+    the branches read the stored rows instead of recomputing the scan and the
+    shuffle, the stored copy keeps the shuffle's partitioning, and a lost
+    executor is recovered from storage rather than from the full lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

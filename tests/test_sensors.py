@@ -136,3 +136,16 @@ def test_chunked_model_equals_sequential_loop(spark, chunk_hours):
         assert len(by_dev[dev]) == len(exp)
         for g, e in zip(by_dev[dev], exp):
             assert g == pytest.approx(e, abs=1e-12)
+
+
+def test_split_paths_match_sql(spark, odd_root):
+    # Force every device onto the chunked path.
+    from quarry.plans.sensors import _keyed
+    keyed = _keyed(spark, odd_root)
+    scored = ops.sequence_scores(ops.reading_features(keyed), split_rows=0)
+    assert_same(scored.select("device_id", "event_time", "measurement", "prediction", "error", "prediction_next"),
+                odd_root, plans.SENSOR_FORECASTS_SQL)
+    assert_same(scored.select("device_id", "event_time", "measurement", "anomaly"), odd_root,
+                plans.SENSOR_ANOMALY_SCORES_SQL)
+    assert_same(ops.monitor_batch(keyed, split_rows=0), odd_root, plans.MONITOR_SENSORS_SQL)
+    assert_same(ops.device_reading_stats(keyed), odd_root, plans.DEVICE_READING_STATS_SQL)
