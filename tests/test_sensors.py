@@ -148,4 +148,4 @@ def test_split_paths_match_sql(spark, odd_root):
     assert_same(scored.select("device_id", "event_time", "measurement", "anomaly"), odd_root,
                 plans.SENSOR_ANOMALY_SCORES_SQL)
     assert_same(ops.monitor_batch(keyed, split_rows=0), odd_root, plans.MONITOR_SENSORS_SQL)
-    assert_same(ops.device_reading_stats(keyed), odd_root, plans.DEVICE_READING_STATS_SQL)
+    assert_same(ops.device_reading_stats(keyed, split_rows=0), odd_root, plans.DEVICE_READING_STATS_SQL)
