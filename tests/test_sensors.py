@@ -149,3 +149,27 @@ def test_split_paths_match_sql(spark, odd_root):
                 plans.SENSOR_ANOMALY_SCORES_SQL)
     assert_same(ops.monitor_batch(keyed, split_rows=0), odd_root, plans.MONITOR_SENSORS_SQL)
     assert_same(ops.device_reading_stats(keyed, split_rows=0), odd_root, plans.DEVICE_READING_STATS_SQL)
+
+
+def test_shards_are_stable_and_keep_devices_together(spark, odd_root):
+    a = plans.shard_readings(spark, odd_root, n=10)
+    b = plans.shard_readings(spark, odd_root, n=10)
+    rows = a.collect()
+    assert all(0 <= r.partition < 10 for r in rows)
+    per_device = {}
+    for r in rows:
+        per_device.setdefault(r.device_id, set()).add(r.partition)
+    assert all(len(p) == 1 for p in per_device.values())
+    assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, b.collect()), key=str)
+    by_time = plans.shard_readings(spark, odd_root, n=4, by="time").collect()
+    assert all(0 <= r.partition < 4 for r in by_time)
+
+
+def test_recent_readings_per_device(spark, odd_root):
+    got = plans.recent_readings(spark, odd_root, n=3, per_device=True)
+    sql = plans.SENSOR_FORECASTS_SQL.replace(
+        "SELECT device_id, event_time, measurement, prediction, error, prediction_next FROM scored WHERE NOT sentinel",
+        "SELECT device_id, event_time, measurement, prediction, error, anomaly FROM ("
+        "SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY event_time DESC, device_id, measurement) AS r "
+        "FROM scored WHERE NOT sentinel) WHERE r <= 3")
+    assert_same(got, odd_root, sql)
