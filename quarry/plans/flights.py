@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.operators import flights as ops
 from quarry.session import new_output_dir, table
 from quarry.sources import flights as src
+from quarry.sources.catalog import register_tables
 from quarry.sources.sinks import write_partitioned
 
 
@@ -119,14 +120,10 @@ def partition_flight_tables(spark: SparkSession, root: str, out: str | None = No
 
 def register_flight_tables(spark: SparkSession, root: str, database: str = "flights_db") -> DataFrame:
     """Drop and recreate ``database`` with tables flights, airports and carriers over the stored files."""
-    spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
-    spark.sql(f"CREATE DATABASE {database}")
-    counts = []
-    for name in ("flights", "airports", "carriers"):
-        location = os.path.join(root, f"{name}.parquet").replace("'", "\\'")
-        spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{location}'")
-        counts.append(spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("table_name"), "rows"))
+    names = ("flights", "airports", "carriers")
+    register_tables(spark, database, {n: (os.path.join(root, f"{n}.parquet"), "parquet") for n in names})
+    counts = [spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows")
+              for n in names]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 

@@ -118,6 +118,12 @@ def load_motels(motels: DataFrame) -> DataFrame:
                          "motel_name", "country", "url", "comment")
 
 
+def motels_from_lines(lines: DataFrame) -> DataFrame:
+    """Motels from raw CSV lines: the first four commas split fields; the comment keeps the rest, commas included."""
+    parts = F.split(F.col("line"), ",", 5)
+    return lines.select(*[F.get(parts, i).alias(c) for i, c in enumerate(["motel_id", "motel_name", "country", "url", "comment"])])
+
+
 def motel_names(motels: DataFrame) -> DataFrame:
     """(motel_key, motel_name) for joining bids on the integer value of the id."""
     return (motels.select(digits_as(F.col("motel_id"), "bigint").alias("motel_key"), "motel_name")
@@ -125,4 +131,4 @@ def motel_names(motels: DataFrame) -> DataFrame:
 
 
 __all__ = ["MARKETS", "WHITE_SPACE", "classify_feed", "load_bids", "malformed_lines", "split_bid_errors",
-           "filter_bid_errors", "load_rates", "rate_pairs", "load_motels", "motel_names"]
+           "filter_bid_errors", "load_rates", "rate_pairs", "load_motels", "motels_from_lines", "motel_names"]

@@ -36,3 +36,20 @@ def test_cache_lookup_and_sorted_report(spark):
     assert [r.v for r in sorted_report(spark.sql("SELECT * FROM lookup_test"), ["k"]).collect()] == ["a", "b", "c"]
     assert [r.k for r in sorted_report(df, ["k"], descending=True).collect()] == [3, 2, 1]
     assert spark.catalog.isCached("lookup_test")
+
+
+def test_motel_lines_keep_comment_commas(spark):
+    from quarry.sources.bids import motels_from_lines
+    lines = spark.createDataFrame([("0000001,  Name ,DE,http://x,one, two,, three",), ("0000002,B,US,,",)], "line string")
+    got = [tuple(r) for r in motels_from_lines(lines).collect()]
+    assert got == [("0000001", "  Name ", "DE", "http://x", "one, two,, three"), ("0000002", "B", "US", "", "")]
+
+
+def test_register_tables_over_csv(spark, scratch):
+    from quarry.sources.catalog import register_tables
+    path = os.path.join(scratch, "c.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("code,description\nAA,Air A\nBB,\"Air, B\"\n")
+    register_tables(spark, "catalog_test_db", {"carriers": (path, "csv")}, {"carriers": {"header": "true"}})
+    rows = sorted(tuple(r) for r in spark.table("catalog_test_db.carriers").collect())
+    assert rows == [("AA", "Air A"), ("BB", "Air, B")]

@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import sensors as sensor_plans
-from quarry.streaming import messages, sensors as streams
-from tests.oracle import assert_same, duck, rows_of
+from quarry.streaming import sensors as streams
+from tests.oracle import assert_same, duck
 
 
 def stage(spark, root, table, key, folder, files, rename=None):
@@ -95,3 +95,14 @@ def test_publish_then_consume_round_trip(spark, odd_root, scratch):
     assert rejected.count() == 4
     assert_same(decoded, odd_root, sensor_plans.CONSUMED_READINGS_SQL)
     assert_same(out.select("key"), odd_root, "SELECT key FROM (" + sensor_plans.PUBLISHED_READINGS_SQL + ")")
+
+
+def test_recent_snapshot_keeps_latest_in_sequence(spark, odd_root, scratch):
+    source = os.path.join(scratch, "in")
+    stage(spark, odd_root, "sensor_readings", ("source_file", "line_no"), source, 4)
+    snap = os.path.join(scratch, "snap")
+    streams.recent_snapshot(spark, source, snap, os.path.join(scratch, "ckpt"), n=5, available_now=True).awaitTermination()
+    got = spark.read.parquet(os.path.join(snap, "current"))
+    sql = ("SELECT device_id, event_time, measurement, prediction, error, anomaly FROM ("
+           + sensor_plans.MONITOR_SENSORS_SQL + ") WHERE NOT late ORDER BY event_time DESC, device_id, measurement LIMIT 5")
+    assert_same(got, odd_root, sql)
