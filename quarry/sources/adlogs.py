@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import digits_as, is_digits, split_keep
+from quarry.functions.text import digits_as, split_keep
 
 KEY = ["log_file", "line_no"]
 
