@@ -54,3 +54,10 @@ def approx_distinct_clients_by_day(log: DataFrame, rsd: float = 0.01) -> DataFra
     """HyperLogLog++ estimate of distinct client IPs per day; lines without a day are skipped."""
     return (log.where(F.col("day").isNotNull())
             .groupBy("day").agg(F.approx_count_distinct("ip", rsd).alias("clients")))
+
+
+def hourly_request_profile(log: DataFrame) -> DataFrame:
+    """Requests and bytes per hour of day and status class (``2xx``, ``3xx``, ... or ``other``)."""
+    return (log.where(F.col("hour").isNotNull())
+            .groupBy("hour", "status_class")
+            .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes")))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import ws_trim
-from quarry.functions.times import report_time
+from quarry.functions.times import parse_hour_first, report_time
 from quarry.operators import bids as ops
 from quarry.operators.text import uppercase_columns as upper
 from quarry.session import materialize, new_output_dir, table
@@ -79,6 +79,25 @@ def convert_currency_even(spark: SparkSession, root: str) -> DataFrame:
     return ops.convert_currency_even(long_bids, src.rate_pairs(table(spark, root, "exchange_rates")))
 
 
+def error_codes_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Error lines per day and code, and their share of all of that day's feed lines.
+
+    A line's day is the date of its hour field (field 1, ``HH-dd-MM-yyyy``);
+    lines whose hour does not parse have no day. Repeated (feed_file, line_no)
+    count once.
+    """
+    cls = (src.classify_feed(_feed(spark, root))
+           .select("feed_file", "line_no", "kind",
+                   F.to_date(parse_hour_first(ws_trim(F.get("parts", 1)))).alias("day"),
+                   ws_trim(F.get("parts", 2)).alias("code"))
+           .where(F.col("day").isNotNull())
+           .dropDuplicates(src.KEY))
+    per_day = cls.groupBy("day").agg(F.count(F.lit(1)).alias("_lines"))
+    errors = cls.where(F.col("kind") == "error").groupBy("day", "code").agg(F.count(F.lit(1)).alias("errors"))
+    return (errors.join(per_day, "day")
+            .select("day", "code", "errors", (F.col("errors") / F.col("_lines")).cast("double").alias("share")))
+
+
 def bid_market_spread(spark: SparkSession, root: str) -> DataFrame:
     """Per hour and market: motels bidding and the lowest, highest and mean euro price."""
     return ops.market_spread(convert_currency_even(spark, root))
@@ -319,3 +338,8 @@ BID_MARKET_SPREAD_SQL = f"""WITH {FEED_LINES_SQL}
 SELECT date, market, count(DISTINCT motel_id) AS motels, min(price) AS min_price, max(price) AS max_price,
        CAST(avg(price) AS DOUBLE) AS avg_price
 FROM euro3 GROUP BY ALL"""
+ERROR_CODES_BY_DAY_SQL = f"""WITH {FEED_LINES_SQL}, dated AS (
+  SELECT kind, t[3] AS code, CAST(try_strptime(t[2], '%H-%d-%m-%Y') AS DATE) AS day FROM classified
+), days AS (SELECT day, count(*) AS n FROM dated WHERE day IS NOT NULL GROUP BY day)
+SELECT d.day, d.code, count(*) AS errors, CAST(count(*) AS DOUBLE) / any_value(days.n) AS share
+FROM dated d JOIN days ON d.day = days.day WHERE d.kind = 'error' GROUP BY d.day, d.code"""

@@ -67,6 +67,11 @@ def top_ips_by_bytes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return ops.top_ips_by_bytes(ops.traffic_by_ip(src.load_access_log(_logs(spark, root))), k)
 
 
+def hourly_request_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted requests and bytes per hour of day and status class."""
+    return ops.hourly_request_profile(src.load_access_log(_logs(spark, root), extra=("hour", "status_class")))
+
+
 def approx_distinct_clients_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct client IPs per day."""
     return ops.approx_distinct_clients_by_day(src.load_access_log(_logs(spark, root), extra=("day",)))
@@ -104,3 +109,10 @@ SELECT CAST(row_number() OVER (ORDER BY total_bytes DESC, ip) AS INTEGER) AS ran
 FROM traffic ORDER BY total_bytes DESC, ip LIMIT 10"""
 # Exact counterpart of the approximate report, used to bound its error.
 EXACT_CLIENTS_BY_DAY_SQL = f"WITH {ACCESS_LOG_SQL} SELECT day, count(DISTINCT ip) AS clients FROM accepted WHERE day IS NOT NULL GROUP BY day"
+HOURLY_REQUEST_PROFILE_SQL = f"""WITH {ACCESS_LOG_SQL}, timed AS (
+  SELECT a.bytes, TRY_CAST(nullif(regexp_extract(p.p[4], '^\\[[0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:([0-9]{{2}}):', 1), '') AS INTEGER) AS hour,
+         CASE WHEN regexp_full_match(p.p[9], '[0-9]{{3}}') THEN substr(p.p[9], 1, 1) || 'xx' ELSE 'other' END AS status_class
+  FROM accepted a JOIN parsed p ON a.log_file = p.log_file AND a.line_no = p.line_no
+)
+SELECT hour, status_class, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM timed WHERE hour IS NOT NULL GROUP BY ALL"""

@@ -31,11 +31,16 @@ def parsed_access_log(logs: DataFrame) -> DataFrame:
               .when(n_bytes.isNull(), "bad_bytes"))
     agent = F.when(F.col("line").rlike(_LAST_QUOTED), F.regexp_extract("line", _LAST_QUOTED, 1))
     day_text = F.regexp_extract(F.get("parts", 3), r"^\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}):", 1)
+    hour_text = F.regexp_extract(F.get("parts", 3), r"^\[[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:([0-9]{2}):", 1)
+    status = F.get("parts", 8)
     return df.select("log_file", "line_no", "line",
                      F.get("parts", 0).alias("ip"),
                      n_bytes.alias("bytes"),
                      agent.alias("user_agent"),
                      F.try_to_date(F.nullif(day_text, F.lit("")), "dd/MMM/yyyy").alias("day"),
+                     F.nullif(hour_text, F.lit("")).try_cast("int").alias("hour"),
+                     F.when(status.rlike(r"^[0-9]{3}$"), F.concat(F.substring(status, 1, 1), F.lit("xx")))
+                     .otherwise(F.lit("other")).alias("status_class"),
                      reason.alias("reason"))
 
 

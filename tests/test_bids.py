@@ -34,6 +34,7 @@ CASES = [
     (plans.motel_feed_quality, plans.MOTEL_FEED_QUALITY_SQL),
     (plans.uppercase_columns, plans.UPPERCASE_COLUMNS_SQL),
     (plans.bid_market_spread, plans.BID_MARKET_SPREAD_SQL),
+    (plans.error_codes_by_day, plans.ERROR_CODES_BY_DAY_SQL),
 ]
 
 

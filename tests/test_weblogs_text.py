@@ -18,6 +18,7 @@ CASES = [
     (web_plans.browser_counts, web_plans.BROWSER_COUNTS_SQL),
     (web_plans.browser_traffic, web_plans.BROWSER_TRAFFIC_SQL),
     (web_plans.top_ips_by_bytes, web_plans.TOP_IPS_BY_BYTES_SQL),
+    (web_plans.hourly_request_profile, web_plans.HOURLY_REQUEST_PROFILE_SQL),
     (text_plans.corpus_tokens, text_plans.CORPUS_TOKENS_SQL),
     (text_plans.longest_word, text_plans.LONGEST_WORD_SQL),
     (text_plans.words_by_length, text_plans.WORDS_BY_LENGTH_SQL),
