@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import sensors as sensor_plans
+from quarry.streaming import messages
 from quarry.streaming import sensors as streams
 from tests.oracle import assert_same, duck
 
@@ -71,12 +72,20 @@ def test_alert_stream_equals_sql(spark, odd_root, scratch):
 
 
 def test_archive_keeps_every_line_once_with_bounded_files(spark, odd_root, scratch):
+    staged = os.path.join(scratch, "staged")
+    paths = stage(spark, odd_root, "web_requests", ("source_file", "line_no"), staged, 3,
+                  rename={"log_file": "source_file"})
     source = os.path.join(scratch, "in")
-    stage(spark, odd_root, "web_requests", ("source_file", "line_no"), source, 3,
-          rename={"log_file": "source_file"})
+    os.makedirs(source)
+    os.link(paths[0], os.path.join(source, os.path.basename(paths[0])))
     dst, ckpt = os.path.join(scratch, "archive"), os.path.join(scratch, "ckpt")
     streams.archive_log_stream(spark, source, dst, ckpt, roll_count=500, available_now=True).awaitTermination()
-    # Running again from the checkpoint with no new files adds nothing.
+    # New files arrive while the job is stopped; the restart picks up only them.
+    now = time.time()
+    for i, p in enumerate(paths[1:]):
+        target = os.path.join(source, os.path.basename(p))
+        os.link(p, target)
+        os.utime(target, (now + i, now + i))
     streams.archive_log_stream(spark, source, dst, ckpt, roll_count=500, available_now=True).awaitTermination()
     got = spark.read.option("lineSep", "\n").text(dst)
     files = [f for f in glob.glob(os.path.join(dst, "part-*")) if not f.endswith(".crc")]
@@ -86,6 +95,22 @@ def test_archive_keeps_every_line_once_with_bounded_files(spark, odd_root, scrat
     assert all(sum(1 for _ in open(f, encoding="utf-8", newline="\n")) <= 500 for f in files)
 
 
+def test_consume_stream_caps_files_per_trigger(spark, odd_root, scratch):
+    sensor_plans.publish_readings(spark, odd_root, out=scratch, shards=4)
+    stream = messages.consume_stream(spark, os.path.join(scratch, "messages"), max_files_per_trigger=1)
+    sink, ckpt = os.path.join(scratch, "decoded"), os.path.join(scratch, "ckpt")
+
+    def decode(batch, batch_id):
+        decoded, _ = sensor_plans.consume_readings(batch)
+        decoded.write.mode("append").parquet(sink)
+
+    q = (stream.writeStream.option("checkpointLocation", ckpt).trigger(availableNow=True)
+         .foreachBatch(decode).start())
+    q.awaitTermination()
+    assert len(q.recentProgress) >= 2
+    assert_same(spark.read.parquet(sink), odd_root, sensor_plans.CONSUMED_READINGS_SQL)
+
+
 def test_publish_then_consume_round_trip(spark, odd_root, scratch):
     out = sensor_plans.publish_readings(spark, odd_root, out=scratch)
     # Corrupt bodies made up for the test.
