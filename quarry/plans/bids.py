@@ -143,7 +143,8 @@ def motel_best_bids(spark: SparkSession, root: str, out: str | None = None) -> D
     """Flagship report: best converted bids per motel and hour, ties kept, named by motel.
 
     Writes ``<out>/best_bids`` (CSV with header), ``<out>/errors`` (error
-    counts, CSV with header) and ``<out>/malformed`` (quarantined lines).
+    counts, CSV with header) and ``<out>/rejects`` (error and malformed lines
+    with a reason, one folder per kind; the malformed ones are the quarantine).
     Returns the stored best-bid report.
     """
     out = _out(spark, "motel_best_bids", out)
@@ -151,8 +152,10 @@ def motel_best_bids(spark: SparkSession, root: str, out: str | None = None) -> D
     rates = src.rate_pairs(table(spark, root, "exchange_rates"))
     motels = src.motel_names(table(spark, root, "motels"))
 
-    write_csv(ops.bid_error_counts(src.split_bid_errors(feed)), os.path.join(out, "errors"))
-    write_parquet(src.malformed_lines(feed), os.path.join(out, "malformed"))
+    rejects = os.path.join(out, "rejects")
+    src.feed_rejects(feed).write.mode("overwrite").partitionBy("kind").parquet(rejects)
+    stored = spark.read.parquet(rejects)
+    write_csv(ops.bid_error_counts(stored.where(F.col("kind") == "error")), os.path.join(out, "errors"))
 
     long_bids = ops.unpivot_bids_zero(src.load_bids(feed, dedupe=False))
     best = ops.best_bids_with_ties(ops.convert_currency(long_bids, rates))

@@ -87,6 +87,20 @@ def split_bid_errors(feed: DataFrame) -> DataFrame:
             .dropDuplicates(KEY))
 
 
+def feed_rejects(feed: DataFrame) -> DataFrame:
+    """Error and malformed lines in one pass: keys, line, kind, reason and the trimmed error fields.
+
+    Written once, it serves both the error report and the quarantine, so the
+    feed is scanned once for everything that is not a bid.
+    """
+    return (classify_feed(feed).where(F.col("kind") != "bid")
+            .select("feed_file", "line_no", "line", "kind", "reason",
+                    ws_trim(F.get("parts", 0)).alias("motel_id"),
+                    ws_trim(F.get("parts", 1)).alias("bid_date"),
+                    ws_trim(F.get("parts", 2)).alias("error"))
+            .dropDuplicates(KEY))
+
+
 def filter_bid_errors(errors: DataFrame, text: str = "ERROR_TIMEOUT", exact: bool = True) -> DataFrame:
     """Error rows whose message equals ``text`` (or contains it when ``exact`` is false)."""
     cond = (F.col("error") == F.lit(text)) if exact else F.col("error").contains(text)
@@ -131,4 +145,4 @@ def motel_names(motels: DataFrame) -> DataFrame:
 
 
 __all__ = ["MARKETS", "WHITE_SPACE", "classify_feed", "load_bids", "malformed_lines", "split_bid_errors",
-           "filter_bid_errors", "load_rates", "rate_pairs", "load_motels", "motels_from_lines", "motel_names"]
+           "feed_rejects", "filter_bid_errors", "load_rates", "rate_pairs", "load_motels", "motels_from_lines", "motel_names"]

@@ -118,3 +118,18 @@ def test_sequence_round_trip(spark, small_root, scratch):
     back = plans.read_sequence_bids(spark, os.path.join(scratch, "bids.seq"))
     assert_same(back, small_root, plans.READ_SEQUENCE_BIDS_SQL)
     assert seq.count() == back.count()
+
+
+def test_flagship_writes_error_report_and_quarantine(spark, odd_root, scratch):
+    import os
+
+    from quarry.sources.sinks import read_csv
+    plans.motel_best_bids(spark, odd_root, out=scratch)
+    errors = read_csv(spark, os.path.join(scratch, "errors"), "bid_date string, error string, count bigint")
+    assert_same(errors, odd_root, plans.BID_ERROR_COUNTS_SQL)
+    best = read_csv(spark, os.path.join(scratch, "best_bids"), "date string, motel_name string, market string, max_price decimal(18,4)")
+    assert_same(best, odd_root, plans.MOTEL_BEST_BIDS_SQL)
+    malformed = spark.read.parquet(os.path.join(scratch, "rejects")).where("kind = 'malformed'")
+    assert malformed.where("reason IS NULL").count() == 0
+    assert_same(malformed.select("feed_file", "line_no"), odd_root,
+                f"WITH {plans.FEED_LINES_SQL} SELECT feed_file, line_no FROM classified WHERE kind = 'malformed'")
