@@ -94,8 +94,13 @@ def table(spark: SparkSession, root: str, name: str, spread: bool = False) -> Da
     """
     df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
     if spread:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
+        try:
+            slots = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without a local SparkContext handle read the table as it is.
+            return df
+        if splits < slots:
             df = df.repartition(slots)
     return df
 
