@@ -53,3 +53,10 @@ def test_register_tables_over_csv(spark, scratch):
     register_tables(spark, "catalog_test_db", {"carriers": (path, "csv")}, {"carriers": {"header": "true"}})
     rows = sorted(tuple(r) for r in spark.table("catalog_test_db.carriers").collect())
     assert rows == [("AA", "Air A"), ("BB", "Air, B")]
+
+
+def test_command_line_lists_every_job():
+    from quarry.__main__ import jobs
+    names = jobs()
+    for expected in ("motel_best_bids", "busiest_airports", "traffic_by_ip", "sensor_forecasts", "export_weather_staged"):
+        assert expected in names
