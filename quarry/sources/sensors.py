@@ -68,3 +68,28 @@ def key_readings(readings: DataFrame, keys=("source_file", "line_no")) -> DataFr
     """(keys, device_id, event_time, measurement) for each parsed reading."""
     return readings.select(*keys, device_id().alias("device_id"), event_time().alias("event_time"),
                            measurement().alias("measurement"))
+
+
+_FILE_SCHEMA = ", ".join([f"{c} string" for c in READING_FIELDS + SCORE_FIELDS] + ["_raw string"])
+
+
+def read_reading_files(spark, folder: str, header: bool = False, stream: bool = False,
+                       max_files_per_trigger: int = 1):
+    """Readings from a folder of raw CSV files (batch, or a stream that watches the folder).
+
+    Quoting follows CSV (commas inside quotes belong to the field) and a header
+    line is skipped when ``header`` is set. Lines that do not have exactly 28
+    fields are flagged by the parser, so their four scores become 0.0 like in
+    :func:`stream_readings`. ``source_file`` is the file the line came from.
+    """
+    reader = spark.readStream if stream else spark.read
+    reader = (reader.schema(_FILE_SCHEMA).option("header", header).option("quote", '"').option("escape", '"')
+              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_raw")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if stream:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    df = reader.csv(folder)
+    full = F.col("_raw").isNull()
+    text = [F.nullif(F.col(c), F.lit("")).alias(c) for c in READING_FIELDS]
+    scores = [F.when(full, _score(c)).otherwise(F.lit(0.0)).alias(c) for c in SCORE_FIELDS]
+    return df.select(F.col("_metadata.file_path").alias("source_file"), *text, *scores)

@@ -173,3 +173,25 @@ def test_recent_readings_per_device(spark, odd_root):
         "SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY event_time DESC, device_id, measurement) AS r "
         "FROM scored WHERE NOT sentinel) WHERE r <= 3")
     assert_same(got, odd_root, sql)
+
+
+def test_reading_files_honour_quotes_header_and_field_count(spark, scratch):
+    import os
+
+    from quarry.sources.sensors import read_reading_files
+    base = ("01,001,0001,44201,1,30.1,-100.2,WGS84,Ozone,2025-01-05,18:00,2025-01-06,00:00,0.025,ppm,0.005,,,FEM,087,"
+            '"INSTRUMENTAL - ULTRA VIOLET, ABSORPTION",Dunmore,County 000,2025-03-01')
+    lines = [base, base + ",0.1,0.2,0.3,0.4", base + ",0.1,0.2,0.3"]
+    for header in (False, True):
+        folder = os.path.join(scratch, f"h{int(header)}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "day1.csv"), "w", encoding="utf-8") as f:
+            if header:
+                f.write("state_code,county_code,site_num,rest\n")
+            f.write("\n".join(lines) + "\n")
+        rows = sorted(read_reading_files(spark, folder, header=header).collect(), key=lambda r: -r.prediction)
+        assert len(rows) == 3
+        assert rows[0].method_name == "INSTRUMENTAL - ULTRA VIOLET, ABSORPTION"
+        assert (rows[0].prediction, rows[0].prediction_next) == (0.1, 0.4)
+        assert [r.prediction for r in rows[1:]] == [0.0, 0.0]
+        assert rows[0].qualifier is None and rows[0].source_file.endswith("day1.csv")
