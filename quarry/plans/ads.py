@@ -19,6 +19,7 @@ from quarry.operators import ads as ops
 from quarry.operators.text import flag_tag
 from quarry.session import materialize, new_output_dir, table
 from quarry.sources import adlogs as src
+from quarry.sources.lines import once_per_line
 from quarry.sources.sinks import write_parquet, write_text_report
 
 DEFAULT_TAG = "14171"
@@ -60,7 +61,7 @@ def impression_audit(spark: SparkSession, root: str, threshold: int = 250, log_t
     """Lines read (distinct) and lines that pass validation and the high-bid filter."""
     v = src.validated(_logs(spark, root))
     flags = v.select("log_file", "line_no", (F.col("valid") & src.high_bid(threshold, log_type)).alias("used"))
-    return (flags.dropDuplicates(src.KEY)
+    return (flags.transform(once_per_line)
             .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("used")).alias("processed")))
 
 
@@ -106,7 +107,7 @@ def parsed_logs(logs: DataFrame) -> DataFrame:
     agent = F.nullif(F.get("parts", 4), F.lit(""))
     return (df.where((F.size("parts") >= 8) & is_digits(F.get("parts", 7)))
             .select("log_file", "line_no", *agent_labels(agent), digits_as(F.get("parts", 7), "int").alias("city_id"))
-            .dropDuplicates(src.KEY)
+            .transform(once_per_line)
             .drop("log_file", "line_no"))
 
 

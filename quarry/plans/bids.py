@@ -22,6 +22,7 @@ from quarry.operators import bids as ops
 from quarry.operators.text import uppercase_columns as upper
 from quarry.session import materialize, new_output_dir, table
 from quarry.sources import bids as src
+from quarry.sources.lines import once_per_line
 from quarry.sources.sinks import (read_sequence_file, write_csv, write_parquet, write_sequence_file,
                                   write_text_report)
 
@@ -91,7 +92,7 @@ def error_codes_by_day(spark: SparkSession, root: str) -> DataFrame:
                    F.to_date(parse_hour_first(ws_trim(F.get("parts", 1)))).alias("day"),
                    ws_trim(F.get("parts", 2)).alias("code"))
            .where(F.col("day").isNotNull())
-           .dropDuplicates(src.KEY))
+           .transform(once_per_line))
     per_day = cls.groupBy("day").agg(F.count(F.lit(1)).alias("_lines"))
     errors = cls.where(F.col("kind") == "error").groupBy("day", "code").agg(F.count(F.lit(1)).alias("errors"))
     return (errors.join(per_day, "day")
@@ -200,7 +201,8 @@ def sequence_pairs(bids_lines: DataFrame) -> DataFrame:
     cls = src.classify_feed(bids_lines).where(F.col("kind") == "bid")
     key = F.concat_ws(",", ws_trim(F.get("parts", 0)), ws_trim(F.get("parts", 1)))
     value = F.concat(*[F.concat(F.lit(","), ws_trim(F.get("parts", i))) for i in range(2, 18)])
-    return cls.dropDuplicates(src.KEY).select(key.alias("key"), value.alias("value"))
+    return (cls.select("feed_file", "line_no", key.alias("key"), value.alias("value"))
+            .transform(once_per_line).select("key", "value"))
 
 
 def bids_to_sequence(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -222,7 +224,7 @@ def motel_feed_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per motel id: bid, error and malformed line counts and the share of error lines."""
     cls = (src.classify_feed(_feed(spark, root))
            .select("feed_file", "line_no", ws_trim(F.get("parts", 0)).alias("motel_id"), "kind")
-           .dropDuplicates(src.KEY))
+           .transform(once_per_line))
     agg = cls.groupBy("motel_id").agg(
         F.count_if(F.col("kind") == "bid").alias("bid_lines"),
         F.count_if(F.col("kind") == "error").alias("error_lines"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import digits_as, split_keep
+from quarry.sources.lines import once_per_line
 
 KEY = ["log_file", "line_no"]
 
@@ -39,7 +40,7 @@ def load_impressions(logs: DataFrame) -> DataFrame:
         elif name == "user_profile_ids":
             f = F.when(f.isNull() | f.isin("null", ""), F.lit(None).cast("array<string>")).otherwise(F.split(f, ",", -1))
         cols.append(f.alias(name))
-    return split_impressions(logs).select("log_file", "line_no", *cols).dropDuplicates(KEY)
+    return split_impressions(logs).select("log_file", "line_no", *cols).transform(once_per_line)
 
 
 # Validity checks as patterns over the whole line: one match per check, no
@@ -84,7 +85,7 @@ def validated(logs: DataFrame, extra: dict | None = None) -> DataFrame:
 
 def validate_impressions(logs: DataFrame) -> DataFrame:
     """One row per distinct line: valid flag, typed fields and the reason for rejects."""
-    return validated(logs).dropDuplicates(KEY)
+    return validated(logs).transform(once_per_line)
 
 
 def valid_impressions(logs: DataFrame, extra: dict | None = None, where=None) -> DataFrame:
@@ -96,13 +97,13 @@ def valid_impressions(logs: DataFrame, extra: dict | None = None, where=None) ->
     df = validated(logs, extra).where("valid").drop("valid", "reason")
     if where is not None:
         df = df.where(where)
-    return df.dropDuplicates(KEY)
+    return df.transform(once_per_line)
 
 
 def rejected_impressions(logs: DataFrame) -> DataFrame:
     """Invalid lines with their text and reason."""
     p = validated(logs, {"line": F.array_join("parts", "\t")})
-    return p.where(~F.col("valid")).select("log_file", "line_no", "line", "reason").dropDuplicates(KEY)
+    return p.where(~F.col("valid")).select("log_file", "line_no", "line", "reason").transform(once_per_line)
 
 
 def high_bid(threshold: int = 250, log_type: int = 1):

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import WHITE_SPACE, digits_as, split_keep, ws_trim
 from quarry.functions.times import parse_hour_first
+from quarry.sources.lines import once_per_line
 
 # Market price columns in feed order (fields 2..17); ``in_`` stands for IN.
 MARKETS = ["hu", "uk", "nl", "us", "mx", "au", "ca", "cn", "kr", "be", "i", "jp", "in_", "hn", "gy", "de"]
@@ -67,14 +68,14 @@ def load_bids(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Wide bid table: feed_file, line_no, motel_id, bid_date and 16 prices (blank as null)."""
     df = (classify_feed(feed).where(F.col("kind") == "bid")
           .select("feed_file", "line_no", *_bid_columns()))
-    return df.dropDuplicates(KEY) if dedupe else df
+    return df.transform(once_per_line) if dedupe else df
 
 
 def malformed_lines(feed: DataFrame) -> DataFrame:
     """Lines that are neither bids nor errors: feed_file, line_no, line, reason."""
     return (classify_feed(feed).where(F.col("kind") == "malformed")
             .select("feed_file", "line_no", "line", "reason")
-            .dropDuplicates(KEY))
+            .transform(once_per_line))
 
 
 def split_bid_errors(feed: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ def split_bid_errors(feed: DataFrame) -> DataFrame:
                     ws_trim(F.get("parts", 0)).alias("motel_id"),
                     ws_trim(F.get("parts", 1)).alias("bid_date"),
                     ws_trim(F.get("parts", 2)).alias("error"))
-            .dropDuplicates(KEY))
+            .transform(once_per_line))
 
 
 def feed_rejects(feed: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def feed_rejects(feed: DataFrame) -> DataFrame:
                     ws_trim(F.get("parts", 0)).alias("motel_id"),
                     ws_trim(F.get("parts", 1)).alias("bid_date"),
                     ws_trim(F.get("parts", 2)).alias("error"))
-            .dropDuplicates(KEY))
+            .transform(once_per_line))
 
 
 def filter_bid_errors(errors: DataFrame, text: str = "ERROR_TIMEOUT", exact: bool = True) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_keep
+from quarry.sources.lines import once_per_line
 
 KEY = ["log_file", "line_no"]
 
@@ -48,11 +49,11 @@ def load_access_log(logs: DataFrame, extra: tuple = ()) -> DataFrame:
     """Accepted lines, once per (log_file, line_no): log_file, line_no, ip, bytes, user_agent (+ ``extra``)."""
     return (parsed_access_log(logs).where(F.col("reason").isNull())
             .select("log_file", "line_no", "ip", "bytes", "user_agent", *extra)
-            .dropDuplicates(KEY))
+            .transform(once_per_line))
 
 
 def rejected_access_log(logs: DataFrame) -> DataFrame:
     """Rejected lines with log_file, line_no, line and reason."""
     return (parsed_access_log(logs).where(F.col("reason").isNotNull())
             .select("log_file", "line_no", "line", "reason")
-            .dropDuplicates(KEY))
+            .transform(once_per_line))
