@@ -74,15 +74,24 @@ def attach_city(spark: SparkSession, root: str) -> DataFrame:
 def high_bids_by_city(spark: SparkSession, root: str, out: str | None = None, threshold: int = 250) -> DataFrame:
     """Whole ad-log job: high-bid impressions per city name.
 
-    Writes ``<out>/audit`` (lines read and used), ``<out>/rejected`` (invalid
-    lines with a reason) and ``<out>/report`` (``city<TAB>count`` lines).
+    The log is parsed once into a narrow table of distinct lines (validity,
+    reason, city id, high-bid flag, and the text of rejected lines only),
+    stored under ``<out>/lines``. From it the job writes ``<out>/audit``
+    (lines read and used), ``<out>/rejected`` (invalid lines with a reason)
+    and ``<out>/report`` (``city<TAB>count`` lines).
     """
     out = _out(spark, "high_bids_by_city", out)
-    logs = _logs(spark, root)
-    write_parquet(impression_audit(spark, root, threshold), os.path.join(out, "audit"))
-    write_parquet(src.rejected_impressions(logs), os.path.join(out, "rejected"))
-    hb = src.high_bid_impressions(logs, threshold).select("city_id")
-    result = materialize(ops.count_by_city(hb, _cities(spark, root)), os.path.join(out, "result"))
+    v = src.validated(_logs(spark, root), keep_line=True)
+    narrow = v.select("log_file", "line_no", "valid", "reason", "city_id",
+                      (F.col("valid") & src.high_bid(threshold)).alias("used"),
+                      F.when(~F.col("valid"), F.col("line")).alias("line")).transform(once_per_line)
+    lines = materialize(narrow, os.path.join(out, "lines"))
+    write_parquet(lines.agg(F.count(F.lit(1)).alias("total"), F.count_if("used").alias("processed")),
+                  os.path.join(out, "audit"))
+    write_parquet(lines.where(~F.col("valid")).select("log_file", "line_no", "line", "reason"),
+                  os.path.join(out, "rejected"))
+    result = materialize(ops.count_by_city(lines.where("used").select("city_id"), _cities(spark, root)),
+                         os.path.join(out, "result"))
     write_text_report(result, os.path.join(out, "report"))
     return result
 

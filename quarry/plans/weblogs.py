@@ -10,11 +10,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.functions.user_agents import agent_labels_sql, browser_sql
 from quarry.operators import weblogs as ops
 from quarry.session import materialize, new_output_dir, table
 from quarry.sources import weblogs as src
+from quarry.sources.lines import once_per_line
 from quarry.sources.sinks import write_parquet, write_text_report
 
 
@@ -39,15 +41,22 @@ def enrich_user_agents(spark: SparkSession, root: str) -> DataFrame:
 def traffic_by_ip(spark: SparkSession, root: str, out: str | None = None, browsers=ops.DEFAULT_BROWSERS) -> DataFrame:
     """Whole web-log job: total and mean bytes per IP.
 
-    Writes ``<out>/report`` (``ip<TAB>total<TAB>mean`` lines), ``<out>/browsers``
-    (requests per chosen browser) and ``<out>/rejected`` (unparsed lines).
+    The log is parsed once into a narrow table of distinct lines (ip, bytes,
+    user agent and reason, with the text of rejected lines only), stored under
+    ``<out>/lines``. From it the job writes ``<out>/report``
+    (``ip<TAB>total<TAB>mean`` lines), ``<out>/browsers`` (requests per chosen
+    browser) and ``<out>/rejected`` (unparsed lines with a reason).
     """
     out = out or new_output_dir(spark, "traffic_by_ip")
-    logs = _logs(spark, root)
-    log = src.load_access_log(logs)
-    write_parquet(src.rejected_access_log(logs), os.path.join(out, "rejected"))
-    write_parquet(ops.browser_counts(log, browsers), os.path.join(out, "browsers"))
-    result = materialize(ops.traffic_by_ip(log), os.path.join(out, "result"))
+    parsed = src.parsed_access_log(_logs(spark, root))
+    narrow = parsed.select("log_file", "line_no", "ip", "bytes", "user_agent", "reason",
+                           F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")).transform(once_per_line)
+    lines = materialize(narrow, os.path.join(out, "lines"))
+    accepted = lines.where(F.col("reason").isNull())
+    write_parquet(lines.where(F.col("reason").isNotNull()).select("log_file", "line_no", "line", "reason"),
+                  os.path.join(out, "rejected"))
+    write_parquet(ops.browser_counts(accepted, browsers), os.path.join(out, "browsers"))
+    result = materialize(ops.traffic_by_ip(accepted), os.path.join(out, "result"))
     write_text_report(result, os.path.join(out, "report"))
     return result
 

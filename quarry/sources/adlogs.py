@@ -56,12 +56,13 @@ PRICE_DIGITS = _field_is_digits(19)
 VALID_LINE = "^([^\\t]*\\t){2}[0-9]+\\t([^\\t]*\\t){4}[0-9]+\\t([^\\t]*\\t){11}[0-9]+(\\t|\\z)"
 
 
-def validated(logs: DataFrame, extra: dict | None = None) -> DataFrame:
+def validated(logs: DataFrame, extra: dict | None = None, keep_line: bool = False) -> DataFrame:
     """Every line with ``valid``, typed ``log_type``/``city_id``/``bidding_price`` and a ``reason``.
 
     Valid lines have at least 20 fields and all-digit log type (field 2), city
     id (field 7) and bidding price (field 19). ``extra`` maps output names to
-    expressions over ``parts`` (the split line) to carry along.
+    expressions over ``parts`` (the split line) to carry along; ``keep_line``
+    keeps the raw line.
     """
     line = F.col("line")
     # The reason is decided first (valid lines stop at the first pattern);
@@ -78,7 +79,7 @@ def validated(logs: DataFrame, extra: dict | None = None) -> DataFrame:
             F.when(ok, F.get(parts, 2).try_cast("int")).alias("log_type"),
             F.when(ok, F.get(parts, 7).try_cast("int")).alias("city_id"),
             F.when(ok, F.get(parts, 19).try_cast("int")).alias("bidding_price"),
-            F.col("reason")]
+            F.col("reason")] + ([F.col("line")] if keep_line else [])
     df = p.select(*cols, parts.alias("parts"))
     return df.select(*[c for c in df.columns if c != "parts"], *[e.alias(k) for k, e in (extra or {}).items()])
 

@@ -103,3 +103,17 @@ def test_flag_tag_null_and_miss(spark):
     assert [r[0] for r in df.select(flag_tag("tags", "a")).collect()] == [True, True, None]
     assert [r[0] for r in df.select(flag_tag("tags", "d")).collect()] == [False, False, None]
     assert [r[0] for r in df.select(flag_tag("tags", None)).collect()] == [None, None, None]
+
+
+def test_whole_job_writes_audit_rejects_and_report(spark, odd_root, scratch):
+    import os
+    result = plans.high_bids_by_city(spark, odd_root, out=scratch)
+    assert_same(result, odd_root, plans.HIGH_BIDS_BY_CITY_SQL)
+    assert_same(spark.read.parquet(os.path.join(scratch, "audit")), odd_root, plans.IMPRESSION_AUDIT_SQL)
+    rejected = spark.read.parquet(os.path.join(scratch, "rejected"))
+    assert_same(rejected.select("log_file", "line_no", "reason"), odd_root,
+                plans.VALIDATE_IMPRESSIONS_SQL.replace("SELECT * EXCLUDE (p) FROM validated",
+                                                       "SELECT log_file, line_no, reason FROM validated WHERE NOT valid"))
+    assert rejected.where("line IS NULL").count() == 0
+    report = spark.read.text(os.path.join(scratch, "report")).collect()
+    assert len(report) == result.count()

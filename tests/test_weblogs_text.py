@@ -86,3 +86,14 @@ def test_names_golden(spark):
     assert text_ops.total_letters(people, "full_name").collect()[0].letters == sum(
         len(n) for n in ["Smith", "John Smith", "John and Ann White", "Blah Blah Blah Blah", "  Ann   Lee ", "A AND B C", ""])
     assert text_ops.total_letters(people.where("full_name IS NULL"), "full_name").collect()[0].letters == 0
+
+
+def test_whole_web_job_writes_rejects_and_browsers(spark, odd_root, scratch):
+    import os
+    result = web_plans.traffic_by_ip(spark, odd_root, out=scratch)
+    assert_same(result, odd_root, web_plans.TRAFFIC_BY_IP_SQL)
+    assert_same(spark.read.parquet(os.path.join(scratch, "browsers")), odd_root, web_plans.BROWSER_COUNTS_SQL)
+    rejected = spark.read.parquet(os.path.join(scratch, "rejected"))
+    assert rejected.where("line IS NULL OR reason IS NULL").count() == 0
+    _, n = duck(odd_root, f"WITH {web_plans.ACCESS_LOG_SQL} SELECT (SELECT count(*) FROM lines) - (SELECT count(*) FROM accepted)")
+    assert rejected.count() == n[0][0]
