@@ -39,12 +39,18 @@ def longest_word(tokens: DataFrame) -> DataFrame:
 def words_by_length(tokens: DataFrame) -> DataFrame:
     """Distinct tokens of each length, sorted and joined by ', '; shortest length first.
 
-    Tokens are made distinct first (map-side combined), so each length's set
-    is built from unique words only.
+    Tokens are made distinct first (map-side combined). Each length's list is
+    then built in two levels: sorted, joined pieces per (length, first
+    character), and those pieces concatenated in first-character order, which
+    is the same code-point order as sorting the whole list. No task sorts a
+    whole length's vocabulary; only the final row holds it, by definition.
     """
     distinct = tokens.select("length", "word").distinct()
-    return (distinct.groupBy("length")
-            .agg(F.array_join(F.array_sort(F.collect_list("word")), ", ").alias("words"))
+    pieces = (distinct.groupBy("length", F.substring("word", 1, 1).alias("_first"))
+              .agg(F.array_join(F.array_sort(F.collect_list("word")), ", ").alias("_piece")))
+    ordered = F.array_sort(F.collect_list(F.struct("_first", "_piece")))
+    return (pieces.groupBy("length")
+            .agg(F.array_join(F.transform(ordered, lambda p: p["_piece"]), ", ").alias("words"))
             .orderBy("length"))
 
 
