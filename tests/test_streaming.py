@@ -45,16 +45,12 @@ def test_monitor_equals_batch_across_restart(spark, odd_root, scratch, first_fil
     for p in paths[:first_files]:
         os.link(p, os.path.join(source, os.path.basename(p)))
     sink, ckpt, quarantine = (os.path.join(scratch, x) for x in ("out", "ckpt", "bad"))
-    q, qq = streams.monitor_sensors(spark, source, sink, ckpt, quarantine, available_now=True)
-    q.awaitTermination()
-    qq.awaitTermination()
+    streams.monitor_sensors(spark, source, sink, ckpt, quarantine, available_now=True).awaitTermination()
     now = time.time()
     for i, p in enumerate(paths[first_files:]):
         os.link(p, os.path.join(source, os.path.basename(p)))
         os.utime(os.path.join(source, os.path.basename(p)), (now + i, now + i))
-    q, qq = streams.monitor_sensors(spark, source, sink, ckpt, quarantine, available_now=True)
-    q.awaitTermination()
-    qq.awaitTermination()
+    streams.monitor_sensors(spark, source, sink, ckpt, quarantine, available_now=True).awaitTermination()
     out = streams.read_monitor_output(spark, sink)
     assert_same(out, odd_root, sensor_plans.MONITOR_SENSORS_SQL)
     # Every shard holds whole devices.
