@@ -56,7 +56,11 @@ def test_monitor_equals_batch_across_restart(spark, odd_root, scratch, first_fil
     # Every shard holds whole devices.
     shards = spark.read.parquet(sink).groupBy("key").agg(F.countDistinct("partition").alias("n"))
     assert shards.where("n > 1").count() == 0
-    assert spark.read.parquet(quarantine).where("reason IS NULL").count() == 0
+    bad = spark.read.parquet(quarantine)
+    assert bad.where("reason IS NULL OR line IS NULL").count() == 0
+    assert_same(bad.select("source_file", "line_no"), odd_root,
+                f"WITH {sensor_plans.READINGS_SQL} SELECT source_file, line_no FROM keyed "
+                "WHERE event_time IS NULL OR measurement IS NULL")
 
 
 def test_alert_stream_equals_sql(spark, odd_root, scratch):
