@@ -136,3 +136,16 @@ def carrier_delay_by_cause(flights: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("flights"), F.count_if(reported).alias("with_causes")]
     aggs += [F.coalesce(F.sum(m), F.lit(0.0)).alias(f"{c}_minutes") for c, m in minutes.items()]
     return flights.groupBy("year", F.col("unique_carrier").alias("carrier")).agg(*aggs)
+
+
+def airport_departure_delay(flights: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per (origin, year, month), flights not cancelled with a numeric delay: count, mean and ~90th percentile.
+
+    ``percentile_approx`` keeps a bounded summary per group and merges partial
+    summaries, so the busiest airport costs one summary per task.
+    """
+    delay = F.col("dep_delay").try_cast("double")
+    f = flights.where(F.coalesce(F.col("cancelled"), F.lit(0)) != 1).where(delay.isNotNull() & ~F.isnan(delay))
+    return (f.groupBy("origin", "year", "month")
+            .agg(F.count(F.lit(1)).alias("flights"), F.avg(delay).alias("mean_delay"),
+                 F.percentile_approx(delay, 0.9, accuracy).alias("p90_delay")))

@@ -102,6 +102,11 @@ def carrier_delay_by_cause(spark: SparkSession, root: str) -> DataFrame:
     return ops.carrier_delay_by_cause(f)
 
 
+def airport_departure_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Departure delay per origin airport and month: flights, mean and approximate 90th percentile."""
+    return ops.airport_departure_delay(_flights(spark, root, ["year", "month", "origin", "dep_delay", "cancelled"]))
+
+
 def partition_flight_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write airports by country and flights by month, replacing only the partitions present.
 
@@ -184,3 +189,7 @@ _ANY_CAUSE = " OR ".join(f"TRY_CAST({c} AS DOUBLE) IS NOT NULL" for c in ops.DEL
 CARRIER_DELAY_BY_CAUSE_SQL = f"""WITH {FLIGHTS_SQL}
 SELECT year, unique_carrier AS carrier, count(*) AS flights, count(*) FILTER (WHERE {_ANY_CAUSE}) AS with_causes, {_CAUSE_SUMS}
 FROM f GROUP BY ALL"""
+# Exact counterpart of the delay report (values per group), used to bound the percentile.
+EXACT_DEPARTURE_DELAYS_SQL = f"""WITH {FLIGHTS_SQL}
+SELECT origin, year, month, TRY_CAST(dep_delay AS DOUBLE) AS delay FROM f
+WHERE coalesce(cancelled, 0) <> 1 AND TRY_CAST(dep_delay AS DOUBLE) IS NOT NULL AND NOT isnan(TRY_CAST(dep_delay AS DOUBLE))"""

@@ -57,3 +57,21 @@ def test_city_flight_within_one_city_counts_twice(spark, scratch):
     assert ops.city_flight_total(load_flights(f, ["month", "origin", "dest"]), a).collect()[0].flights == 3
     empty = ops.city_flight_total(load_flights(f, ["month", "origin", "dest"]), a, city="NEW YORK").collect()
     assert empty[0].flights == 0
+
+
+def test_departure_delay_within_bounds(spark, odd_root):
+    from collections import defaultdict
+
+    from tests.oracle import duck
+    got = {(r.origin, r.year, r.month): r for r in plans.airport_departure_delay(spark, odd_root).collect()}
+    _, rows = duck(odd_root, plans.EXACT_DEPARTURE_DELAYS_SQL)
+    groups = defaultdict(list)
+    for origin, year, month, delay in rows:
+        groups[(origin, year, month)].append(delay)
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        r, n = got[key], len(values)
+        assert r.flights == n
+        assert abs(r.mean_delay - sum(values) / n) < 1e-6
+        assert sum(v < r.p90_delay for v in values) <= 0.91 * n
+        assert sum(v <= r.p90_delay for v in values) >= 0.89 * n
