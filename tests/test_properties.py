@@ -36,3 +36,29 @@ def test_line_classes_match_per_field_check(spark, lines):
     feed = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "feed_file string, line_no bigint, line string")
     got = {r.line_no: r.kind for r in bid_src.classify_feed(feed).collect()}
     assert got == {i: classify(line) for i, line in enumerate(lines)}
+
+
+NAME_TOKENS = st.sampled_from(["Ann", "José", "and", "AND", "&", "Lee", "O'Neil", "van"])
+NAMES = st.one_of(st.none(), st.lists(NAME_TOKENS, min_size=0, max_size=5).flatmap(
+    lambda ts: st.sampled_from([" ", "  ", "\t"]).map(lambda sep: (" " if ts and ts[0] == "Lee" else "") + sep.join(ts) + " ")))
+
+
+def expand(full_name):
+    if full_name is None:
+        return []
+    t = full_name.strip(WS).split()
+    if len(t) == 2:
+        return [(t[0], t[1])]
+    if len(t) == 4 and t[1] == "and":
+        return [(t[0], t[3]), (t[2], t[3])]
+    return []
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(names=st.lists(NAMES, min_size=1, max_size=30))
+def test_name_expansion_matches_plain_split(spark, names):
+    from quarry.operators.text import expand_names
+    people = spark.createDataFrame(list(enumerate(names)), "person_id bigint, full_name string")
+    got = sorted(tuple(r) for r in expand_names(people).collect())
+    want = sorted((i, a, b) for i, n in enumerate(names) for a, b in expand(n))
+    assert got == want
