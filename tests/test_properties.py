@@ -62,3 +62,17 @@ def test_name_expansion_matches_plain_split(spark, names):
     got = sorted(tuple(r) for r in expand_names(people).collect())
     want = sorted((i, a, b) for i, n in enumerate(names) for a, b in expand(n))
     assert got == want
+
+
+TEXT_PIECES = st.sampled_from(["word", "Wörd", "x", " ", "  ", "\t", "\n", "\r\n", "\f", "\x0b", " ", "😀", ",", ""])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(st.one_of(st.none(), st.lists(TEXT_PIECES, max_size=12).map("".join)), min_size=1, max_size=20))
+def test_tokens_match_plain_split(spark, texts):
+    from quarry.operators.text import corpus_tokens
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = sorted((r.doc_id, r.word, r.length) for r in corpus_tokens(docs).collect())
+    want = sorted((i, w, len(w)) for i, t in enumerate(texts) if t is not None
+                  for w in re.split(r"[ \t\n\r\f]+", t) if w)
+    assert got == want
