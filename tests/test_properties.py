@@ -76,3 +76,41 @@ def test_tokens_match_plain_split(spark, texts):
     want = sorted((i, w, len(w)) for i, t in enumerate(texts) if t is not None
                   for w in re.split(r"[ \t\n\r\f]+", t) if w)
     assert got == want
+
+
+SIZES = st.sampled_from(["-", "0", "512", "12x", "", "99999999999"])
+AGENTS = st.sampled_from(['"Mozilla/4.0 (compatible; MSIE 6.0; Windows NT 5.1)"', '"-"', '"cut', '""', "none"])
+# Made-up log lines for the test: a request with a raw space in the path shifts the size field.
+PATHS = st.sampled_from(["/a", "/a b", "/x?q=1"])
+
+
+def access_line(ip, path, size, agent, cut):
+    line = f'{ip} - - [01/Mar/2025:00:01:39 +0000] "GET {path} HTTP/1.1" 200 {size} "-" {agent}'
+    return line[:cut] if cut else line
+
+
+def parse(line):
+    f = line.split(" ")
+    if len(f) < 10:
+        return None
+    size = f[9]
+    if size == "-":
+        n = 0
+    elif re.fullmatch(r"[0-9]+", size) and int(size) < 2 ** 63:
+        n = int(size)
+    else:
+        return None
+    m = re.search(r'"([^"]*)"\Z', line)
+    return (f[0], n, m.group(1) if m else None)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["10.0.0.1", "10.0.0.2"]), PATHS, SIZES, AGENTS,
+                               st.sampled_from([0, 0, 20, 60])), min_size=1, max_size=30))
+def test_access_log_matches_plain_parse(spark, rows):
+    from quarry.sources.weblogs import load_access_log
+    lines = [access_line(*r) for r in rows]
+    logs = spark.createDataFrame([("a.log", i, l) for i, l in enumerate(lines)], "log_file string, line_no bigint, line string")
+    got = sorted((r.line_no, r.ip, r.bytes, r.user_agent) for r in load_access_log(logs).collect())
+    want = sorted((i,) + p for i, l in enumerate(lines) if (p := parse(l)) is not None)
+    assert got == want
