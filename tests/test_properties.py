@@ -114,3 +114,38 @@ def test_access_log_matches_plain_parse(spark, rows):
     got = sorted((r.line_no, r.ip, r.bytes, r.user_agent) for r in load_access_log(logs).collect())
     want = sorted((i,) + p for i, l in enumerate(lines) if (p := parse(l)) is not None)
     assert got == want
+
+
+IMP_VALUES = st.sampled_from(["1", "250", "251", "007", "null", "", "-3", " 4", "4\r", "x", "99999999999"])
+
+
+def validate(line):
+    f = line.split("\t")
+    if len(f) < 20:
+        return (False, None, None, None, "short")
+    for i, reason in ((2, "bad_log_type"), (7, "bad_city"), (19, "bad_price")):
+        if not re.fullmatch(r"[0-9]+", f[i]):
+            return (False, None, None, None, reason)
+
+    def as_int(v):
+        return int(v) if int(v) < 2 ** 31 else None
+    return (True, as_int(f[2]), as_int(f[7]), as_int(f[19]), None)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(min_value=15, max_value=24), IMP_VALUES, IMP_VALUES, IMP_VALUES),
+                     min_size=1, max_size=30))
+def test_impression_validation_matches_plain_check(spark, rows):
+    from quarry.sources.adlogs import validate_impressions
+    lines = []
+    for n, lt, city, price in rows:
+        f = ["x"] * n
+        f[2], f[7] = lt, city
+        if n > 19:
+            f[19] = price
+        lines.append("\t".join(f))
+    logs = spark.createDataFrame([("a", i, l) for i, l in enumerate(lines)], "log_file string, line_no bigint, line string")
+    got = sorted((r.line_no, r.valid, r.log_type, r.city_id, r.bidding_price, r.reason)
+                 for r in validate_impressions(logs).collect())
+    want = sorted((i,) + validate(l) for i, l in enumerate(lines))
+    assert got == want
