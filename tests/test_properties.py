@@ -149,3 +149,32 @@ def test_impression_validation_matches_plain_check(spark, rows):
                  for r in validate_impressions(logs).collect())
     want = sorted((i,) + validate(l) for i, l in enumerate(lines))
     assert got == want
+
+
+CSV_VALUES = st.sampled_from(["01", "", "0.025", '"A, B"', "Ozone", "x y", "-0.001", "0.5"])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.sampled_from([24, 27, 28, 29]).flatmap(
+    lambda n: st.lists(CSV_VALUES, min_size=n, max_size=n)), min_size=1, max_size=20))
+def test_reading_parse_matches_csv_module(spark, rows):
+    import csv
+
+    from quarry.sources.sensors import READING_FIELDS, SCORE_FIELDS, stream_readings
+    lines = [",".join(r) for r in rows]
+    df = spark.createDataFrame([("f", i, l) for i, l in enumerate(lines)], "source_file string, line_no bigint, line string")
+    got = {r.line_no: r for r in stream_readings(df).collect()}
+    for i, line in enumerate(lines):
+        fields = next(csv.reader([line]))
+        row = got[i]
+        for j, name in enumerate(READING_FIELDS):
+            assert row[name] == (fields[j] or None)
+        for j, name in enumerate(SCORE_FIELDS):
+            if len(fields) == 28:
+                try:
+                    expected = float(fields[24 + j])
+                except ValueError:
+                    expected = 0.0
+            else:
+                expected = 0.0
+            assert row[name] == expected
