@@ -37,7 +37,7 @@ END = np.uint64(0)
 ADD = 0.1
 PRIOR = 10.0
 MIN_PAIRS = 2
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 STEPS_PER_DECADE = 28
 ID_BITS = 32
 
