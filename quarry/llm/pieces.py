@@ -27,7 +27,6 @@ from quarry.session import table
 
 MARK = "▁"
 INDEX_CHARS = 1 << 19
-BATCH_BYTES = 8 << 20
 LONG_WORD = 256
 NONE = np.iinfo(np.int64).max
 MODEL_FILE = "piece_bpe_32k.model"
@@ -54,8 +53,10 @@ class Vocabulary:
         for i in ids:
             if sp.is_byte(i):
                 self.bytes[int(sp.id_to_piece(i)[3:5], 16)] = i
-        self.texts = pa.array([bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else
-                               b"" if sp.is_control(i) else sp.id_to_piece(i).replace(MARK, " ").encode() for i in ids], pa.binary())
+        texts = [bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else
+                 b"" if sp.is_control(i) else sp.id_to_piece(i).replace(MARK, " ").encode() for i in ids]
+        # The second half has the pieces as they read at the start of a text, without the mark put before it.
+        self.texts = pa.array(texts + [x.removeprefix(b" ") for x in texts], pa.binary())
 
 
 def suffix_order(text: np.ndarray, depth: int) -> np.ndarray:
@@ -227,10 +228,9 @@ def encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
 
 def decode(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The text of each list of piece ids."""
-    parts = pa.ListArray.from_arrays(lists.offsets, vocabulary.texts.take(lists.values))
-    joined = pc.binary_join(parts, b"")
-    lead = pc.fill_null(pc.starts_with(joined, b" "), False)
-    return pc.if_else(lead, pc.binary_slice(joined, 1), joined)
+    ids, offsets = lists.flatten().to_numpy().astype(np.int64), np.r_[0, np.cumsum(lists.value_lengths().to_numpy())]
+    ids[offsets[:-1][np.diff(offsets) > 0]] += len(vocabulary.texts) // 2
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), vocabulary.texts.take(pa.array(ids))), b"")
 
 
 def tokenize(docs: DataFrame, model_file: str) -> DataFrame:
@@ -246,7 +246,7 @@ def tokenize(docs: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(model)
-        for part in slices(batches, limit=BATCH_BYTES):
+        for part in slices(batches):
             texts = part.column("text")
             tokens = encode(texts, vocabulary)
             exact = pc.equal(decode(tokens, vocabulary), pc.fill_null(texts, "").cast(pa.binary()))
