@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 # return, form feed and vertical tab.
 WHITE_SPACE = " \t\n\r\f\x0b"
 
-DIGITS = r"^[0-9]+$"
-PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+DIGITS = r"\A[0-9]+\z"
 
 
 def ws_trim(col: Column | str) -> Column:
@@ -28,11 +27,6 @@ def split_keep(col: Column | str, sep: str) -> Column:
     return F.split(F.col(col) if isinstance(col, str) else col, pattern, -1)
 
 
-def field(parts: Column, i: int) -> Column:
-    """Zero-based field of a split line; null when the line is shorter."""
-    return F.get(parts, i)
-
-
 def is_digits(col: Column) -> Column:
     """True when the text is one or more ASCII digits."""
     return col.rlike(DIGITS)

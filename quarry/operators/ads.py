@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import bounded_broadcast
 
 UNKNOWN_CITY = "Unknown"
 
@@ -22,7 +21,7 @@ def attach_city(df: DataFrame, cities: DataFrame, default: str = UNKNOWN_CITY) -
     ``cities`` is ``(city_id, city)`` with unique ids, so every input row
     appears exactly once.
     """
-    c = bounded_broadcast(cities.select("city_id", F.col("city").alias("_name")))
+    c = cities.select("city_id", F.col("city").alias("_name"))
     return (df.join(c, "city_id", "left")
             .withColumn("city", F.coalesce(F.col("_name"), F.lit(default)))
             .drop("_name"))
@@ -30,7 +29,7 @@ def attach_city(df: DataFrame, cities: DataFrame, default: str = UNKNOWN_CITY) -
 
 def known_city(df: DataFrame, cities: DataFrame) -> DataFrame:
     """Inner join on ``city_id`` keeping rows whose dictionary name is not null."""
-    c = bounded_broadcast(cities.where(F.col("city").isNotNull()))
+    c = cities.where(F.col("city").isNotNull())
     return df.join(c, "city_id")
 
 

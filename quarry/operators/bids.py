@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import digits_as
 from quarry.functions.times import report_time
-from quarry.operators.joins import bounded_broadcast
 from quarry.sources.bids import PRICE_TYPE
 
 # Markets the best-bid reports look at, in the order they are emitted.
@@ -41,7 +40,7 @@ def unpivot_bids_drop(bids: DataFrame, markets=REPORT_MARKETS) -> DataFrame:
 
 def _with_rates(long_bids: DataFrame, rates: DataFrame) -> DataFrame:
     """Join each bid to every distinct rate of exactly its hour (text equality)."""
-    r = bounded_broadcast(rates.select(F.col("valid_from").alias("bid_date"), "exchange_rate"))
+    r = rates.select(F.col("valid_from").alias("bid_date"), "exchange_rate")
     return long_bids.join(r, "bid_date")
 
 
@@ -91,7 +90,7 @@ def attach_motel(best: DataFrame, motel_names: DataFrame, id_col: str = "motel_i
     its size is within the checked bound.
     """
     key = digits_as(F.col(id_col).cast("string"), "bigint")
-    m = bounded_broadcast(motel_names)
+    m = motel_names
     return (best.withColumn("_k", key)
             .join(m, F.col("_k") == m["motel_key"])
             .drop("_k", "motel_key"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import bounded_broadcast
 from quarry.operators.ranking import top_k
 
 ROLES = ("origin", "dest")
@@ -45,13 +44,13 @@ def attach_airport(flights: DataFrame, airports: DataFrame, role: str = "dest",
         a = a.where(F.col("city") == city)
     if country is not None:
         a = a.where(F.col("country") == country)
-    a = bounded_broadcast(a.select("iata", "city", "state", "country"))
+    a = a.select("iata", "city", "state", "country")
     return flights.join(a, flights[role] == a["iata"])
 
 
 def airport_movements(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Departures and arrivals at known airports: (airport, role, year, month, city, country)."""
-    a = bounded_broadcast(airports.select(F.col("iata").alias("airport"), "city", "country"))
+    a = airports.select(F.col("iata").alias("airport"), "city", "country")
     return movements(flights).join(a, "airport").select("airport", "role", "year", "month", "city", "country")
 
 
@@ -63,7 +62,7 @@ def busiest_airports(flights: DataFrame, airports: DataFrame, country: str = "US
                      k: int = 5) -> DataFrame:
     """The ``k`` airports of ``country`` with most arrivals plus departures in the month range."""
     f = flights.where(F.col("month").between(months[0], months[1]))
-    a = bounded_broadcast(airports.where(F.col("country") == country).select(F.col("iata").alias("airport")))
+    a = airports.where(F.col("country") == country).select(F.col("iata").alias("airport"))
     counts = count_per(movements(f, ()).join(a, "airport"), "airport")
     return top_k(counts, k, [F.col("flights").desc(), F.col("airport").asc()]).select("rank", "airport", "flights")
 
@@ -71,7 +70,7 @@ def busiest_airports(flights: DataFrame, airports: DataFrame, country: str = "US
 def city_flight_total(flights: DataFrame, airports: DataFrame, city: str = "New York", month: int = 6) -> DataFrame:
     """Departures plus arrivals at all airports of ``city`` in ``month``; one row, 0 when none."""
     f = flights.where(F.col("month") == month)
-    a = bounded_broadcast(airports.where(F.col("city") == city).select(F.col("iata").alias("airport")))
+    a = airports.where(F.col("city") == city).select(F.col("iata").alias("airport"))
     return movements(f, ()).join(a, "airport").agg(F.count(F.lit(1)).alias("flights"))
 
 

@@ -17,7 +17,7 @@ from quarry.functions.text import digits_as, is_digits, split_keep
 from quarry.functions.user_agents import agent_labels, agent_labels_sql, operating_system, operating_system_sql
 from quarry.operators import ads as ops
 from quarry.operators.text import flag_tag
-from quarry.session import materialize, new_output_dir, table
+from quarry.session import materialize, new_output_dir, read_back, table
 from quarry.sources import adlogs as src
 from quarry.sources.lines import once_per_line
 from quarry.sources.sinks import write_parquet, write_text_report
@@ -30,7 +30,7 @@ def _out(spark, job, out):
 
 
 def _logs(spark, root):
-    return table(spark, root, "ad_impressions", spread=True)
+    return table(spark, root, "ad_impressions")
 
 
 def _cities(spark, root):
@@ -105,8 +105,8 @@ def high_bids_by_city_os(spark: SparkSession, root: str, out: str | None = None,
     counts = ops.count_by_city(hb.select("city_id", ops.os_bucket("os", split_os).alias("os_bucket")),
                                _cities(spark, root), by=("os_bucket",))
     path = os.path.join(out, "report")
-    counts.write.mode("overwrite").partitionBy("os_bucket").parquet(path)
-    return spark.read.parquet(path).select("os_bucket", "city", "impressions")
+    return (read_back(counts, path, counts.write.mode("overwrite").partitionBy("os_bucket"))
+            .select("os_bucket", "city", "impressions"))
 
 
 def parsed_logs(logs: DataFrame) -> DataFrame:
@@ -124,8 +124,9 @@ def materialize_parsed_logs(spark: SparkSession, root: str, table_name: str = "p
                             out: str | None = None) -> DataFrame:
     """Replace the catalog table ``table_name`` with the parsed ad-log rows; returns it read back."""
     path = os.path.join(_out(spark, "parsed_logs", out), table_name)
+    parsed_logs(_logs(spark, root)).write.mode("overwrite").parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS {table_name}")
-    parsed_logs(_logs(spark, root)).write.mode("overwrite").option("path", path).saveAsTable(table_name)
+    spark.catalog.createTable(table_name, path, "parquet")
     return spark.table(table_name)
 
 

@@ -20,7 +20,7 @@ from quarry.functions.text import ws_trim
 from quarry.functions.times import parse_hour_first, report_time
 from quarry.operators import bids as ops
 from quarry.operators.text import uppercase_columns as upper
-from quarry.session import materialize, new_output_dir, table
+from quarry.session import materialize, new_output_dir, read_back, table
 from quarry.sources import bids as src
 from quarry.sources.lines import once_per_line
 from quarry.sources.sinks import (read_sequence_file, write_csv, write_parquet, write_sequence_file,
@@ -32,7 +32,7 @@ def _out(spark: SparkSession, job: str, out: str | None) -> str:
 
 
 def _feed(spark, root):
-    return table(spark, root, "bid_feed", spread=True)
+    return table(spark, root, "bid_feed")
 
 
 def load_bids(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -154,8 +154,8 @@ def motel_best_bids(spark: SparkSession, root: str, out: str | None = None) -> D
     motels = src.motel_names(table(spark, root, "motels"))
 
     rejects = os.path.join(out, "rejects")
-    src.feed_rejects(feed).write.mode("overwrite").partitionBy("kind").parquet(rejects)
-    stored = spark.read.parquet(rejects)
+    found = src.feed_rejects(feed)
+    stored = read_back(found, rejects, found.write.mode("overwrite").partitionBy("kind"))
     write_csv(ops.bid_error_counts(stored.where(F.col("kind") == "error")), os.path.join(out, "errors"))
 
     long_bids = ops.unpivot_bids_zero(src.load_bids(feed, dedupe=False))

@@ -21,7 +21,7 @@ from quarry.sources.sinks import write_partitioned
 
 
 def _flights(spark, root, cols=None):
-    return src.load_flights(table(spark, root, "flights", spread=True), cols)
+    return src.load_flights(table(spark, root, "flights"), cols)
 
 
 def _airports(spark, root):
@@ -115,10 +115,11 @@ def partition_flight_tables(spark: SparkSession, root: str, out: str | None = No
     """
     out = out or new_output_dir(spark, "flight_tables")
     a_path, f_path = os.path.join(out, "airports"), os.path.join(out, "flights")
-    write_partitioned(_airports(spark, root), a_path, ["country"])
-    write_partitioned(_flights(spark, root), f_path, ["month"])
-    a = spark.read.parquet(a_path).groupBy(F.col("country").cast("string").alias("partition_value")).count()
-    f = spark.read.parquet(f_path).groupBy(F.col("month").cast("string").alias("partition_value")).count()
+    airports, flights = _airports(spark, root), _flights(spark, root)
+    write_partitioned(airports, a_path, ["country"])
+    write_partitioned(flights, f_path, ["month"])
+    a = spark.read.schema(airports.schema).parquet(a_path).groupBy(F.col("country").cast("string").alias("partition_value")).count()
+    f = spark.read.schema(flights.schema).parquet(f_path).groupBy(F.col("month").cast("string").alias("partition_value")).count()
     return (a.select(F.lit("airports").alias("table_name"), "partition_value", F.col("count").alias("rows"))
             .unionByName(f.select(F.lit("flights").alias("table_name"), "partition_value", F.col("count").alias("rows"))))
 

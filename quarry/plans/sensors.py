@@ -17,19 +17,19 @@ from pyspark.sql import functions as F
 from quarry.operators import sensors as ops
 from quarry.session import new_output_dir, table
 from quarry.sources import sensors as src
-from quarry.streaming.messages import decode_messages, write_messages
+from quarry.streaming.messages import STORED_SCHEMA, decode_messages, write_messages
 from quarry.streaming.messages import publish_readings as publish
 
 KEYS = ("source_file", "line_no")
 
 
 def _keyed(spark, root):
-    return src.key_readings(src.stream_readings(table(spark, root, "sensor_readings", spread=True)))
+    return src.key_readings(src.stream_readings(table(spark, root, "sensor_readings")))
 
 
 def stream_readings(spark: SparkSession, root: str) -> DataFrame:
     """Typed readings of every line, scores 0.0 unless the line carries them."""
-    return src.stream_readings(table(spark, root, "sensor_readings", spread=True))
+    return src.stream_readings(table(spark, root, "sensor_readings"))
 
 
 def key_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +39,7 @@ def key_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def shard_readings(spark: SparkSession, root: str, n: int = 10, by: str = "device") -> DataFrame:
     """A stable output shard per reading: by device (default) or by GMT date and time."""
-    parsed = src.stream_readings(table(spark, root, "sensor_readings", spread=True))
+    parsed = src.stream_readings(table(spark, root, "sensor_readings"))
     key = src.device_id() if by == "device" else F.concat_ws(" ", "date_gmt", "time_gmt")
     return parsed.select(*KEYS, src.device_id().alias("device_id"), ops.shard(key, n).alias("partition"))
 
@@ -82,8 +82,8 @@ def device_reading_stats(spark: SparkSession, root: str) -> DataFrame:
 def publish_readings(spark: SparkSession, root: str, out: str | None = None, shards: int = 10) -> DataFrame:
     """Readings as JSON messages keyed by device, written to a keyed sink; returns (key, value) read back."""
     path = os.path.join(out or new_output_dir(spark, "publish_readings"), "messages")
-    write_messages(publish(src.stream_readings(table(spark, root, "sensor_readings", spread=True))), path, shards)
-    return spark.read.parquet(path).select("key", "value")
+    write_messages(publish(src.stream_readings(table(spark, root, "sensor_readings"))), path, shards)
+    return spark.read.schema(STORED_SCHEMA).parquet(path).select("key", "value")
 
 
 CONSUMED_COLUMNS = ["key", "state_code", "county_code", "site_num", "parameter_code", "poc", "date_gmt", "time_gmt",

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing,
 # skew-join splitting, broadcast switching), UTC timestamps and ANSI casts.
@@ -80,29 +80,18 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     the caller after being written, is computed exactly once and survives lost
     executors.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return read_back(df, path, df.write.mode("overwrite"))
 
 
-def table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
-    """Read one input table ``<root>/<name>.parquet``.
+def read_back(df: DataFrame, path: str, writer: DataFrameWriter) -> DataFrame:
+    """Write ``df`` with ``writer`` and return the stored rows, also when there are none."""
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    With ``spread``, a table stored in fewer splits than the session has task
-    slots (a small single-file table) is spread round-robin over all slots, so
-    parsing it is not confined to one task. Large tables arrive in many splits
-    and are read as they are. Lookup tables are read without spreading.
-    """
-    df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
-    if spread:
-        try:
-            slots = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:
-            # Sessions without a local SparkContext handle read the table as it is.
-            return df
-        if splits < slots:
-            df = df.repartition(slots)
-    return df
+
+def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one input table ``<root>/<name>.parquet``."""
+    return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

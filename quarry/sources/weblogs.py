@@ -26,7 +26,7 @@ def parsed_access_log(logs: DataFrame) -> DataFrame:
     parts = split_keep("line", " ")
     df = logs.select("log_file", "line_no", "line", parts.alias("parts"))
     size_f = F.get("parts", 9)
-    digits = size_f.rlike(r"^[0-9]+$")
+    digits = size_f.rlike(r"\A[0-9]+\z")
     n_bytes = F.when(size_f == "-", F.lit(0).cast("bigint")).when(digits, size_f.try_cast("bigint"))
     reason = (F.when(F.size("parts") < 10, "short")
               .when(n_bytes.isNull(), "bad_bytes"))

@@ -22,6 +22,7 @@ def camel(name: str) -> str:
     return head + "".join("GMT" if p == "gmt" else p.capitalize() for p in rest)
 
 
+STORED_SCHEMA = "key string, value string, source_file string, line_no long, partition int"
 MESSAGE_FIELDS = READING_FIELDS + SCORE_FIELDS
 MESSAGE_SCHEMA = ", ".join([f"{camel(c)} string" for c in READING_FIELDS] + [f"{camel(c)} double" for c in SCORE_FIELDS])
 
@@ -34,11 +35,15 @@ def publish_readings(readings: DataFrame) -> DataFrame:
 
 
 def write_messages(messages: DataFrame, path: str, shards: int = 10, order=("source_file", "line_no")) -> None:
-    """Write messages to a keyed sink: one folder per shard, arrival order kept within a shard."""
+    """Write messages to a keyed sink: one folder per shard, each device's messages in arrival order.
+
+    Rows are divided by ranges of shard, device and arrival, so the number of
+    tasks follows the data and a device that spans several files goes on in the next one.
+    """
     cols = [c for c in order if c in messages.columns]
     (messages.withColumn("partition", shard(F.col("key"), shards))
-     .repartition(shards, "partition")
-     .sortWithinPartitions(*cols)
+     .repartitionByRange("partition", "key", *cols)
+     .sortWithinPartitions("partition", "key", *cols)
      .select("key", "value", "partition", *cols)
      .write.mode("overwrite").partitionBy("partition").parquet(path))
 
@@ -50,7 +55,7 @@ def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     missing scores 0.0.
     """
     parsed = F.try_parse_json(F.col("value"))
-    is_object = parsed.isNotNull() & F.ltrim(F.col("value")).startswith("{")
+    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
     tagged = messages.withColumn("_ok", F.coalesce(is_object, F.lit(False)))
     body = F.from_json(F.col("value"), MESSAGE_SCHEMA)
     decoded = tagged.where("_ok").select("key", body.alias("m"))

@@ -81,7 +81,7 @@ def test_windows_equal_sequential_loop(spark):
             rows.append((dev, base + dt.timedelta(hours=i), v, "f", i))
         expected[dev] = loop_model(vals)
     df = spark.createDataFrame(rows, "device_id string, event_time timestamp, measurement double, source_file string, line_no bigint")
-    got = ops.score_sequences(ops.reading_features(df), ["event_time", "source_file", "line_no"]).collect()
+    got = ops.score_sequences(ops.reading_features(df), ["event_time", "source_file", "line_no"], F.lit(0)).collect()
     by_dev = {}
     for r in sorted(got, key=lambda r: (r.device_id, r.event_time)):
         by_dev.setdefault(r.device_id, []).append((r.anomaly, r.prediction, r.error, r.prediction_next))
@@ -128,7 +128,7 @@ def test_chunked_model_equals_sequential_loop(spark, chunk_hours):
         expected[dev] = loop_model(vals, seasons=seasons)
     df = spark.createDataFrame(rows, "device_id string, event_time timestamp, measurement double, source_file string, line_no bigint")
     chunk = ops.day_chunks(F.col("event_time"), chunk_hours * 3600)
-    got = ops.score_sequences_chunked(ops.reading_features(df), ["event_time", "source_file", "line_no"], chunk).collect()
+    got = ops.score_sequences(ops.reading_features(df), ["event_time", "source_file", "line_no"], chunk).collect()
     by_dev = {}
     for r in sorted(got, key=lambda r: (r.device_id, r.event_time)):
         by_dev.setdefault(r.device_id, []).append((r.anomaly, r.prediction, r.error, r.prediction_next))
@@ -139,16 +139,15 @@ def test_chunked_model_equals_sequential_loop(spark, chunk_hours):
 
 
 def test_split_paths_match_sql(spark, odd_root):
-    # Force every device onto the chunked path.
     from quarry.plans.sensors import _keyed
     keyed = _keyed(spark, odd_root)
-    scored = ops.sequence_scores(ops.reading_features(keyed), split_rows=0)
+    scored = ops.sequence_scores(ops.reading_features(keyed))
     assert_same(scored.select("device_id", "event_time", "measurement", "prediction", "error", "prediction_next"),
                 odd_root, plans.SENSOR_FORECASTS_SQL)
     assert_same(scored.select("device_id", "event_time", "measurement", "anomaly"), odd_root,
                 plans.SENSOR_ANOMALY_SCORES_SQL)
-    assert_same(ops.monitor_batch(keyed, split_rows=0), odd_root, plans.MONITOR_SENSORS_SQL)
-    assert_same(ops.device_reading_stats(keyed, split_rows=0), odd_root, plans.DEVICE_READING_STATS_SQL)
+    assert_same(ops.monitor_batch(keyed), odd_root, plans.MONITOR_SENSORS_SQL)
+    assert_same(ops.device_reading_stats(keyed), odd_root, plans.DEVICE_READING_STATS_SQL)
 
 
 def test_shards_are_stable_and_keep_devices_together(spark, odd_root):
