@@ -92,9 +92,9 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_cop
     """
     copies = (mix(docs, weights, max_copies, seed).where("copies > 0")
               .groupBy("doc_id").agg(F.max("copies").cast("int").alias("_copies")))
-    joined = docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
-    return (joined.select(*(F.col(f"d.`{c}`") for c in docs.columns), F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy"))
-            .select(*(F.col(f"`{c}`") for c in docs.columns)))
+    rows = docs.select("doc_id", F.struct("*").alias("row")).alias("d")
+    taken = rows.join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

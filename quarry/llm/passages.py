@@ -51,7 +51,7 @@ def passage_digests(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             out = []
-            for text, spans in zip(part.column("text").to_pylist(), part.column("_spans").to_pylist()):
+            for text, spans in zip(part.column("text").to_pylist(), part.columns[-1].to_pylist()):
                 found = (text or "").encode().split()
                 gone = covered(spans, len(found), window) if spans else None
                 kept = found if gone is None else [w for w, g in zip(found, gone.tolist()) if not g]
@@ -74,7 +74,7 @@ def without_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             texts = part.column("text").to_pylist()
-            for i, spans in enumerate(part.column("_spans").to_pylist()):
+            for i, spans in enumerate(part.columns[-1].to_pylist()):
                 if spans:
                     text = texts[i].encode()
                     found = list(WORD_AND_SPACE.finditer(text))

@@ -94,9 +94,14 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_key``, which tells rows apart that share an id but not a text."""
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+def text_key() -> Column:
+    """Tells rows apart that share an id but not a text."""
+    return F.xxhash64("doc_id", "text")
+
+
+def order_id() -> Column:
+    """The document's id; rows without one come last."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
 
 
 def repeated_spans(docs: DataFrame, units: Units, window: int, seed: int, earlier_only: bool) -> DataFrame:
@@ -134,7 +139,7 @@ def repeated_spans(docs: DataFrame, units: Units, window: int, seed: int, earlie
     def tallies(rows: DataFrame) -> DataFrame:
         return rows.groupBy("seed", "path").agg(F.count("*").alias("count"), F.min("order").alias("least"))
 
-    texts = keyed(docs).select("_key", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("id"), "text")
+    texts = docs.select(text_key().alias("_key"), order_id().alias("id"), "text")
     order = F.col("id") if earlier_only else F.xxhash64("_key", "at")
     found = texts.mapInArrow(find, "seed long, path long, _key long, id long, at int, n int")
     again = found.groupBy("seed").count().where("count > 1").select("seed")
@@ -158,11 +163,10 @@ def repeated_spans(docs: DataFrame, units: Units, window: int, seed: int, earlie
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``docs`` with the column ``_spans``, null where nothing is repeated."""
-    spans = spans.select(F.col("_key").alias("_k"), F.col("id").alias("_i"), F.col("spans").alias("_spans")).hint("shuffle_hash")
-    joined = keyed(docs).join(spans, (F.col("_key") == F.col("_k"))
-                              & (F.coalesce("doc_id", F.lit((1 << 63) - 1)) == F.col("_i")), "left")
-    return joined.select(*(F.col(f"`{c}`") for c in docs.columns), "_spans")
+    """``docs`` with its spans as a last column, null where nothing is repeated."""
+    name = "spans" + "_" * sum(c.startswith("spans") for c in docs.columns)
+    rows = docs.select(text_key().alias("_key"), order_id().alias("id"), F.struct("*").alias("row"))
+    return rows.join(spans.hint("shuffle_hash"), ["_key", "id"], "left").select("row.*", F.col("spans").alias(name))
 
 
 def covered(spans: list[dict] | None, size: int, window: int) -> np.ndarray:

@@ -239,8 +239,8 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Da
               .groupBy("doc_id").agg((F.count("*") > 1).alias("_repeated")))
     kept = docs.alias("d").join(chosen.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
     own = [F.col(f"d.`{c}`") for c in docs.columns]
-    return (kept.where("not _repeated").select(*own)
-            .union(kept.where("_repeated").select(*own).dropDuplicates(["doc_id"])))
+    return (kept.where("not c._repeated").select(*own)
+            .union(kept.where("c._repeated").select(*own).dropDuplicates(["doc_id"])))
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -44,7 +44,7 @@ def substring_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             out = []
-            for text, spans in zip(part.column("text").to_pylist(), part.column("_spans").to_pylist()):
+            for text, spans in zip(part.column("text").to_pylist(), part.columns[-1].to_pylist()):
                 text = (text or "").encode()
                 gone = covered(spans, len(text), length) if spans else np.zeros(0, bool)
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if spans else text
