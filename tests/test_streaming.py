@@ -127,7 +127,11 @@ def test_recent_snapshot_keeps_latest_in_sequence(spark, odd_root, scratch):
     stage(spark, odd_root, "sensor_readings", ("source_file", "line_no"), source, 4)
     snap = os.path.join(scratch, "snap")
     streams.recent_snapshot(spark, source, snap, os.path.join(scratch, "ckpt"), n=5, available_now=True).awaitTermination()
-    got = spark.read.parquet(os.path.join(snap, "current"))
+    got = streams.read_snapshot(spark, snap)
+    versions = len(os.listdir(snap))
+    os.makedirs(os.path.join(snap, f"v={versions + 5}"))  # a version that was never finished
+    assert streams.read_snapshot(spark, snap).collect() == got.collect()
+    assert streams.read_snapshot(spark, snap, before=0) is None
     sql = ("SELECT device_id, event_time, measurement, prediction, error, anomaly FROM ("
            + sensor_plans.MONITOR_SENSORS_SQL + ") WHERE NOT late ORDER BY event_time DESC, device_id, measurement LIMIT 5")
     assert_same(got, odd_root, sql)
