@@ -101,12 +101,6 @@ def valid_impressions(logs: DataFrame, extra: dict | None = None, where=None) ->
     return df.transform(once_per_line)
 
 
-def rejected_impressions(logs: DataFrame) -> DataFrame:
-    """Invalid lines with their text and reason."""
-    p = validated(logs, {"line": F.array_join("parts", "\t")})
-    return p.where(~F.col("valid")).select("log_file", "line_no", "line", "reason").transform(once_per_line)
-
-
 def high_bid(threshold: int = 250, log_type: int = 1):
     """Condition for impressions of ``log_type`` bid strictly above ``threshold``."""
     return (F.col("log_type") == log_type) & (F.col("bidding_price") > threshold)

@@ -16,11 +16,6 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: str, header: bool =
             .option("mode", "PERMISSIVE").csv(path))
 
 
-def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Headerless, unquoted tab-separated files with an explicit schema."""
-    return spark.read.schema(schema).option("sep", "\t").option("quote", "").option("header", False).csv(path)
-
-
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet file or folder (column pruning and filter pushdown apply)."""
     return spark.read.parquet(path)

@@ -31,8 +31,3 @@ def load_flights(flights: DataFrame, columns: list[str] | None = None) -> DataFr
     """Flights with integer year, month and cancelled; ``columns`` limits the output (pruning the scan)."""
     cols = columns or FLIGHT_COLUMNS
     return flights.select(*[int_text(c).alias(c) if c in _TYPED else F.col(c) for c in cols])
-
-
-def load_airports(airports: DataFrame) -> DataFrame:
-    """Airports as stored: iata (unique), airport, city, state, country, lat, long."""
-    return airports
