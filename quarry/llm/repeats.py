@@ -29,7 +29,7 @@ from quarry.llm.stored import stored
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 PLACE_BITS = np.uint64(24)
-CHUNK = 1 << 23
+CHUNK = 1 << 17  # units hashed at once; their arrays fit into a core's cache
 
 Units = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -120,7 +120,7 @@ def repeated_spans(docs: DataFrame, units: Units, window: int, seed: int, earlie
                  pa.array(at.astype(np.int32)), pa.array(n.astype(np.int32))], ["seed", "path", "_key", "id", "at", "n"])
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=CHUNK):
             values, ends = units(part.column("text"))
             hashes, todo = Hashes(values), part.column("todo")
             text = np.repeat(np.arange(part.num_rows), todo.value_lengths().to_numpy())
