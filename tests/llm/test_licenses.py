@@ -7,3 +7,12 @@ def test_notices_are_told_apart(spark):
     texts = ["Hello\nLicensed under CC BY 4.0.", "Licensed under CC BY-NC 4.0.", "a driving license", None, ""]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert sorted((r.doc_id, r.line_no, r.license) for r in scan(df).collect()) == [(0, 1, "CC-BY-4.0"), (1, 0, "CC-BY-NC-4.0")]
+
+
+def test_notices_in_long_texts_repeated_rows_and_versions(docs, spark):
+    notice = "This work is licensed under the GNU General Public License, version 3."
+    text = "word " * 50_000 + f"\n\n{notice}\n" + "word " * 50_000
+    df = spark.createDataFrame([(1, text, 5), (1, text, 5), (None, notice.replace("3", "2"), None)], "doc_id long, text string, line int")
+    assert sorted((r.doc_id or 0, r.line_no, r.license, r.changed_words) for r in scan(df).collect()) == [
+        (0, 0, "GPL-2.0-only", 0), (1, 2, "GPL-3.0-only", 0), (1, 2, "GPL-3.0-only", 0)]
+    assert scan(docs).collect() == []

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from quarry.llm import mixing, ngrams, passages, pieces, quality, sharding, simhash, substrings, topk
+from quarry.llm import licenses, mixing, ngrams, passages, pieces, quality, sharding, simhash, substrings, topk
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 FIELDS = ["doc_id", "text", "lang", "source"]
@@ -212,6 +212,22 @@ def test_rising_numbers_find_themselves_and_nothing_else():
 
 @pytest.mark.parametrize("run", [simhash.near_duplicates, simhash.keep_one_of_each, passages.passage_digests, passages.without_passages,
                                  substrings.substring_digests, mixing.mix, mixing.mixed_documents, sharding.shuffle_to_shards,
-                                 quality.judge, quality.keep_good, ngrams.score_texts])
+                                 quality.judge, quality.keep_good, ngrams.score_texts, licenses.scan])
 def test_empty_tables_give_empty_results(no_docs, run):
     assert run(no_docs).collect() == []
+
+
+def test_no_vectors_or_no_queries_give_no_matches(spark):
+    numbers = topk.whole_numbers(spark.createDataFrame([(1, [0.5]), (2, [0.25])], "vec_id long, embedding array<double>"))
+    assert topk.top_k(numbers, numbers.where("vec_id > 5")).collect() == []
+    assert topk.top_k(numbers.where("vec_id > 5"), numbers).collect() == []
+
+
+def test_every_row_is_encoded_whole(docs, no_docs, rows):
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
+    got = pieces.tokenize(docs, model_file).collect()
+    with open(model_file, "rb") as f:
+        model = pieces.Vocabulary(f.read()).model
+    assert all(r.exact and r.n_tokens == len(r.tokens) for r in got)
+    assert Counter((r.doc_id, tuple(r.tokens)) for r in got) == Counter((r[0], tuple(model.encode(r[1] or ""))) for r in rows)
+    assert pieces.tokenize(no_docs, model_file).collect() == []
