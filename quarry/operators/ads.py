@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.text import digits_as, is_digits
 
 UNKNOWN_CITY = "Unknown"
 
@@ -101,3 +102,43 @@ def high_bid_share(df: DataFrame, threshold: int = 250) -> DataFrame:
     return (df.groupBy("city").agg(F.count(F.lit(1)).alias("impressions"),
                                    F.count_if(F.col("bidding_price") > threshold).alias("high_bids"))
             .withColumn("share", (F.col("high_bids") / F.col("impressions")).cast("double")))
+
+
+def _counts_by_type() -> list:
+    """Rows of each log type: impressions, clicks and conversions."""
+    return [F.count_if(F.col("log_type") == n).alias(name) for n, name in ((1, "impressions"), (2, "clicks"), (3, "conversions"))]
+
+
+def _ratio(part: str, whole: str) -> F.Column:
+    """``part / whole`` as a double, null when there is nothing to divide by."""
+    return F.try_divide(F.col(part).cast("double"), F.col(whole).cast("double"))
+
+
+def campaign_report(impressions: DataFrame) -> DataFrame:
+    """Impressions, clicks, conversions, money paid and rates per advertiser and day.
+
+    The day is taken from the log's own time as written. Only impressions cost
+    money; a price that isn't a whole number costs nothing.
+    """
+    date_text = F.substring("timestamp_", 1, 8)
+    day = F.when(is_digits(date_text) & (F.length(date_text) == 8), F.try_to_date(date_text, "yyyyMMdd"))
+    price = F.when(F.col("log_type") == 1, digits_as(F.col("paying_price"), "bigint"))
+    return (impressions.where(F.col("log_type").isin(1, 2, 3)).withColumn("day", day)
+            .where(F.col("advertiser_id").isNotNull() & F.col("day").isNotNull())
+            .groupBy("advertiser_id", "day")
+            .agg(*_counts_by_type(), F.coalesce(F.sum(price), F.lit(0)).cast("bigint").alias("paid"))
+            .withColumns({"click_rate": _ratio("clicks", "impressions"), "cost_per_click": _ratio("paid", "clicks")}))
+
+
+def audience_tag_response(impressions: DataFrame) -> DataFrame:
+    """Responses of profiles that carry a tag, and how their click rate compares with everyone's.
+
+    A tag counts once per profile. ``lift`` is the tag's click rate divided by
+    the rate of all rows, those without tags included.
+    """
+    rows = impressions.where(F.col("log_type").isin(1, 2, 3))
+    overall = rows.agg(*_counts_by_type()).select(_ratio("clicks", "impressions")).scalar()
+    tags = rows.select("log_type", F.explode(F.array_distinct("user_profile_ids")).alias("tag")).where("tag <> ''")
+    return (tags.groupBy("tag").agg(*_counts_by_type())
+            .withColumn("click_rate", _ratio("clicks", "impressions"))
+            .withColumn("lift", F.try_divide("click_rate", overall)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import digits_as
-from quarry.functions.times import report_time
+from quarry.functions.times import parse_hour_first, report_time
 from quarry.sources.bids import PRICE_TYPE
 
 # Markets the best-bid reports look at, in the order they are emitted.
@@ -111,3 +111,43 @@ def market_spread(converted: DataFrame) -> DataFrame:
     return (converted.groupBy("date", "market")
             .agg(F.countDistinct("motel_id").alias("motels"), F.min("price").alias("min_price"),
                  F.max("price").alias("max_price"), F.avg(F.col("price").cast("double")).alias("avg_price")))
+
+
+def bid_line_outcomes(lines: DataFrame, rates: DataFrame, motel_names: DataFrame) -> DataFrame:
+    """Lines per feed file and outcome on the way to the best-bid report.
+
+    ``lines`` has a row per distinct feed line: file, number, ``kind``, hour,
+    motel and ``top``, the highest report-market price before conversion. Every
+    price of a line is converted at the same rates, so the highest one stays
+    the highest and one price per line is enough.
+    """
+    hours = rates.groupBy(F.col("valid_from").alias("bid_date")).agg(F.max("exchange_rate").alias("rate"), F.lit(True).alias("has_rate"))
+    known = motel_names.select(F.col("motel_key").alias("_k"), F.lit(True).alias("known")).distinct()
+    bids = (lines.where(F.col("kind") == "bid").join(hours, "bid_date", "left")
+            .withColumn("_k", digits_as(F.col("motel_id"), "bigint")).join(known, "_k", "left")
+            .withColumn("euro", F.round(F.col("top") * F.col("rate"), 4)))
+    best = F.max("euro").over(Window.partitionBy("bid_date", "motel_id"))
+    outcome = (F.when(F.col("has_rate").isNull(), "no_rate").when(F.col("known").isNull(), "unknown_motel")
+               .when(F.col("euro") == F.col("best"), "best").otherwise("outbid"))
+    judged = bids.withColumn("best", best).select("feed_file", outcome.alias("outcome"))
+    rest = lines.where(F.col("kind") != "bid").select("feed_file", F.col("kind").alias("outcome"))
+    return judged.union(rest).groupBy("feed_file", "outcome").agg(F.count(F.lit(1)).alias("lines"))
+
+
+PRICE_KEYS = ("valid_from", "feed_file", "line_no")
+
+
+def market_prices(bids: DataFrame, markets) -> DataFrame:
+    """``(motel_id, market, price, valid_from, feed_file, line_no)`` for every price of the wide bid table."""
+    keys = ["motel_id", *PRICE_KEYS]
+    codes = {m: m.rstrip("_").upper() for m in markets}
+    dated = bids.withColumn("valid_from", parse_hour_first("bid_date")).where(F.col("valid_from").isNotNull())
+    return (dated.select(*keys, *[F.col(c).alias(name) for c, name in codes.items()])
+            .unpivot(keys, list(codes.values()), "market", "price").where(F.col("price").isNotNull()))
+
+
+def latest_prices(prices: DataFrame) -> DataFrame:
+    """The latest price per motel and market; in one hour the last file and line win."""
+    last = F.max(F.struct(*PRICE_KEYS, "price")).alias("last")
+    return (prices.groupBy("motel_id", "market").agg(last)
+            .select("motel_id", "market", "last.price", *[f"last.{c}" for c in PRICE_KEYS]))

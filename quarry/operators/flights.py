@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k
+from quarry.sources.flights import int_text
 
 ROLES = ("origin", "dest")
 
@@ -148,3 +149,40 @@ def airport_departure_delay(flights: DataFrame, accuracy: int = 10_000) -> DataF
     return (f.groupBy("origin", "year", "month")
             .agg(F.count(F.lit(1)).alias("flights"), F.avg(delay).alias("mean_delay"),
                  F.percentile_approx(delay, 0.9, accuracy).alias("p90_delay")))
+
+
+def clock_minutes(col: str) -> F.Column:
+    """Minutes after midnight of an ``hmm`` time (5 is 00:05); anything else is null."""
+    t = int_text(col)
+    return F.when(t.between(0, 2359) & (t % 100 < 60), F.floor(t / 100) * 60 + t % 100)
+
+
+def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 180) -> DataFrame:
+    """Connections per airport and how many broke through delays or cancellations.
+
+    An arrival connects to every departure scheduled ``shortest`` to
+    ``longest`` minutes later. Flights are first counted per airport, scheduled
+    minute and delay. An arrival then meets the departures of its own stretch
+    of ``longest`` minutes and the next one, so a busy airport is spread over
+    its whole calendar and no flight is paired with all others.
+    """
+    day = F.unix_date(F.try_to_date(F.concat_ws("-", F.col("year"), F.col("month"), int_text("day_of_month")), "y-M-d")).cast("bigint")
+    leaves, lands = clock_minutes("crs_dep_time"), clock_minutes("crs_arr_time")
+    lands = lands + F.when(lands < leaves, 1440).otherwise(0)
+
+    def ends(airport: str, minute: F.Column, delay: str, names: tuple) -> DataFrame:
+        at = day * 1440 + minute
+        return (flights.select(F.col(airport).alias("airport"), at.alias(names[0]), (at + int_text(delay)).alias(names[1]))
+                .where(F.col("airport").isNotNull() & F.col(names[0]).isNotNull())
+                .groupBy("airport", *names[:2]).agg(F.count(F.lit(1)).alias(names[2])))
+
+    arrivals = ends("dest", lands, "arr_delay", ("due_in", "real_in", "n_in"))
+    departures = ends("origin", leaves, "dep_delay", ("due_out", "real_out", "n_out"))
+    stretch = F.floor(F.col("due_in") / longest)
+    pairs = (arrivals.withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
+             .join(departures.withColumn("stretch", F.floor(F.col("due_out") / longest)), ["airport", "stretch"])
+             .where((F.col("due_out") - F.col("due_in")).between(shortest, longest)))
+    n = F.col("n_in") * F.col("n_out")
+    made = F.coalesce(F.col("real_in") <= F.col("real_out"), F.lit(False))
+    return (pairs.groupBy("airport").agg(F.sum(n).alias("connections"), F.sum(F.when(made, 0).otherwise(n)).cast("bigint").alias("missed"))
+            .withColumn("missed_share", F.col("missed") / F.col("connections")))

@@ -7,7 +7,7 @@ task rather than a hot shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.user_agents import agent_labels, browser
@@ -61,3 +61,29 @@ def hourly_request_profile(log: DataFrame) -> DataFrame:
     return (log.where(F.col("hour").isNotNull())
             .groupBy("hour", "status_class")
             .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes")))
+
+
+def _visits(rows: DataFrame, within: list[str], gap: int) -> DataFrame:
+    """Join stretches ``(ip, first, last, requests, bytes)`` that follow each other by at most ``gap`` seconds."""
+    order = Window.partitionBy("ip", *within).orderBy("first", "last")
+    before = F.lag("last").over(order)
+    new = F.coalesce((F.unix_micros("first") - F.unix_micros(before) > gap * 1_000_000).cast("int"), F.lit(1))
+    return (rows.withColumn("new", new).withColumn("visit", F.sum("new").over(order))
+            .groupBy("ip", *within, "visit")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")))
+
+
+def web_sessions(requests: DataFrame, gap: int = 1800) -> DataFrame:
+    """Visits of each client: requests that follow each other by at most ``gap`` seconds.
+
+    Visits are put together per client and hour first, after requests of the
+    same second have been added up, and then across hours. A crawler that makes
+    a large share of all requests is thereby spread over many tasks, and only a
+    few rows an hour are left of it for the last step.
+    """
+    moments = (requests.where(F.col("time").isNotNull()).groupBy("ip", "time")
+               .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
+               .select("ip", F.col("time").alias("first"), F.col("time").alias("last"), "requests", "bytes",
+                       F.date_trunc("hour", "time").alias("hour")))
+    return (_visits(_visits(moments, ["hour"], gap), [], gap)
+            .select("ip", F.col("first").alias("session_start"), F.col("last").alias("session_end"), "requests", "bytes"))

@@ -177,6 +177,16 @@ def city_high_bid_share(spark: SparkSession, root: str, threshold: int = 250) ->
     return ops.high_bid_share(_valid_with_city(spark, root, where=F.col("log_type") == 1), threshold)
 
 
+def campaign_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily report per advertiser: responses, money paid, click rate and cost per click."""
+    return ops.campaign_report(src.load_impressions(_logs(spark, root), ("timestamp_", "log_type", "paying_price", "advertiser_id")))
+
+
+def audience_tag_response(spark: SparkSession, root: str) -> DataFrame:
+    """Responses per audience tag, compared with the average click rate."""
+    return ops.audience_tag_response(src.load_impressions(_logs(spark, root), ("log_type", "user_profile_ids")))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the raw tables (DuckDB dialect).
 
@@ -268,3 +278,25 @@ EXACT_VISITORS_BY_CITY_SQL = f"""WITH {IMPRESSION_LINES_SQL}
 SELECT city, count(DISTINCT p[4]) AS visitors FROM valid WHERE p[4] NOT IN ('null', '') GROUP BY city"""
 EXACT_PRICES_BY_CITY_SQL = f"""WITH {IMPRESSION_LINES_SQL}
 SELECT city, bidding_price FROM valid WHERE log_type = 1"""
+RESPONSES_SQL = IMPRESSION_LINES_SQL + """, responses AS (
+  SELECT CASE WHEN regexp_full_match(p[3], '[0-9]+') THEN TRY_CAST(p[3] AS INTEGER) END AS log_type, p FROM split
+), typed AS (SELECT * FROM responses WHERE log_type IN (1, 2, 3))"""
+CAMPAIGN_REPORT_SQL = f"""WITH {RESPONSES_SQL}, dated AS (
+  SELECT log_type, p[23] AS advertiser_id, try_strptime(substr(p[2], 1, 8), '%Y%m%d')::DATE AS day,
+         CASE WHEN log_type = 1 AND regexp_full_match(p[21], '[0-9]+') THEN TRY_CAST(p[21] AS BIGINT) ELSE 0 END AS price
+  FROM typed WHERE regexp_matches(p[2], '^[0-9]{{8}}')
+)
+SELECT advertiser_id, day, count(*) FILTER (WHERE log_type = 1) AS impressions, count(*) FILTER (WHERE log_type = 2) AS clicks,
+       count(*) FILTER (WHERE log_type = 3) AS conversions, CAST(sum(price) AS BIGINT) AS paid,
+       clicks / nullif(impressions, 0) AS click_rate, CAST(sum(price) AS BIGINT) / nullif(clicks, 0) AS cost_per_click
+FROM dated WHERE advertiser_id IS NOT NULL AND day IS NOT NULL GROUP BY advertiser_id, day"""
+AUDIENCE_TAG_RESPONSE_SQL = f"""WITH {RESPONSES_SQL}, tags AS (
+  SELECT log_type, unnest(list_distinct(string_split(p[24], ','))) AS tag FROM typed WHERE p[24] NOT IN ('', 'null')
+), counted AS (
+  SELECT tag, count(*) FILTER (WHERE log_type = 1) AS impressions, count(*) FILTER (WHERE log_type = 2) AS clicks,
+         count(*) FILTER (WHERE log_type = 3) AS conversions FROM tags WHERE tag <> '' GROUP BY tag
+), overall AS (
+  SELECT count(*) FILTER (WHERE log_type = 2) / nullif(count(*) FILTER (WHERE log_type = 1), 0) AS rate FROM typed
+)
+SELECT *, clicks / nullif(impressions, 0) AS click_rate,
+       clicks / nullif(impressions, 0) / nullif((SELECT rate FROM overall), 0) AS lift FROM counted"""

@@ -20,7 +20,7 @@ from quarry.functions.text import ws_trim
 from quarry.functions.times import parse_hour_first, report_time
 from quarry.operators import bids as ops
 from quarry.operators.text import uppercase_columns as upper
-from quarry.session import materialize, new_output_dir, read_back, table
+from quarry.session import latest_version, materialize, new_output_dir, read_back, table
 from quarry.sources import bids as src
 from quarry.sources.lines import once_per_line
 from quarry.sources.sinks import (read_sequence_file, write_csv, write_parquet, write_sequence_file,
@@ -233,6 +233,45 @@ def motel_feed_quality(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("error_share", (F.col("error_lines") / total).cast("double"))
 
 
+def bid_line_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every feed line: error, malformed, no rate, unknown motel, best or outbid."""
+    zero = F.lit(0).cast(src.PRICE_TYPE)
+    price = lambda market: F.coalesce(F.nullif(ws_trim(F.get("parts", src.MARKETS.index(market.lower()) + 2)), F.lit(""))
+                                      .try_cast(src.PRICE_TYPE), zero)
+    lines = (src.classify_feed(_feed(spark, root))
+             .select("feed_file", "line_no", "kind", ws_trim(F.get("parts", 0)).alias("motel_id"),
+                     ws_trim(F.get("parts", 1)).alias("bid_date"), F.greatest(*map(price, ops.REPORT_MARKETS)).alias("top"))
+             .transform(once_per_line))
+    rates = table(spark, root, "exchange_rates").select("valid_from", F.col("exchange_rate").try_cast(src.RATE_TYPE).alias("exchange_rate"))
+    return ops.bid_line_outcomes(lines, rates, src.motel_names(table(spark, root, "motels")))
+
+
+def merge_motel_prices(spark: SparkSession, store: str, feed: DataFrame) -> DataFrame:
+    """Merge new feed lines into the stored price table at ``store`` and return the table.
+
+    Only the new lines and the stored table are read. Each merge writes a
+    version of its own, so readers keep a whole table while it runs and a merge
+    that fails leaves the last one in force. Merging the same lines again, or
+    files in another order, gives the same table.
+    """
+    new, old = ops.market_prices(src.load_bids(feed, dedupe=False), src.MARKETS), latest_version(spark, store)
+    rows = new if old is None else new.unionByName(spark.read.schema(new.schema).parquet(f"{store}/v={old}"))
+    merged = ops.latest_prices(rows)
+    path = f"{store}/v={0 if old is None else old + 1}"
+    return read_back(merged, path, merged.write.mode("overwrite"))
+
+
+def current_motel_prices(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every motel's latest price per market, kept in a stored table that takes in one feed file after the other."""
+    store = store or os.path.join(_out(spark, "current_motel_prices", None), "prices")
+    feed = _feed(spark, root)
+    files = [r.feed_file for r in feed.select("feed_file").distinct().orderBy("feed_file").collect()]
+    prices = merge_motel_prices(spark, store, feed.limit(0))
+    for name in files:
+        prices = merge_motel_prices(spark, store, feed.where(F.col("feed_file") == name))
+    return prices
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the raw tables (DuckDB dialect).
 
@@ -348,3 +387,21 @@ ERROR_CODES_BY_DAY_SQL = f"""WITH {FEED_LINES_SQL}, dated AS (
 ), days AS (SELECT day, count(*) AS n FROM dated WHERE day IS NOT NULL GROUP BY day)
 SELECT d.day, d.code, count(*) AS errors, CAST(count(*) AS DOUBLE) / any_value(days.n) AS share
 FROM dated d JOIN days ON d.day = days.day WHERE d.kind = 'error' GROUP BY d.day, d.code"""
+BID_LINE_OUTCOMES_SQL = f"""WITH {FEED_LINES_SQL}, priced AS (
+  SELECT b.feed_file, b.line_no, b.bid_date, b.motel_id, max(round(greatest(coalesce(us, 0), coalesce(mx, 0), coalesce(ca, 0)) * r.rate, 4)) AS euro
+  FROM bids b LEFT JOIN rates r ON b.bid_date = r.valid_from GROUP BY ALL
+), judged AS (
+  SELECT *, max(euro) OVER (PARTITION BY bid_date, motel_id) AS best FROM priced
+)
+SELECT feed_file, kind AS outcome, count(*) AS lines FROM classified WHERE kind <> 'bid' GROUP BY ALL
+UNION ALL
+SELECT feed_file, CASE WHEN bid_date NOT IN (SELECT valid_from FROM exchange_rates WHERE valid_from IS NOT NULL) THEN 'no_rate'
+    WHEN coalesce(TRY_CAST(motel_id AS BIGINT), -1) NOT IN (SELECT CAST(motel_id AS BIGINT) FROM motels WHERE regexp_full_match(motel_id, '[0-9]+')) THEN 'unknown_motel'
+    WHEN euro = best THEN 'best' ELSE 'outbid' END AS outcome, count(*) AS lines FROM judged GROUP BY ALL"""
+_MARKET_ROWS = " UNION ALL ".join(f"SELECT motel_id, '{m.rstrip('_').upper()}' AS market, {m} AS price, bid_date, feed_file, line_no FROM bids"
+                                  for m in src.MARKETS)
+CURRENT_MOTEL_PRICES_SQL = f"""WITH {FEED_LINES_SQL}, prices AS ({_MARKET_ROWS}), dated AS (
+  SELECT *, try_strptime(bid_date, '%H-%d-%m-%Y') AS valid_from FROM prices WHERE price IS NOT NULL
+)
+SELECT motel_id, market, price, valid_from, feed_file, line_no FROM dated WHERE valid_from IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY motel_id, market ORDER BY valid_from DESC, feed_file DESC, line_no DESC) = 1"""

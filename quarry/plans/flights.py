@@ -107,6 +107,12 @@ def airport_departure_delay(spark: SparkSession, root: str) -> DataFrame:
     return ops.airport_departure_delay(_flights(spark, root, ["year", "month", "origin", "dep_delay", "cancelled"]))
 
 
+def missed_connections(spark: SparkSession, root: str, shortest: int = 45, longest: int = 180) -> DataFrame:
+    """Scheduled connections per airport and how many were missed."""
+    cols = ["year", "month", "day_of_month", "crs_dep_time", "crs_arr_time", "arr_delay", "dep_delay", "origin", "dest"]
+    return ops.missed_connections(_flights(spark, root, cols), shortest, longest)
+
+
 def partition_flight_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write airports by country and flights by month, replacing only the partitions present.
 
@@ -194,3 +200,14 @@ FROM f GROUP BY ALL"""
 EXACT_DEPARTURE_DELAYS_SQL = f"""WITH {FLIGHTS_SQL}
 SELECT origin, year, month, TRY_CAST(dep_delay AS DOUBLE) AS delay FROM f
 WHERE coalesce(cancelled, 0) <> 1 AND TRY_CAST(dep_delay AS DOUBLE) IS NOT NULL AND NOT isnan(TRY_CAST(dep_delay AS DOUBLE))"""
+_CLOCK = lambda c: f"CASE WHEN TRY_CAST({c} AS INTEGER) BETWEEN 0 AND 2359 AND CAST({c} AS INTEGER) % 100 < 60 THEN CAST({c} AS INTEGER) // 100 * 60 + CAST({c} AS INTEGER) % 100 END"
+MISSED_CONNECTIONS_SQL = f"""WITH {FLIGHTS_SQL}, timed AS (
+  SELECT origin, dest, TRY_CAST(arr_delay AS INTEGER) AS late_in, TRY_CAST(dep_delay AS INTEGER) AS late_out,
+         datediff('day', DATE '2000-01-01', TRY_CAST(year || '-' || month || '-' || day_of_month AS DATE)) * 1440 AS day,
+         {_CLOCK('crs_dep_time')} AS leaves, {_CLOCK('crs_arr_time')} AS lands FROM f
+), placed AS (
+  SELECT *, day + leaves AS due_out, day + lands + CASE WHEN lands < leaves THEN 1440 ELSE 0 END AS due_in FROM timed
+)
+SELECT a.dest AS airport, count(*) AS connections,
+       count(*) FILTER (WHERE NOT coalesce(a.due_in + a.late_in <= d.due_out + d.late_out, false)) AS missed, missed / connections AS missed_share
+FROM placed a JOIN placed d ON a.dest = d.origin AND d.due_out BETWEEN a.due_in + 45 AND a.due_in + 180 GROUP BY a.dest"""

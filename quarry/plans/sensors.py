@@ -79,6 +79,11 @@ def device_reading_stats(spark: SparkSession, root: str) -> DataFrame:
     return ops.device_reading_stats(_keyed(spark, root))
 
 
+def daily_peak_8h_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Highest 8-hour mean per device and day."""
+    return ops.daily_peak_mean(_keyed(spark, root))
+
+
 def publish_readings(spark: SparkSession, root: str, out: str | None = None, shards: int = 10) -> DataFrame:
     """Readings as JSON messages keyed by device, written to a keyed sink; returns (key, value) read back."""
     path = os.path.join(out or new_output_dir(spark, "publish_readings"), "messages")
@@ -217,3 +222,14 @@ LEFT JOIN (SELECT device_id, count(*) AS readings, min(measurement) AS min_value
                   avg(measurement) AS mean_value FROM pairs GROUP BY device_id) p ON k.device_id = p.device_id
 LEFT JOIN (SELECT device_id, count(*) FILTER (WHERE late) AS late FROM marked GROUP BY device_id) l ON k.device_id = l.device_id
 WHERE k.device_id IS NOT NULL GROUP BY k.device_id"""
+DAILY_PEAK_8H_MEAN_SQL = f"""WITH {READINGS_SQL}, hourly AS (
+  SELECT device_id, date_trunc('hour', event_time) AS h, max(measurement) AS v FROM keyed
+  WHERE device_id IS NOT NULL AND event_time IS NOT NULL AND measurement IS NOT NULL GROUP BY ALL
+), starts AS (
+  SELECT DISTINCT device_id, h - INTERVAL 1 HOUR * i AS s FROM hourly, range(8) r(i)
+), means AS (
+  SELECT s.device_id, s.s, avg(v) AS mean FROM starts s JOIN hourly h
+  ON s.device_id = h.device_id AND h.h BETWEEN s.s AND s.s + INTERVAL 7 HOUR GROUP BY ALL HAVING count(*) >= 6
+)
+SELECT device_id, s::DATE AS day, max(mean) AS peak_mean, CAST(count(*) AS INTEGER) AS means FROM means GROUP BY ALL"""
+MONITOR_MESSAGES_SQL = f"SELECT * EXCLUDE (source_file, line_no) FROM ({MONITOR_SENSORS_SQL})"

@@ -86,6 +86,11 @@ def approx_distinct_clients_by_day(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_distinct_clients_by_day(src.load_access_log(_logs(spark, root), extra=("day",)))
 
 
+def web_sessions(spark: SparkSession, root: str, gap: int = 1800) -> DataFrame:
+    """Each client's visits, separated by pauses of more than ``gap`` seconds."""
+    return ops.web_sessions(src.load_access_log(_logs(spark, root), extra=("time",)), gap)
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the raw table (DuckDB dialect).
 
@@ -125,3 +130,14 @@ HOURLY_REQUEST_PROFILE_SQL = f"""WITH {ACCESS_LOG_SQL}, timed AS (
 )
 SELECT hour, status_class, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS total_bytes
 FROM timed WHERE hour IS NOT NULL GROUP BY ALL"""
+WEB_SESSIONS_SQL = f"""WITH {ACCESS_LOG_SQL}, timed AS (
+  SELECT a.ip, a.bytes, try_strptime(regexp_extract(l.line, '^[^\\[]*\\[([^\\]]*)\\]', 1), '%d/%b/%Y:%H:%M:%S %z') AS t
+  FROM accepted a JOIN lines l ON a.log_file = l.log_file AND a.line_no = l.line_no
+), marked AS (
+  SELECT *, CASE WHEN t - lag(t) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new FROM timed WHERE t IS NOT NULL
+  WINDOW w AS (PARTITION BY ip ORDER BY t)
+), numbered AS (
+  SELECT *, sum(new) OVER (PARTITION BY ip ORDER BY t ROWS UNBOUNDED PRECEDING) AS visit FROM marked
+)
+SELECT ip, min(t) AS session_start, max(t) AS session_end, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM numbered GROUP BY ip, visit"""

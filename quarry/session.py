@@ -104,3 +104,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def latest_version(spark: SparkSession, store: str, before: int | None = None) -> int | None:
+    """Number of the last complete version ``<store>/v=<n>`` (below ``before``), or None."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(store).getFileSystem(spark._jsc.hadoopConfiguration())
+    done = files.globStatus(path(f"{store}/v=*/_SUCCESS")) or []
+    versions = [int(f.getPath().getParent().getName()[2:]) for f in done]
+    return max((v for v in versions if before is None or v < before), default=None)

@@ -30,10 +30,12 @@ def split_impressions(logs: DataFrame) -> DataFrame:
     return logs.select("log_file", "line_no", split_keep("line", "\t").alias("parts"))
 
 
-def load_impressions(logs: DataFrame) -> DataFrame:
-    """The 24-column impression table; digits-only id and price fields as integers."""
+def load_impressions(logs: DataFrame, columns: tuple | None = None) -> DataFrame:
+    """The 24-column impression table (or some of its columns); digits-only id and price fields as integers."""
     cols = []
     for i, name in enumerate(IMPRESSION_FIELDS):
+        if columns and name not in columns:
+            continue
         f = F.get("parts", i)
         if name in _INT_FIELDS:
             f = digits_as(f, "int")

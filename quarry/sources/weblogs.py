@@ -40,6 +40,7 @@ def parsed_access_log(logs: DataFrame) -> DataFrame:
                      agent.alias("user_agent"),
                      F.try_to_date(F.nullif(day_text, F.lit("")), "dd/MMM/yyyy").alias("day"),
                      F.nullif(hour_text, F.lit("")).try_cast("int").alias("hour"),
+                     F.try_to_timestamp(F.regexp_extract("line", r"^[^\[]*\[([^\]]*)\]", 1), F.lit("dd/MMM/yyyy:HH:mm:ss Z")).alias("time"),
                      F.when(status.rlike(r"^[0-9]{3}$"), F.concat(F.substring(status, 1, 1), F.lit("xx")))
                      .otherwise(F.lit("other")).alias("status_class"),
                      reason.alias("reason"))

@@ -9,7 +9,7 @@ readings and sets aside anything else with its raw body.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.sensors import shard
@@ -48,15 +48,19 @@ def write_messages(messages: DataFrame, path: str, shards: int = 10, order=("sou
      .write.mode("overwrite").partitionBy("partition").parquet(path))
 
 
+def is_reading(value: str = "value") -> Column:
+    """True when a message's body is a JSON object."""
+    kind = F.schema_of_variant(F.try_parse_json(F.col(value)))
+    return F.coalesce(kind.startswith("OBJECT"), F.lit(False))
+
+
 def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(decoded readings, rejected messages with their raw body).
 
     A value decodes when it is a JSON object; missing members are null and
     missing scores 0.0.
     """
-    parsed = F.try_parse_json(F.col("value"))
-    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
-    tagged = messages.withColumn("_ok", F.coalesce(is_object, F.lit(False)))
+    tagged = messages.withColumn("_ok", is_reading())
     body = F.from_json(F.col("value"), MESSAGE_SCHEMA)
     decoded = tagged.where("_ok").select("key", body.alias("m"))
     cols = [F.col(f"m.{camel(c)}").alias(c) for c in READING_FIELDS]
@@ -66,7 +70,16 @@ def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return decoded.select("key", *cols), rejected
 
 
+def message_readings(messages: DataFrame) -> DataFrame:
+    """Every message with its place, its raw body as ``line``, whether it decodes, and the reading's text fields."""
+    fields = ", ".join(f"{camel(c)} string" for c in READING_FIELDS)
+    tagged = messages.select("source_file", "line_no", F.col("value").alias("line"), is_reading().alias("decodes"))
+    body = F.when(F.col("decodes"), F.from_json("line", fields)).alias("m")
+    return (tagged.select("source_file", "line_no", "line", "decodes", body)
+            .select("source_file", "line_no", "line", "decodes", *[F.col(f"m.{camel(c)}").alias(c) for c in READING_FIELDS]))
+
+
 def consume_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of raw messages from a keyed file sink, capped per trigger."""
-    return (spark.readStream.schema("key string, value string, partition int").format("parquet")
+    """A stream of raw messages from a keyed file sink, oldest files first, capped per trigger."""
+    return (spark.readStream.schema(STORED_SCHEMA).format("parquet")
             .option("maxFilesPerTrigger", max_files_per_trigger).load(path))

@@ -28,6 +28,8 @@ CASES = [
     (plans.load_impressions, plans.LOAD_IMPRESSIONS_SQL),
     (plans.flag_profile_tag, plans.FLAG_PROFILE_TAG_SQL),
     (plans.city_high_bid_share, plans.CITY_HIGH_BID_SHARE_SQL),
+    (plans.campaign_report, plans.CAMPAIGN_REPORT_SQL),
+    (plans.audience_tag_response, plans.AUDIENCE_TAG_RESPONSE_SQL),
 ]
 
 

@@ -35,6 +35,8 @@ CASES = [
     (plans.uppercase_columns, plans.UPPERCASE_COLUMNS_SQL),
     (plans.bid_market_spread, plans.BID_MARKET_SPREAD_SQL),
     (plans.error_codes_by_day, plans.ERROR_CODES_BY_DAY_SQL),
+    (plans.bid_line_outcomes, plans.BID_LINE_OUTCOMES_SQL),
+    (plans.current_motel_prices, plans.CURRENT_MOTEL_PRICES_SQL),
 ]
 
 

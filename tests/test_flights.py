@@ -25,6 +25,7 @@ CASES = [
     (plans.partition_flight_tables, plans.PARTITION_FLIGHT_TABLES_SQL),
     (plans.register_flight_tables, plans.REGISTER_FLIGHT_TABLES_SQL),
     (plans.carrier_delay_by_cause, plans.CARRIER_DELAY_BY_CAUSE_SQL),
+    (plans.missed_connections, plans.MISSED_CONNECTIONS_SQL),
 ]
 
 

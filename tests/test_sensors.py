@@ -17,6 +17,7 @@ CASES = [
     (plans.stream_readings, plans.STREAM_READINGS_SQL),
     (plans.key_readings, plans.KEY_READINGS_SQL),
     (plans.reading_features, plans.READING_FEATURES_SQL),
+    (plans.daily_peak_8h_mean, plans.DAILY_PEAK_8H_MEAN_SQL),
     (plans.sensor_anomaly_scores, plans.SENSOR_ANOMALY_SCORES_SQL),
     (plans.sensor_forecasts, plans.SENSOR_FORECASTS_SQL),
     (plans.anomaly_alerts, plans.ANOMALY_ALERTS_SQL),

@@ -25,6 +25,7 @@ CASES = [
     (text_plans.word_length_pairs, text_plans.WORD_LENGTH_PAIRS_SQL),
     (text_plans.expand_names, text_plans.EXPAND_NAMES_SQL),
     (text_plans.total_letters, text_plans.TOTAL_LETTERS_SQL),
+    (web_plans.web_sessions, web_plans.WEB_SESSIONS_SQL),
 ]
 
 
