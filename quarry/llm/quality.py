@@ -4,7 +4,8 @@ Documents are measured first: words, symbols, repeated lines and repeated
 phrases. A host (the document's source) then answers for all of its documents:
 failures are summed per host, the rates are drawn towards the overall rate by
 a beta prior fitted to all hosts, so that a host with few documents isn't
-judged by chance, and the verdict is joined back to the documents.
+judged by chance, and the rate is joined back to the documents. A document goes
+if it fails a rule itself or if nearly all of its host's documents do.
 """
 
 from __future__ import annotations
@@ -78,10 +79,11 @@ def host_verdicts(judged: DataFrame, max_failures: float = MAX_HOST_FAILURES) ->
 def judge(docs: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame:
     """Measures, ``base_failed``, ``failure_rate`` and ``kept`` for each row of ``docs(doc_id, text, source)``.
 
-    A document fails the base rules if it is short or repeats itself; it counts
-    against its host if it fails them or has too many symbols or repeated
-    lines. It is kept if it passes the base rules and its host is kept. A null
-    source is a host of its own; repeated rows count as often as they occur.
+    A document fails the base rules if it is short or repeats itself. It fails
+    as a whole, and counts against its host, if it fails them or has too many
+    symbols or repeated lines. It is kept if it doesn't fail and its host is
+    kept. A null source is a host of its own; repeated rows count as often as
+    they occur.
     """
     measured = measure(docs)
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
@@ -91,7 +93,7 @@ def judge(docs: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame
     hosts = host_verdicts(judged, max_failures)
     return (judged.alias("d").join(hosts.alias("h"), F.col("d.source").eqNullSafe(F.col("h.source")), "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("base_failed") & F.col("host_kept")).alias("kept"), "d.source", "failure_rate"))
+                    (~F.col("failed") & F.col("host_kept")).alias("kept"), "d.source", "failure_rate"))
 
 
 def keep_good(docs: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame:

@@ -164,6 +164,14 @@ def test_hosts_that_mostly_fail_are_dropped(spark):
     assert 0.04 < got["new"].failure_rate < 1
 
 
+def test_failing_documents_go_and_clean_ones_on_their_host_stay(spark):
+    clean = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(20)]
+    texts = [*clean, clean[0].replace(" ", " ### "), clean[1] + "\nsame line" * 5]
+    df = spark.createDataFrame([(i, t, "host") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: (r.base_failed, r.kept) for r in quality.judge(df).collect()}
+    assert got == {i: (False, i < 20) for i in range(22)}
+
+
 def test_top_k_with_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.integers(-3, 4, 4) / 4]) for i in range(300)]
