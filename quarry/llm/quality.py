@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.repeats import text_key
 from quarry.llm.stored import stored
 from quarry.session import table
 
@@ -26,7 +27,7 @@ MAX_HOST_FAILURES = 0.8
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``(doc_id, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_lines)`` per row.
+    """``(_key, doc_id, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_lines)`` per row.
 
     ``n_repeat_words`` counts the words inside three-word phrases that occur at
     least twice in the text. Phrases are compared by a 64-bit hash; sorted with
@@ -34,13 +35,13 @@ def measure(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    split = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
+    split = docs.select(text_key().alias("_key"), F.col("doc_id").cast("long"), F.col("source").cast("string"),
                         (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
                         lines.alias("lines"), F.array_remove(F.split(text, SPACE), "").alias("words"))
     after = lambda i, n: F.get("words", i + n)
     phrases = F.slice(F.transform("words", lambda w, i: F.xxhash64(w, after(i, 1), after(i, 2))),
                       1, F.greatest(F.size("words") - 2, F.lit(0)))
-    hashed = split.select("doc_id", "source", "n_symbols", F.size("words").cast("long").alias("n_words"),
+    hashed = split.select("_key", "doc_id", "source", "n_symbols", F.size("words").cast("long").alias("n_words"),
                           F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
                           F.size("lines").cast("long").alias("n_lines"),
                           (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -52,7 +53,7 @@ def measure(docs: DataFrame) -> DataFrame:
     repeated = F.filter("phrases", lambda x, i: F.coalesce(same(x, i + 1), F.lit(False))
                         | ((i > 0) & F.coalesce(same(x, F.greatest(i - 1, F.lit(0))), F.lit(False))))
     covered = F.flatten(F.transform(repeated, lambda x: F.array(x["i"], x["i"] + 1, x["i"] + 2)))
-    return in_order.select("doc_id", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+    return in_order.select("_key", "doc_id", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                            F.coalesce(F.size(F.array_distinct(covered)), F.lit(0)).cast("long").alias("n_repeat_words"),
                            "n_lines")
 
@@ -76,6 +77,19 @@ def host_verdicts(judged: DataFrame, max_failures: float = MAX_HOST_FAILURES) ->
     return hosts.select("source", "documents", "failures", rate.alias("failure_rate"), (rate <= max_failures).alias("host_kept"))
 
 
+def _judge(docs: DataFrame, max_failures: float) -> DataFrame:
+    """What ``judge`` returns, and each row's key."""
+    measured = measure(docs)
+    base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+    failed = (F.col("base_failed") | (F.col("n_symbols") > MAX_SYMBOL_SHARE * F.col("word_chars"))
+              | (F.col("n_dup_lines") > MAX_DUPLICATE_LINE_SHARE * F.col("n_lines")))
+    judged = stored(measured.withColumn("base_failed", base).withColumn("failed", failed), "judged")
+    hosts = host_verdicts(judged, max_failures)
+    return (judged.alias("d").join(hosts.alias("h"), F.col("d.source").eqNullSafe(F.col("h.source")), "left")
+            .select("_key", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                    (~F.col("failed") & F.col("host_kept")).alias("kept"), "d.source", "failure_rate"))
+
+
 def judge(docs: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame:
     """Measures, ``base_failed``, ``failure_rate`` and ``kept`` for each row of ``docs(doc_id, text, source)``.
 
@@ -85,25 +99,18 @@ def judge(docs: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame
     kept. A null source is a host of its own; repeated rows count as often as
     they occur.
     """
-    measured = measure(docs)
-    base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    failed = (F.col("base_failed") | (F.col("n_symbols") > MAX_SYMBOL_SHARE * F.col("word_chars"))
-              | (F.col("n_dup_lines") > MAX_DUPLICATE_LINE_SHARE * F.col("n_lines")))
-    judged = stored(measured.withColumn("base_failed", base).withColumn("failed", failed), "judged")
-    hosts = host_verdicts(judged, max_failures)
-    return (judged.alias("d").join(hosts.alias("h"), F.col("d.source").eqNullSafe(F.col("h.source")), "left")
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                    (~F.col("failed") & F.col("host_kept")).alias("kept"), "d.source", "failure_rate"))
+    return _judge(docs, max_failures).drop("_key")
 
 
 def keep_good(docs: DataFrame, max_failures: float = MAX_HOST_FAILURES) -> DataFrame:
     """The documents that the rules keep, with all their columns.
 
-    Rows that share an id stay or go together: one bad text is enough to drop them.
+    Each row is judged by its own text and source, also where rows share an id or have none.
     """
-    dropped = judge(docs, max_failures).where("not kept").select("doc_id").distinct()
-    return (docs.alias("d").join(dropped.alias("x"), F.col("d.doc_id").eqNullSafe(F.col("x.doc_id")), "left_anti")
-            .select(*(F.col(f"d.`{c}`") for c in docs.columns)))
+    dropped = _judge(docs, max_failures).where("not kept").select("_key", "source").distinct()
+    rows = docs.select(text_key().alias("_key"), F.col("source").cast("string").alias("source"), F.struct("*").alias("row"))
+    return (rows.alias("d").join(dropped.alias("x"), (F.col("d._key") == F.col("x._key"))
+                                 & F.col("d.source").eqNullSafe(F.col("x.source")), "left_anti").select("row.*"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import slices, whole_groups, words
 from quarry.llm.components import components
+from quarry.llm.repeats import text_key
 from quarry.llm.stored import stored
 from quarry.session import table
 
@@ -85,14 +86,16 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``(doc_id, fp)`` for each row of ``docs(doc_id, text)``; ``fp`` holds the 64 bits as a long."""
+    """``(_key, doc_id, fp)`` for each row of ``docs(doc_id, text)``; ``fp`` holds the 64 bits as a long."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             fp = majority_bits(*shingle_hashes(part.column("text"), shingle))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(fp.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([part.column("_key"), part.column("doc_id"), pa.array(fp.view(np.int64))],
+                                             ["_key", "doc_id", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, fp long")
+    return (docs.select(text_key().alias("_key"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+            .mapInArrow(run, "_key long, doc_id long, fp long"))
 
 
 def _signed(x: int) -> int:
@@ -208,6 +211,17 @@ def close_links(codes: DataFrame, max_bits: int = 3, leaf_rows: int = LEAF_ROWS)
     return links
 
 
+def _members(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``(_key, doc_id, fp, root, component_id)`` per row; ``root`` tells groups apart even if their ids don't."""
+    prints = stored(fingerprints(docs, shingle), "fingerprints")
+    codes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "codes")
+    roots = components(close_links(codes.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    rooted = stored(codes.join(roots, "fp", "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root")),
+                    "rooted")
+    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints.join(rooted.join(least, "root").select("fp", "root", "component_id"), "fp")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for each row of ``docs(doc_id, text)``.
 
@@ -218,29 +232,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     returned as often as they occur, other columns are ignored, and an empty
     table gives an empty result.
     """
-    prints = stored(fingerprints(docs, shingle), "fingerprints")
-    codes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "codes")
-    roots = components(close_links(codes.select("fp"), max_bits)).withColumnRenamed("node", "fp")
-    rooted = stored(codes.join(roots, "fp", "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root")),
-                    "rooted")
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(rooted.join(least, "root").select("fp", "component_id"), "fp")
-            .select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"))
+    return _members(docs, shingle, max_bits).select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates, with all its columns.
 
-    Of rows that repeat an id, one stays. A row without an id stays only if
-    its whole group has none.
+    Every group keeps exactly one row, also where groups share an id. A row
+    without an id stays only if its whole group has none.
     """
-    groups = near_duplicates(docs, shingle, max_bits)
-    chosen = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-              .groupBy("doc_id").agg((F.count("*") > 1).alias("_repeated")))
-    kept = docs.alias("d").join(chosen.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")))
-    own = [F.col(f"d.`{c}`") for c in docs.columns]
-    return (kept.where("not c._repeated").select(*own)
-            .union(kept.where("c._repeated").select(*own).dropDuplicates(["doc_id"])))
+    chosen = (_members(docs, shingle, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+              .groupBy("root").agg(F.min("_key").alias("_key"), (F.count("*") > 1).alias("_repeated")))
+    rows = docs.select(text_key().alias("_key"), F.struct("*").alias("row"))
+    kept = rows.join(chosen, "_key")
+    return (kept.where("not _repeated").select("row.*")
+            .union(kept.where("_repeated").select("row.*").dropDuplicates(["doc_id", "text"])))
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

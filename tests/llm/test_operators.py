@@ -239,3 +239,12 @@ def test_every_row_is_encoded_whole(docs, no_docs, rows):
     assert all(r.exact and r.n_tokens == len(r.tokens) for r in got)
     assert Counter((r.doc_id, tuple(r.tokens)) for r in got) == Counter((r[0], tuple(model.encode(r[1] or ""))) for r in rows)
     assert pieces.tokenize(no_docs, model_file).collect() == []
+
+
+def test_rows_that_share_an_id_or_have_none_are_chosen_by_their_text(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, "short"), (7, texts[2]), (7, texts[3]), (7, "brief"), (8, texts[4])]
+    df = spark.createDataFrame([(*r, "host") for r in rows], "doc_id long, text string, source string")
+    good = quality.keep_good(df)
+    assert Counter(r.text for r in good.collect()) == Counter([*texts[:5], texts[1]])
+    assert Counter(r.text for r in simhash.keep_one_of_each(good).collect()) == Counter(texts[:5])
