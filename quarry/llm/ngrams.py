@@ -229,13 +229,13 @@ def score_texts(docs: DataFrame, add: float = ADD, prior: float = PRIOR, min_pai
             shard = (number * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(shards)
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            rows = [(i, np.diff(number[at], prepend=np.uint64(0)).tobytes(), np.minimum(n[at], 65535).astype(np.uint16).tobytes())
+            rows = [(i, np.diff(number[at], prepend=np.uint64(0)).tobytes(), n[at].astype(np.uint32).tobytes())
                     for i in range(shards) if len(at := order[cuts[i]:cuts[i + 1]])]
             yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], ["shard", "numbers", "n"])
 
     def add_up(group: pa.Table) -> pa.Table:
         number = np.concatenate([np.cumsum(np.frombuffer(x, np.uint64)) for x in group["numbers"].to_pylist()])
-        n = np.concatenate([np.frombuffer(x, np.uint16) for x in group["n"].to_pylist()]).astype(np.int64)
+        n = np.concatenate([np.frombuffer(x, np.uint32) for x in group["n"].to_pylist()]).astype(np.int64)
         order = np.argsort(number)
         number = number[order]
         first = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])

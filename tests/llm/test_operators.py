@@ -208,6 +208,11 @@ def test_language_model(docs, rows):
     assert all(r.score <= 0 for r in got) and sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+def test_pairs_that_one_text_repeats_very_often_keep_their_count(spark):
+    df = spark.createDataFrame([(None, f"{w} " * 200_000) for w in "abcd"], "doc_id long, text string")
+    assert all(r.score > -0.1 * r.n_tokens for r in ngrams.score_texts(df).collect())
+
+
 def test_rising_numbers_find_themselves_and_nothing_else():
     rng = np.random.default_rng(1)
     for count, bits in ((1, 10), (5, 60), (20000, 64), (3000, 12)):
