@@ -38,6 +38,7 @@ ADD = 0.1
 PRIOR = 10.0
 MIN_PAIRS = 2
 BATCH_BYTES = 8 << 20
+GROUP_TOKENS = 2 << 20
 STEPS_PER_DECADE = 28
 ID_BITS = 32
 
@@ -166,6 +167,11 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.r_[END, names], all_, np.r_[0, stops]
 
 
+def group_count(tokens: int) -> int:
+    """In how many groups records are added up; as each stands for a token at least, this bounds every group."""
+    return tokens // GROUP_TOKENS + 1
+
+
 def _write_level(rows: DataFrame, folder: str, values: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Level:
     """Write ``rows(number, n)``, sorted, as segments; the driver gets one line about each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +227,7 @@ def score_texts(docs: DataFrame, add: float = ADD, prior: float = PRIOR, min_pai
         known = (ids[before] >= 0) & (ids[all_] >= 0)
         return (own[before] << np.uint64(ID_BITS)) | own[all_], known, before, counts
 
-    shards = max(1, len(word_level.uris)) * 8
+    shards = group_count(total)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=BATCH_BYTES):

@@ -213,6 +213,14 @@ def test_pairs_that_one_text_repeats_very_often_keep_their_count(spark):
     assert all(r.score > -0.1 * r.n_tokens for r in ngrams.score_texts(df).collect())
 
 
+def test_groups_of_records_stay_bounded(docs, monkeypatch):
+    assert all(n / ngrams.group_count(n) <= ngrams.GROUP_TOKENS for n in (0, 10, 10 ** 7, 10 ** 12))
+    key = lambda df: sorted((r.doc_id or -1, r.n_tokens, round(r.score, 6)) for r in df.collect())
+    whole = key(ngrams.score_texts(docs))
+    monkeypatch.setattr(ngrams, "GROUP_TOKENS", 500)
+    assert key(ngrams.score_texts(docs)) == whole
+
+
 def test_rising_numbers_find_themselves_and_nothing_else():
     rng = np.random.default_rng(1)
     for count, bits in ((1, 10), (5, 60), (20000, 64), (3000, 12)):
