@@ -1,25 +1,27 @@
-"""Scoring texts with a two-word language model kept in a compressed trie.
-
-The trie has a level of words and a level of word pairs. Each level is a rising
-sequence of numbers in Elias-Fano form: the lower bits of every number are
-stored as they are, the upper bits in unary as the gaps of a bit string. On the
-word level the numbers are word hashes, and a word's place is its id. On the
-pair level a number is the context's id followed by the id of the word after
-it; the unary part thereby leads from a context to its successors, among which
-the word is searched. Spark counts and sorts both levels and writes them in
-segments to the shared folder. Scoring tasks map the segments into memory, so
-only the pages that they touch are loaded.
-
-The probability of a word after a context is the pair's share of the context's
-occurrences, in which a few made-up ones count too, plus the word's own
-probability times the share that the context's stored pairs leave over. The
-pairs' shares are stored in one byte each.
+"""Scoring texts with an n-gram language model kept in a compressed trie.
+
+The trie has a level of words, one of word pairs, and one for each longer
+n-gram up to the model's order. Each level is a rising sequence of numbers in
+Elias-Fano form: the lower bits of every number are stored as they are, the
+upper bits in unary as the gaps of a bit string. On the word level the numbers
+are word hashes, and a word's place is its id. On the levels below, a number is
+the place of the context, on the level above, followed by the id of the word
+after it; the unary part thereby leads from a context to its successors, among
+which the word is searched. Spark counts and sorts the levels and writes them
+in segments to the shared folder. Scoring tasks map the segments into memory,
+so only the pages that they touch are loaded.
+
+The probability of a word after a context is the n-gram's share of the
+context's occurrences, in which a few made-up ones count too, plus the word's
+probability after the context without its first word times the share that the
+context's stored n-grams leave over. Counts are stored in as few bytes as the
+largest one of a segment needs.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +39,9 @@ END = np.uint64(0)
 ADD = 0.1
 PRIOR = 10.0
 MIN_PAIRS = 2
+ORDER = 3
 BATCH_BYTES = 8 << 20
 GROUP_TOKENS = 2 << 20
-STEPS_PER_DECADE = 28
-ID_BITS = 32
 
 
 class RisingNumbers:
@@ -146,12 +147,6 @@ class Level:
                 place[part] = np.where(at >= 0, at + self.start[i], -1)
         return place, value
 
-    def values_at(self, places: np.ndarray) -> np.ndarray:
-        value, owner = np.zeros(len(places), np.int64), np.searchsorted(self.start, places, side="right") - 1
-        for i in np.unique(owner):
-            value[owner == i] = self.segment(i).values[places[owner == i] - self.start[i]]
-        return value
-
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct word hashes, the word number of each token, and where texts begin and end; each text closes with an end token."""
@@ -172,7 +167,7 @@ def group_count(tokens: int) -> int:
     return tokens // GROUP_TOKENS + 1
 
 
-def _write_level(rows: DataFrame, folder: str, values: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Level:
+def _write_level(rows: DataFrame, folder: str) -> Level:
     """Write ``rows(number, n)``, sorted, as segments; the driver gets one line about each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
@@ -180,7 +175,7 @@ def _write_level(rows: DataFrame, folder: str, values: Callable[[np.ndarray, np.
             number, n = (np.concatenate(x) for x in zip(*parts))
             number = (number.view(np.uint64) ^ np.uint64(1 << 63))
             uri = f"{folder}/{TaskContext.get().partitionId()}"
-            RisingNumbers.build(number, values(number, n)).save(uri)
+            RisingNumbers.build(number, n.astype(np.min_scalar_type(n.max()))).save(uri)
             yield pa.RecordBatch.from_pydict({"first": [str(number[0])], "count": [len(number)], "uri": [uri]})
 
     made = (rows.select((F.col("number").bitwiseXOR(F.lit(-1 << 63))).alias("number"), "n")
@@ -189,15 +184,67 @@ def _write_level(rows: DataFrame, folder: str, values: Callable[[np.ndarray, np.
     return Level(sorted((int(r["first"]), r["count"], r["uri"]) for r in made))
 
 
-def score_texts(docs: DataFrame, add: float = ADD, prior: float = PRIOR, min_pairs: int = MIN_PAIRS) -> DataFrame:
+def _descend(levels: list[Level], id_bits: int, names: np.ndarray, all_: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list, np.ndarray]:
+    """Follow every token down the trie.
+
+    Returns the counts of the distinct words, for each level below them the
+    place and count of every token's context (-1 and 0 if absent) and the count
+    of the n-gram, and the known numbers for the level that would come next. An
+    end stands before each text's first word, and nothing before that.
+    """
+    ids, counts = levels[0].find(names)
+    own, place, n = ids[all_], ids[all_], counts[all_]
+    start, found = (ids[0], counts[0]), []
+    for level in [*levels[1:], None]:
+        context, times = np.r_[0, place[:-1]], np.r_[0, n[:-1]]
+        context[ends[:-1]], times[ends[:-1]] = start
+        known = np.flatnonzero((context >= 0) & (own >= 0))
+        number = (context[known].astype(np.uint64) << np.uint64(id_bits)) | own[known].astype(np.uint64)
+        if level:
+            place, n = np.full(len(own), -1), np.zeros(len(own), np.int64)
+            place[known], n[known] = level.find(number)
+            found.append((context, times, n))
+            start = (-1, 0)
+    return counts, found, number
+
+
+def _count_next(learned: DataFrame, levels: list[Level], id_bits: int, groups: int, least: int) -> DataFrame:
+    """``(number, n)`` of the n-grams one word longer than those of the last level that occur ``least`` times."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, limit=BATCH_BYTES):
+            number, n = np.unique(_descend(levels, id_bits, *tokens(part.column("text")))[2], return_counts=True)
+            group = (number * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(groups)
+            order = np.argsort(group, kind="stable")
+            cuts = np.searchsorted(group[order], np.arange(groups + 1))
+            rows = [(i, np.diff(number[at], prepend=np.uint64(0)).tobytes(), n[at].astype(np.uint32).tobytes())
+                    for i in range(groups) if len(at := order[cuts[i]:cuts[i + 1]])]
+            if rows:
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], ["group", "numbers", "n"])
+
+    def add_up(group: pa.Table) -> pa.Table:
+        number = np.concatenate([np.cumsum(np.frombuffer(x, np.uint64)) for x in group["numbers"].to_pylist()])
+        n = np.concatenate([np.frombuffer(x, np.uint32) for x in group["n"].to_pylist()]).astype(np.int64)
+        order = np.argsort(number)
+        number = number[order]
+        first = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])
+        n = np.add.reduceat(n[order], first)
+        often = n >= least
+        return pa.table({"number": number[first][often].view(np.int64), "n": n[often]})
+
+    return (learned.mapInArrow(count, "group long, numbers binary, n binary")
+            .groupBy("group").applyInArrow(add_up, "number long, n long"))
+
+
+def score_texts(docs: DataFrame, add: float = ADD, prior: float = PRIOR, min_pairs: int = MIN_PAIRS, order: int = ORDER) -> DataFrame:
     """Score each row of ``docs(doc_id, text)`` with a model of nine tenths of them.
 
     Returns ``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score)``. Rows whose id has a checksum divisible by ten are held out.
     ``base_score`` uses single words with ``add`` added to each count;
-    ``score`` adds what the word before tells, where a pair occurs at least
-    ``min_pairs`` times. A null text is empty and consists of its end. Rows
-    without an id are learned from; repeated rows count as often as they occur.
+    ``score`` adds what up to ``order - 1`` words before tell, where they and
+    the word occur together at least ``min_pairs`` times. A null text is empty
+    and consists of its end. Rows without an id are learned from; repeated rows
+    count as often as they occur.
     """
     spark = docs.sparkSession
     folder = new_output_dir(spark, "trie")
@@ -214,63 +261,27 @@ def score_texts(docs: DataFrame, add: float = ADD, prior: float = PRIOR, min_pai
     learned = docs.where("not held_out")
     counted = stored(learned.mapInArrow(count_words, "number long, n long").groupBy("number").agg(F.sum("n").alias("n")), "words")
     total, distinct = (int(x or 0) for x in counted.agg(F.sum("n"), F.count("*")).first())
-    if distinct >> ID_BITS:
-        raise ValueError("more distinct words than word ids")
-    word_level = _write_level(counted, f"{folder}/words", lambda _, n: n)
-
-    def pairs(names: np.ndarray, all_: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Pair number of each token, with ids and counts of the distinct words; a text's first context is an end."""
-        ids, counts = word_level.find(names)
-        before = np.r_[0, all_[:-1]]
-        before[ends[:-1]] = 0
-        own = ids.astype(np.uint64)
-        known = (ids[before] >= 0) & (ids[all_] >= 0)
-        return (own[before] << np.uint64(ID_BITS)) | own[all_], known, before, counts
-
-    shards = group_count(total)
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=BATCH_BYTES):
-            number, n = np.unique(pairs(*tokens(part.column("text")))[0], return_counts=True)
-            shard = (number * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(shards)
-            order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-            rows = [(i, np.diff(number[at], prepend=np.uint64(0)).tobytes(), n[at].astype(np.uint32).tobytes())
-                    for i in range(shards) if len(at := order[cuts[i]:cuts[i + 1]])]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], ["shard", "numbers", "n"])
-
-    def add_up(group: pa.Table) -> pa.Table:
-        number = np.concatenate([np.cumsum(np.frombuffer(x, np.uint64)) for x in group["numbers"].to_pylist()])
-        n = np.concatenate([np.frombuffer(x, np.uint32) for x in group["n"].to_pylist()]).astype(np.int64)
-        order = np.argsort(number)
-        number = number[order]
-        first = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])
-        n = np.add.reduceat(n[order], first)
-        often = n >= min_pairs
-        return pa.table({"number": number[first][often].view(np.int64), "n": n[often]})
-
-    def shares(number: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """How far each pair's share of its context lies below one, rounded down, in steps of a logarithm."""
-        context = word_level.values_at((number >> np.uint64(ID_BITS)).astype(np.int64))
-        return np.minimum(np.ceil(-STEPS_PER_DECADE * np.log10(n / (context + prior))), 255).astype(np.uint8)
-
-    often = stored(learned.mapInArrow(count_pairs, "shard long, numbers binary, n binary")
-                   .groupBy("shard").applyInArrow(add_up, "number long, n long"), "pairs")
-    pair_level = _write_level(often, f"{folder}/pairs", shares)
-    followed = often.groupBy(F.shiftrightunsigned("number", ID_BITS).alias("number")).agg(F.sum("n").alias("n"))
-    context_level = _write_level(followed, f"{folder}/contexts", lambda _, n: n)
+    id_bits = max(1, distinct.bit_length())
+    levels, followed = [_write_level(counted, f"{folder}/1")], []
+    for size in range(2, order + 1):
+        if int(levels[-1].start[-1]) >> (64 - id_bits):
+            raise ValueError("more n-grams than fit into a number with a word id")
+        often = stored(_count_next(learned, levels, id_bits, group_count(total), min_pairs), f"grams{size}")
+        sums = often.groupBy(F.shiftrightunsigned("number", id_bits).alias("number")).agg(F.sum("n").alias("n"))
+        levels.append(_write_level(often, f"{folder}/{size}"))
+        followed.append(_write_level(sums, f"{folder}/{size}-contexts"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=BATCH_BYTES):
             names, all_, ends = tokens(part.column("text"))
-            number, known, before, counts = pairs(names, all_, ends)
-            single = (counts + add) / (total + add * (distinct + 1))
-            place, steps = pair_level.find(number)
-            share = np.where(known & (place >= 0), 10.0 ** (-steps / STEPS_PER_DECADE), 0.0)
-            stored_pairs = context_level.find(word_level.find(names)[0].astype(np.uint64))[1]
-            left = (counts - stored_pairs + prior) / (counts + prior)
-            mixed = share + left[before] * single[all_]
-            sums = (np.add.reduceat(x, ends[:-1]) for x in ((counts > 0)[all_].astype(np.int64), np.log10(single)[all_], np.log10(mixed)))
+            counts, found, _ = _descend(levels, id_bits, names, all_, ends)
+            single = ((counts + add) / (total + add * (distinct + 1)))[all_]
+            mixed = single.copy()
+            for (context, times, n), sums in zip(found, followed):
+                inside = np.flatnonzero(context >= 0)
+                times, kept = times[inside], sums.find(context[inside].astype(np.uint64))[1]
+                mixed[inside] = (n[inside] + (times - kept + prior) * mixed[inside]) / (times + prior)
+            sums = (np.add.reduceat(x, ends[:-1]) for x in ((counts > 0)[all_].astype(np.int64), np.log10(single), np.log10(mixed)))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("held_out"), pa.array(np.diff(ends)), *map(pa.array, sums)],
                 ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])

@@ -208,6 +208,31 @@ def test_language_model(docs, rows):
     assert all(r.score <= 0 for r in got) and sum(r.score for r in got) > sum(r.base_score for r in got)
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_longer_contexts_add_to_the_score(docs, rows, order):
+    texts = [(r[0], [*found((r[1] or "").translate({c: c + 32 for c in range(65, 91)})), None]) for r in rows]
+    learned = [t for d, t in texts if d is None or zlib.crc32(str(d).encode()) % 10]
+    grams = lambda t, n: [tuple([None, *t][i + 2 - n:i + 2]) if i >= n - 2 else None for i in range(len(t))]
+    seen = [Counter(g for t in learned for g in grams(t, n) if g) for n in range(1, order + 1)]
+    often = [Counter({g: n for g, n in c.items() if n > 1}) for c in seen]
+    after = [Counter() for _ in often]
+    for c, sums in zip(often, after):
+        for g, n in c.items():
+            sums[g[:-1]] += n
+    total = sum(seen[0].values())
+
+    def score(t):
+        p = [(seen[0][w,] + 0.1) / (total + 0.1 * (len(seen[0]) + 1)) for w in t]
+        for n in range(2, order + 1):
+            for i, g in enumerate(grams(t, n)):
+                times = (seen[0] if n == 2 else often[n - 2])[g[:-1]] if g else 0
+                p[i] = (often[n - 1][g] + (times - after[n - 1][g[:-1]] + 10) * p[i]) / (times + 10) if times else p[i]
+        return sum(map(math.log10, p))
+
+    got = ngrams.score_texts(docs, order=order).collect()
+    assert np.allclose(sorted((r.doc_id or -1, r.score) for r in got), sorted((d or -1, score(t)) for d, t in texts))
+
+
 def test_pairs_that_one_text_repeats_very_often_keep_their_count(spark):
     df = spark.createDataFrame([(None, f"{w} " * 200_000) for w in "abcd"], "doc_id long, text string")
     assert all(r.score > -0.1 * r.n_tokens for r in ngrams.score_texts(df).collect())
