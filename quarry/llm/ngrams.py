@@ -41,6 +41,7 @@ PRIOR = 10.0
 MIN_PAIRS = 2
 ORDER = 3
 BATCH_BYTES = 8 << 20
+SCORE_BYTES = 1 << 20  # scores don't depend on it; smaller slices leave memory for the mapped levels
 GROUP_TOKENS = 2 << 20
 
 
@@ -272,7 +273,7 @@ def score_texts(docs: DataFrame, add: float = ADD, prior: float = PRIOR, min_pai
         followed.append(_write_level(sums, f"{folder}/{size}-contexts"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=BATCH_BYTES):
+        for part in slices(batches, limit=SCORE_BYTES):
             names, all_, ends = tokens(part.column("text"))
             counts, found, _ = _descend(levels, id_bits, names, all_, ends)
             single = ((counts + add) / (total + add * (distinct + 1)))[all_]
