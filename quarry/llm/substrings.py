@@ -1,10 +1,10 @@
 """Removal of long byte strings that an earlier document already holds.
 
-Positions get names for what follows them, as in prefix doubling: the name of
-a longer string is put together from the names of its parts. Names are hashes,
-so equal strings have equal names everywhere and nothing has to be ranked anew
-after each doubling. Positions whose name is unique at the short length leave;
-Spark compares the others at the full length.
+Strings are compared by hashes, which running sums give for any stretch of a
+text. Every string picks a short seed inside it, and the strings around one
+seed form a path. Paths whose seed occurs once leave; Spark compares the others
+as a whole and, where they differ, string by string. No suffixes are ranked:
+sorting rank pairs for all positions would shuffle many times the text.
 """
 
 from __future__ import annotations
