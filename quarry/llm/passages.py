@@ -1,10 +1,12 @@
 """Removal of long word passages that occur more than once.
 
 The windows of a corpus are the edges of a de Bruijn graph: each leads from
-its first words to its last ones, and equal windows are one edge. Stretches
-without a fork are compacted into paths, which Spark joins compare as a whole;
-at forks, single edges are compared. The places where paths came from tell
-which words of which document a repeated stretch covers.
+its first words to its last ones, and equal windows are one edge. Inside each
+document, neighbouring edges around the same lowest seed hash are put together
+into a path. Spark joins compare the hashes of paths as a whole; where paths
+fork, those of single edges. The places where paths came from tell which words
+of which document a repeated stretch covers; the words there aren't compared
+again.
 """
 
 from __future__ import annotations
