@@ -142,3 +142,19 @@ def audience_tag_response(impressions: DataFrame) -> DataFrame:
     return (tags.groupBy("tag").agg(*_counts_by_type())
             .withColumn("click_rate", _ratio("clicks", "impressions"))
             .withColumn("lift", F.try_divide("click_rate", overall)))
+
+
+TOTAL_LABELS = ["city", "device_type", "browser", "operating_system"]
+
+
+def agent_totals(parsed: DataFrame, cities: DataFrame) -> DataFrame:
+    """Lines per combination of city and agent labels at every level of detail.
+
+    ``level`` names the labels that a row goes by; the others are null in it. A
+    null label that belongs to the level is a value like any other. Lines are
+    counted once, at the finest level; all other levels add up those counts.
+    """
+    agents = ["device_type", "browser", "operating_system"]
+    counts = known_city(parsed.groupBy("city_id", *agents).agg(F.count("*").alias("n")), cities)
+    level = F.concat_ws(",", *(F.when(F.grouping(c) == 0, c) for c in TOTAL_LABELS))
+    return (counts.cube(*TOTAL_LABELS).agg(level.alias("level"), F.sum("n").alias("lines")).select("level", *TOTAL_LABELS, "lines"))

@@ -187,6 +187,11 @@ def audience_tag_response(spark: SparkSession, root: str) -> DataFrame:
     return ops.audience_tag_response(src.load_impressions(_logs(spark, root), ("log_type", "user_profile_ids")))
 
 
+def agent_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Ad-log lines for each combination of city, device, browser and system, with all subtotals."""
+    return ops.agent_totals(parsed_logs(_logs(spark, root)), _cities(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the raw tables (DuckDB dialect).
 
@@ -300,3 +305,7 @@ AUDIENCE_TAG_RESPONSE_SQL = f"""WITH {RESPONSES_SQL}, tags AS (
 )
 SELECT *, clicks / nullif(impressions, 0) AS click_rate,
        clicks / nullif(impressions, 0) / nullif((SELECT rate FROM overall), 0) AS lift FROM counted"""
+AGENT_TOTALS_SQL = f"""SELECT concat_ws(',', CASE WHEN grouping(city) = 0 THEN 'city' END, CASE WHEN grouping(device_type) = 0 THEN 'device_type' END,
+         CASE WHEN grouping(browser) = 0 THEN 'browser' END, CASE WHEN grouping(operating_system) = 0 THEN 'operating_system' END) AS level,
+       city, device_type, browser, operating_system, count(*) AS lines
+FROM ({KNOWN_CITY_LOGS_SQL}) GROUP BY CUBE (city, device_type, browser, operating_system) HAVING count(*) > 0"""

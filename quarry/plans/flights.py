@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import flights as ops
+from quarry.operators import journeys
 from quarry.session import new_output_dir, table
 from quarry.sources import flights as src
 from quarry.sources.catalog import register_tables
@@ -139,6 +140,12 @@ def register_flight_tables(spark: SparkSession, root: str, database: str = "flig
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
+def earliest_arrivals(spark: SparkSession, root: str, origin: str = "VMV", change: int = 45) -> DataFrame:
+    """Earliest arrival at every airport that can be reached from one airport, for each day."""
+    cols = ["year", "month", "day_of_month", "crs_dep_time", "crs_arr_time", "origin", "dest"]
+    return journeys.earliest_arrivals(_flights(spark, root, cols), origin, change)
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the raw tables (DuckDB dialect).
 

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import places
 from quarry.operators import sensors as ops
 from quarry.session import new_output_dir, table
 from quarry.sources import sensors as src
@@ -106,6 +107,16 @@ def monitor_sensors_batch(spark: SparkSession, root: str) -> DataFrame:
     return ops.monitor_batch(_keyed(spark, root))
 
 
+def nearest_airports(spark: SparkSession, root: str) -> DataFrame:
+    """The airport nearest to each measuring site, and its distance. A site that moved has a row for each position."""
+    position = lambda lat, lon: (places.degrees(lat, 90).alias("latitude"), places.degrees(lon, 180).alias("longitude"))
+    parts = [F.col(c) for c in ("state_code", "county_code", "site_num")]
+    site = F.when(parts[0].isNotNull() & parts[1].isNotNull() & parts[2].isNotNull(), F.concat_ws("-", *parts))
+    sites = src.stream_readings(table(spark, root, "sensor_readings")).select(site.alias("site_id"), *position("latitude", "longitude")).dropna()
+    airports = table(spark, root, "airports").select(F.col("iata").alias("name"), *position("lat", "long")).dropna()
+    return places.nearest(sites, airports).withColumnRenamed("name", "airport")
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the raw table (DuckDB dialect).
 
@@ -233,3 +244,26 @@ DAILY_PEAK_8H_MEAN_SQL = f"""WITH {READINGS_SQL}, hourly AS (
 )
 SELECT device_id, s::DATE AS day, max(mean) AS peak_mean, CAST(count(*) AS INTEGER) AS means FROM means GROUP BY ALL"""
 MONITOR_MESSAGES_SQL = f"SELECT * EXCLUDE (source_file, line_no) FROM ({MONITOR_SENSORS_SQL})"
+
+NEAREST_AIRPORTS_SQL = f"""WITH {READINGS_SQL}, sites AS (
+  SELECT DISTINCT state_code || '-' || county_code || '-' || site_num AS site_id, CAST(latitude AS DOUBLE) AS latitude, CAST(longitude AS DOUBLE) AS longitude
+  FROM readings WHERE regexp_full_match(latitude, '{places.NUMBER[2:-2]}') AND regexp_full_match(longitude, '{places.NUMBER[2:-2]}')
+), ports AS (
+  SELECT iata, CAST(lat AS DOUBLE) AS y, CAST("long" AS DOUBLE) AS x
+  FROM airports WHERE regexp_full_match(lat, '{places.NUMBER[2:-2]}') AND regexp_full_match("long", '{places.NUMBER[2:-2]}')
+), pairs AS (
+  SELECT *, 2 * {places.EARTH_KM} * asin(sqrt(least(1, pow(sin(radians(y - latitude) / 2), 2)
+         + cos(radians(latitude)) * cos(radians(y)) * pow(sin(radians(x - longitude) / 2), 2)))) AS km
+  FROM sites, ports WHERE site_id IS NOT NULL AND abs(latitude) <= 90 AND abs(y) <= 90 AND abs(longitude) <= 180 AND abs(x) <= 180
+)
+SELECT site_id, latitude, longitude, iata AS airport, km AS distance_km FROM pairs
+QUALIFY row_number() OVER (PARTITION BY site_id, latitude, longitude ORDER BY km, iata) = 1"""
+
+STREAM_DAILY_MEANS_SQL = f"""WITH {READINGS_SQL}, once AS (
+  SELECT * FROM keyed WHERE device_id IS NOT NULL AND event_time IS NOT NULL AND measurement IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY device_id, event_time, measurement ORDER BY source_file, line_no) = 1
+), timed AS (
+  SELECT *, max(event_time) OVER (PARTITION BY device_id ORDER BY source_file, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM once
+)
+SELECT device_id, CAST(event_time AS DATE) AS day, count(*) AS readings, avg(measurement) AS mean_value
+FROM timed WHERE latest IS NULL OR event_time >= latest - INTERVAL 48 HOURS GROUP BY ALL"""

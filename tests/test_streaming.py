@@ -135,3 +135,54 @@ def test_recent_snapshot_keeps_latest_in_sequence(spark, odd_root, scratch):
     sql = ("SELECT device_id, event_time, measurement, prediction, error, anomaly FROM ("
            + sensor_plans.MONITOR_SENSORS_SQL + ") WHERE NOT late ORDER BY event_time DESC, device_id, measurement LIMIT 5")
     assert_same(got, odd_root, sql)
+
+
+def reading_line(device, when, value):
+    """A raw reading line, made up for the test."""
+    fields = ["01", "003", f"{device:04d}", "44201", "1", "30.5", "-87.8", "NAD83", "Ozone", when[:10], when[11:], when[:10], when[11:], str(value)]
+    return ",".join(fields + ["x"] * (24 - len(fields)))
+
+
+def arrive(folder, number, rows):
+    """Put a line file into ``folder`` that is newer than the ones before."""
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, f"{number:03d}.parquet")
+    files, lines = [f"f{number:03d}"] * len(rows), [reading_line(*r) for r in rows]
+    pq.write_table(pa.table({"source_file": files, "line_no": pa.array(range(1, len(rows) + 1), pa.int64()), "line": lines}), path)
+    os.utime(path, (time.time() - 1000 + number,) * 2)
+
+
+@pytest.mark.parametrize("cuts", [[5], [1, 2, 2]])
+def test_daily_means_equal_sql_across_restarts(spark, odd_root, scratch, cuts):
+    staged, source = os.path.join(scratch, "staged"), os.path.join(scratch, "in")
+    paths = stage(spark, odd_root, "sensor_readings", ("source_file", "line_no"), staged, 5)
+    os.makedirs(source)
+    sink, late, ckpt = (os.path.join(scratch, x) for x in ("means", "late", "ckpt"))
+    for n in cuts:
+        for p in paths[:n]:
+            os.link(p, os.path.join(source, os.path.basename(p)))
+        paths = paths[n:]
+        streams.daily_means(spark, source, sink, ckpt, late, available_now=True).awaitTermination()
+    assert_same(streams.read_daily_means(spark, sink), odd_root, sensor_plans.STREAM_DAILY_MEANS_SQL)
+
+
+def test_readings_that_come_too_late_are_reported(spark, scratch):
+    source, sink, late, ckpt = (os.path.join(scratch, x) for x in ("in", "means", "late", "ckpt"))
+    arrive(source, 1, [(1, "2025-01-05 12:00", 1.0), (1, "2025-01-03 12:00", 3.0), (1, "2025-01-03 11:00", 9.0), (1, "2025-01-05 12:00", 1.0)])
+    arrive(source, 2, [(2, "2025-01-01 00:00", 5.0), (1, "2025-01-03 12:00", 3.0), (1, "2025-01-03 12:00", 4.0), (1, "2025-01-05 13:00", 2.0),
+                       (1, "2025-01-03 12:00", 7.0)])
+    streams.daily_means(spark, source, sink, ckpt, late, available_now=True).awaitTermination()
+    means = {(r.device_id[7:11], str(r.day)): (r.readings, r.mean_value) for r in streams.read_daily_means(spark, sink).collect()}
+    assert means == {("0001", "2025-01-05"): (2, 1.5), ("0001", "2025-01-03"): (2, 3.5), ("0002", "2025-01-01"): (1, 5.0)}
+    assert {(r.source_file, r.line_no) for r in spark.read.parquet(late).collect()} == {("f001", 3), ("f002", 5)}
+
+
+@pytest.mark.parametrize("forget_ms", [None, 1])
+def test_idle_devices_are_forgotten_on_request(spark, scratch, forget_ms):
+    """An earlier reading is late, unless the device was silent for so long that it starts anew."""
+    source, sink, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
+    for number, row in enumerate([(1, "2025-01-02 00:00", 1.0), (2, "2025-01-02 00:00", 1.0), (1, "2025-01-01 00:00", 1.0)]):
+        arrive(source, number, [row])
+        streams.monitor_sensors(spark, source, sink, ckpt, available_now=True, forget_ms=forget_ms).awaitTermination()
+    late = {(r.source_file, r.late) for r in streams.read_monitor_output(spark, sink).collect()}
+    assert late == {("f000", False), ("f001", False), ("f002", forget_ms is None)}
