@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -64,10 +65,10 @@ class Encoder:
         ids, spans = self.encode(text)
         ids = np.array(ids, np.int64)
         raw = text.encode()
-        if b"".join(self.texts.take(pa.array(ids)).to_pylist()) != raw:
+        if (self.texts.take(pa.array(ids)).buffers()[2] or b"") != raw:
             return None
         size = self.sizes[ids]
-        start, stop = np.array(spans, np.int64).reshape(-1, 2).T
+        start, stop = np.fromiter(chain.from_iterable(spans), np.int64, 2 * len(spans)).reshape(-1, 2).T
         first = np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)
         at = np.append(first, len(raw))
         sure = (stop > start) & (stop <= np.append(start[1:], stop[-1:]))
@@ -159,7 +160,6 @@ class Aligned:
         parts += self.align(block, distinct, byte, piece)
         owners, pairs = (np.concatenate(x) for x in zip(*parts))
         self.pairs = pairs[np.argsort(owners, kind="stable")]
-        self.groups = pa.array(self.names, pa.large_string())
 
     def align(self, block: list[int], distinct: list[bytes], byte: Encoder, piece: Encoder) -> list[tuple[np.ndarray, np.ndarray]]:
         """Encode stretches as one text, each after a space; return the stretch and the id pair of each link."""
@@ -212,7 +212,7 @@ def _align_slices(byte_file: str, piece_file: str) -> Callable[[Iterator[pa.Reco
             good = np.logical_and.reduceat(found.good[index], first[:-1]) & (pc.binary_length(texts).to_numpy() > 0)
             total = lambda values: np.where(good, np.add.reduceat(values[index], first[:-1]), 0)
             rows = np.repeat(good, np.diff(first))
-            digests = [hashlib.sha256(";".join(found.groups.take(pa.array(index[a:b])).to_pylist()).encode()).hexdigest() if ok else ""
+            digests = [hashlib.sha256(";".join([found.names[i] for i in index[a:b].tolist()]).encode()).hexdigest() if ok else ""
                        for ok, a, b in zip(good.tolist(), first[:-1].tolist(), first[1:].tolist())]
             n = len(texts)
             kept = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.diff(first) * good)]), pa.int32()), pa.array(index[rows]))
