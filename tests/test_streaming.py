@@ -181,8 +181,20 @@ def test_readings_that_come_too_late_are_reported(spark, scratch):
 def test_idle_devices_are_forgotten_on_request(spark, scratch, forget_ms):
     """An earlier reading is late, unless the device was silent for so long that it starts anew."""
     source, sink, ckpt = (os.path.join(scratch, x) for x in ("in", "out", "ckpt"))
-    for number, row in enumerate([(1, "2025-01-02 00:00", 1.0), (2, "2025-01-02 00:00", 1.0), (1, "2025-01-01 00:00", 1.0)]):
-        arrive(source, number, [row])
-        streams.monitor_sensors(spark, source, sink, ckpt, available_now=True, forget_ms=forget_ms).awaitTermination()
+    os.makedirs(source)
+    query = streams.monitor_sensors(spark, source, sink, ckpt, trigger="1 second", forget_ms=forget_ms)
+    try:
+        for number, row in enumerate([(1, "2025-01-02 00:00", 1.0), (2, "2025-01-02 00:00", 1.0), (1, "2025-01-01 00:00", 1.0)]):
+            arrive(source, number, [row])
+            deadline = time.time() + 60
+            while sum(p.numInputRows for p in query.recentProgress) <= number and time.time() < deadline:
+                time.sleep(0.2)
+    finally:
+        query.stop()
     late = {(r.source_file, r.late) for r in streams.read_monitor_output(spark, sink).collect()}
     assert late == {("f000", False), ("f001", False), ("f002", forget_ms is None)}
+
+
+def test_forgetting_needs_a_running_query(spark, scratch):
+    with pytest.raises(ValueError):
+        streams.monitor_sensors(spark, scratch, scratch, scratch, available_now=True, forget_ms=1)
