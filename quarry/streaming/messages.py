@@ -22,6 +22,7 @@ def camel(name: str) -> str:
     return head + "".join("GMT" if p == "gmt" else p.capitalize() for p in rest)
 
 
+FILE_ROWS = 8000
 STORED_SCHEMA = "key string, value string, source_file string, line_no long, partition int"
 MESSAGE_FIELDS = READING_FIELDS + SCORE_FIELDS
 MESSAGE_SCHEMA = ", ".join([f"{camel(c)} string" for c in READING_FIELDS] + [f"{camel(c)} double" for c in SCORE_FIELDS])
@@ -34,24 +35,34 @@ def publish_readings(readings: DataFrame) -> DataFrame:
                            *[c for c in ("source_file", "line_no") if c in readings.columns])
 
 
-def write_messages(messages: DataFrame, path: str, shards: int = 10, order=("source_file", "line_no")) -> None:
+def write_messages(messages: DataFrame, path: str, shards: int = 10, order=("source_file", "line_no"), file_rows: int = FILE_ROWS) -> None:
     """Write messages to a keyed sink: one folder per shard, each device's messages in arrival order.
 
     Rows are divided by ranges of shard, device and arrival, so the number of
     tasks follows the data and a device that spans several files goes on in the next one.
+    No file has more than ``file_rows`` messages, so a reader that takes a number of files
+    at a time takes a bounded number of messages.
     """
     cols = [c for c in order if c in messages.columns]
     (messages.withColumn("partition", shard(F.col("key"), shards))
      .repartitionByRange("partition", "key", *cols)
      .sortWithinPartitions("partition", "key", *cols)
      .select("key", "value", "partition", *cols)
-     .write.mode("overwrite").partitionBy("partition").parquet(path))
+     .write.mode("overwrite").option("maxRecordsPerFile", file_rows).partitionBy("partition").parquet(path))
 
 
 def is_reading(value: str = "value") -> Column:
-    """True when a message's body is a JSON object."""
-    kind = F.schema_of_variant(F.try_parse_json(F.col(value)))
-    return F.coalesce(kind.startswith("OBJECT"), F.lit(False))
+    """True when a message's body is one JSON object and nothing else.
+
+    The body is read as the first item of a list whose last item has a name that
+    the body can't know, so text after the object breaks the list or is found
+    between the two. A member may occur more than once.
+    """
+    own = F.xxhash64(value).cast("string")
+    text = F.concat(F.lit("["), F.col(value), F.lit(',{"'), own, F.lit('":0}]'))
+    items = F.from_json(text, "array<map<string,string>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = (F.size(items) == 2) & F.get(items, 0).isNotNull() & F.map_contains_key(F.get(items, 1), own)
+    return F.coalesce(whole, F.lit(False))
 
 
 def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -83,3 +94,22 @@ def consume_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
     """A stream of raw messages from a keyed file sink, oldest files first, capped per trigger."""
     return (spark.readStream.schema(STORED_SCHEMA).format("parquet")
             .option("maxFilesPerTrigger", max_files_per_trigger).load(path))
+
+
+def consume_readings(spark: SparkSession, source: str, sink: str, rejected: str, checkpoint: str, max_files_per_trigger: int = 1,
+                     available_now: bool = False):
+    """Start a query that decodes arriving messages into readings.
+
+    Each micro-batch takes at most ``max_files_per_trigger`` files and writes its
+    readings to ``<sink>/batch=<id>``, and the messages that don't decode, with
+    their raw body, to ``<rejected>/batch=<id>``. A batch that is run again
+    replaces what it wrote.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for part, folder in zip(decode_messages(batch), (sink, rejected)):
+            part.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        batch.unpersist()
+
+    query = consume_stream(spark, source, max_files_per_trigger).writeStream.option("checkpointLocation", checkpoint)
+    return (query.trigger(availableNow=True) if available_now else query).foreachBatch(write_batch).start()
