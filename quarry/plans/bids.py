@@ -114,6 +114,24 @@ def best_bids_with_ties(spark: SparkSession, root: str) -> DataFrame:
     return ops.best_bids_with_ties(convert_currency(spark, root))
 
 
+def store_bids_by_motel(spark: SparkSession, root: str, table_name: str = "bids_by_motel", buckets: int = 64, out: str | None = None) -> None:
+    """Store all euro bids as the catalog table ``table_name``, in buckets by hour and motel.
+
+    Reports that group by hour and motel then read each group in one task and
+    need no shuffle. Choose ``buckets`` so that one of them fits a task.
+    """
+    keys = ["bid_date", "motel_id"]
+    path = os.path.join(out or new_output_dir(spark, "bids_by_motel"), table_name)
+    (convert_currency(spark, root).repartition(buckets, *keys).write.mode("overwrite").option("path", path)
+     .bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table_name))
+
+
+def best_bids_by_bucket(spark: SparkSession, root: str, table_name: str = "bids_by_motel") -> DataFrame:
+    """The best bids with ties, from a table that holds each motel's bids together."""
+    store_bids_by_motel(spark, root, table_name)
+    return ops.best_bids_with_ties(spark.table(table_name))
+
+
 def attach_motel(spark: SparkSession, root: str) -> DataFrame:
     """Best bids with ties, named by motel."""
     return ops.attach_motel(best_bids_with_ties(spark, root), src.motel_names(table(spark, root, "motels")))

@@ -59,9 +59,10 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], fmt: str = "parqu
 
     Uses dynamic partition overwrite, so partitions of earlier runs that this
     input does not touch stay as they are. A null value goes to Spark's
-    default partition.
+    default partition. Rows of a partition are brought together first, so that
+    it gets few files; a large one is divided over several tasks.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by)
      .format(fmt)

@@ -8,6 +8,7 @@ import io
 import pytest
 
 from quarry.plans import ads, bids, flights, sensors, text, weblogs
+from tests.oracle import assert_same
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -62,3 +63,10 @@ def test_results_do_not_depend_on_input_partitioning(spark, small_root):
         results.append(sorted(rows_of(bid_ops.best_bids_with_ties(
             bid_ops.convert_currency(bid_ops.unpivot_bids_zero(bid_src.load_bids(f)), rates))), key=str))
     assert results[0] == results[1] == results[2]
+
+
+def test_bids_in_buckets_are_grouped_without_a_shuffle(spark, small_root):
+    best = bids.best_bids_by_bucket(spark, small_root, "bids_by_motel_test")
+    assert "Exchange" not in plan_of(best)
+    assert_same(best, small_root, bids.BEST_BIDS_WITH_TIES_SQL)
+    spark.sql("DROP TABLE bids_by_motel_test")
