@@ -340,12 +340,14 @@ def extract(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
     inside a block becomes one space, and blocks stand on lines of their own. It is
     empty for null, empty and blank pages and where no block is main text.
     Repeated rows are all returned. The network learns from ``sample_pages``
-    pages, the ones with the lowest hashes among those that have an
+    different pages, the ones with the lowest hashes among those that have an
     ``<article>`` or ``<main>`` element, so the same pages give the same result.
     """
     html = F.col("html").cast("string")
-    sample = (pages.where(html.rlike("(?i)<(article|main)[ >]")).select(html.alias("html")).orderBy(F.xxhash64("html"), F.length("html"))
-              .limit(sample_pages).collect())
+    hashed = pages.where(html.rlike("(?i)<(article|main)[ >]")).select(html.alias("html"), F.xxhash64(html).alias("hash"))
+    # Hashes are compared first, so that no more than the chosen pages come to the driver, each once.
+    last = hashed.select("hash").distinct().orderBy("hash").limit(sample_pages).agg(F.max("hash")).first()[0]
+    sample = hashed.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash").collect()
     model = trained(r.html for r in sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
