@@ -33,7 +33,7 @@ from quarry.session import table
 
 BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 BLOCK_BYTES = 1 << 16
 MARK = "▁"
 SPACE = ord(" ")
