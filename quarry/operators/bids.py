@@ -151,3 +151,23 @@ def latest_prices(prices: DataFrame) -> DataFrame:
     last = F.max(F.struct(*PRICE_KEYS, "price")).alias("last")
     return (prices.groupBy("motel_id", "market").agg(last)
             .select("motel_id", "market", "last.price", *[f"last.{c}" for c in PRICE_KEYS]))
+
+
+def price_history(prices: DataFrame) -> DataFrame:
+    """Spans of time in which a motel's price on a market stayed the same, from ``market_prices`` rows.
+
+    An hour with several prices counts once, with the price of the last file
+    and line. Hours are reduced to one row each before they are put in order,
+    so a motel that sends very many lines brings no more rows to a task than
+    there are hours. All steps after that keep the partitioning by motel and
+    market.
+    """
+    key = ["motel_id", "market"]
+    order = Window.partitionBy(*key).orderBy("valid_from")
+    hourly = (prices.groupBy(*key, "valid_from").agg(F.max(F.struct("feed_file", "line_no", "price")).alias("last"))
+              .select(*key, "valid_from", "last.price").repartition(*key))
+    changed = F.coalesce((F.col("price") != F.lag("price").over(order)).cast("int"), F.lit(1))
+    spans = (hourly.withColumn("changed", changed).withColumn("span", F.sum("changed").over(order))
+             .groupBy(*key, "span").agg(F.min("valid_from").alias("valid_from"), F.max("valid_from").alias("last_seen"),
+                                        F.max("price").alias("price"), F.count(F.lit(1)).alias("hours")))
+    return spans.select(*key, "valid_from", F.lead("valid_from").over(order).alias("valid_to"), "last_seen", "price", "hours")

@@ -87,3 +87,42 @@ def web_sessions(requests: DataFrame, gap: int = 1800) -> DataFrame:
                        F.date_trunc("hour", "time").alias("hour")))
     return (_visits(_visits(moments, ["hour"], gap), [], gap)
             .select("ip", F.col("first").alias("session_start"), F.col("last").alias("session_end"), "requests", "bytes"))
+
+
+def visit_flow(requests: DataFrame, gap: int = 1800) -> DataFrame:
+    """Moves between sections of a website within visits, and each move's share of all that leave its section.
+
+    ``requests`` holds ``ip, time, log_file, line_no, section``. A visit ends
+    with a pause of more than ``gap`` seconds; its start is a move from null and
+    its end a move to null. Requests are put in order per client and hour, and
+    only the first and last one of each hour are compared across hours, so a
+    crawler with a large share of all requests is spread over many tasks.
+    """
+    at = F.struct("time", "log_file", "line_no", "section")
+    timed = requests.where(F.col("time").isNotNull()).select("ip", F.date_trunc("hour", "time").alias("hour"), at.alias("at"))
+
+    def steps(rows: DataFrame, last, first, bounds: bool) -> DataFrame:
+        pause = F.unix_micros(first["time"]) - F.unix_micros(last["time"]) > gap * 1_000_000
+        move = lambda a, b: F.struct(a.alias("from_section"), b.alias("to_section"))
+        none = F.lit(None).cast("string")
+        apart = F.array(move(last["section"], none), move(none, first["section"]))
+        moves = F.when(pause, apart).otherwise(F.array(move(last["section"], first["section"])))
+        if bounds:
+            moves = F.when(last.isNull(), F.array(move(none, first["section"]))).when(first.isNull(), F.array(move(last["section"], none))).otherwise(moves)
+        return rows.select(F.inline(moves))
+
+    inside = timed.withColumn("before", F.lag("at").over(Window.partitionBy("ip", "hour").orderBy("at")))
+    hours = timed.groupBy("ip", "hour").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    by_hour = Window.partitionBy("ip").orderBy("hour")
+    linked = hours.select("ip", "first", "last", F.lag("last").over(by_hour).alias("before"), F.lead("hour").over(by_hour).isNull().alias("ends"))
+    # The last hour of a client also gives the move that ends its last visit.
+    across = linked.select("before", "first").union(linked.where("ends").select("last", F.lit(None).cast(hours.schema["first"].dataType)))
+    moves = (steps(inside.where("before IS NOT NULL"), F.col("before"), F.col("at"), False)
+             .union(steps(across, F.col("before"), F.col("first"), True))
+             .groupBy("from_section", "to_section").agg(F.count(F.lit(1)).alias("moves")))
+    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_section")))
+
+
+def broken_links(missing: DataFrame) -> DataFrame:
+    """Requests and distinct clients per missing page and the page that links to it."""
+    return missing.groupBy("path", "referrer").agg(F.count(F.lit(1)).alias("requests"), F.countDistinct("client").alias("clients"))

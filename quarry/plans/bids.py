@@ -290,6 +290,11 @@ def current_motel_prices(spark: SparkSession, root: str, store: str | None = Non
     return prices
 
 
+def motel_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every motel's prices per market over time, as spans with an unchanged price."""
+    return ops.price_history(ops.market_prices(src.load_bids(_feed(spark, root), dedupe=False), src.MARKETS))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the raw tables (DuckDB dialect).
 
@@ -423,3 +428,16 @@ CURRENT_MOTEL_PRICES_SQL = f"""WITH {FEED_LINES_SQL}, prices AS ({_MARKET_ROWS})
 )
 SELECT motel_id, market, price, valid_from, feed_file, line_no FROM dated WHERE valid_from IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY motel_id, market ORDER BY valid_from DESC, feed_file DESC, line_no DESC) = 1"""
+MOTEL_PRICE_HISTORY_SQL = f"""WITH {FEED_LINES_SQL}, prices AS ({_MARKET_ROWS}), hourly AS (
+  SELECT *, try_strptime(bid_date, '%H-%d-%m-%Y') AS h FROM prices WHERE price IS NOT NULL AND try_strptime(bid_date, '%H-%d-%m-%Y') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY motel_id, market, h ORDER BY feed_file DESC, line_no DESC) = 1
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY motel_id, market ORDER BY h) AS i,
+         lag(price) OVER (PARTITION BY motel_id, market ORDER BY h) AS before FROM hourly
+), starts AS (
+  SELECT motel_id, market, price, h, i, lead(h) OVER w AS valid_to, lead(i) OVER w AS next_i
+  FROM numbered WHERE before IS DISTINCT FROM price WINDOW w AS (PARTITION BY motel_id, market ORDER BY h)
+)
+SELECT s.motel_id, s.market, s.h AS valid_from, s.valid_to, max(n.h) AS last_seen, s.price, count(*) AS hours
+FROM starts s JOIN numbered n ON s.motel_id = n.motel_id AND s.market = n.market AND n.i >= s.i AND n.i < coalesce(s.next_i, n.i + 1)
+GROUP BY ALL"""

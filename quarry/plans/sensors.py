@@ -85,6 +85,11 @@ def daily_peak_8h_mean(spark: SparkSession, root: str) -> DataFrame:
     return ops.daily_peak_mean(_keyed(spark, root))
 
 
+def sensor_outages(spark: SparkSession, root: str) -> DataFrame:
+    """When and for how long each device delivered no values."""
+    return ops.outages(_keyed(spark, root))
+
+
 def publish_readings(spark: SparkSession, root: str, out: str | None = None, shards: int = 10) -> DataFrame:
     """Readings as JSON messages keyed by device, written to a keyed sink; returns (key, value) read back."""
     path = os.path.join(out or new_output_dir(spark, "publish_readings"), "messages")
@@ -267,3 +272,14 @@ STREAM_DAILY_MEANS_SQL = f"""WITH {READINGS_SQL}, once AS (
 )
 SELECT device_id, CAST(event_time AS DATE) AS day, count(*) AS readings, avg(measurement) AS mean_value
 FROM timed WHERE latest IS NULL OR event_time >= latest - INTERVAL 48 HOURS GROUP BY ALL"""
+
+SENSOR_OUTAGES_SQL = f"""WITH {READINGS_SQL}, hourly AS (
+  SELECT DISTINCT device_id, date_trunc('hour', event_time) AS h FROM keyed
+  WHERE device_id IS NOT NULL AND event_time IS NOT NULL AND measurement IS NOT NULL
+), silent AS (
+  SELECT device_id, unnest(generate_series(min(h), max(h), INTERVAL 1 HOUR)) AS h FROM hourly GROUP BY device_id
+  EXCEPT SELECT device_id, h FROM hourly
+), runs AS (
+  SELECT *, h - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY device_id ORDER BY h) AS run FROM silent
+)
+SELECT device_id, min(h) AS first_hour, max(h) AS last_hour, count(*) AS hours FROM runs GROUP BY device_id, run"""

@@ -91,6 +91,16 @@ def web_sessions(spark: SparkSession, root: str, gap: int = 1800) -> DataFrame:
     return ops.web_sessions(src.load_access_log(_logs(spark, root), extra=("time",)), gap)
 
 
+def visit_flow(spark: SparkSession, root: str, gap: int = 1800) -> DataFrame:
+    """How visitors move between the sections of the website, with the starts and ends of their visits."""
+    return ops.visit_flow(src.load_access_log(_logs(spark, root), extra=("time", "section")), gap)
+
+
+def broken_links(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that were asked for but not found, with the pages that link to them."""
+    return ops.broken_links(src.missing_pages(_logs(spark, root)))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over the raw table (DuckDB dialect).
 
@@ -141,3 +151,29 @@ WEB_SESSIONS_SQL = f"""WITH {ACCESS_LOG_SQL}, timed AS (
 )
 SELECT ip, min(t) AS session_start, max(t) AS session_end, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes
 FROM numbered GROUP BY ip, visit"""
+VISIT_FLOW_SQL = f"""WITH {ACCESS_LOG_SQL}, timed AS (
+  SELECT a.ip, a.log_file, a.line_no, try_strptime(regexp_extract(l.line, '^[^\\[]*\\[([^\\]]*)\\]', 1), '%d/%b/%Y:%H:%M:%S %z') AS t,
+         string_split(string_split(CASE WHEN l.p[7][1] = '/' THEN l.p[7][2:] ELSE l.p[7] END, '/')[1], '?')[1] AS section
+  FROM accepted a JOIN parsed l ON a.log_file = l.log_file AND a.line_no = l.line_no
+), marked AS (
+  SELECT *, coalesce(t - lag(t) OVER w > INTERVAL 30 MINUTE, true) AS starts, coalesce(lead(t) OVER w - t > INTERVAL 30 MINUTE, true) AS ends,
+         lag(section) OVER w AS before
+  FROM timed WHERE t IS NOT NULL WINDOW w AS (PARTITION BY ip ORDER BY t, log_file, line_no)
+), moves AS (
+  SELECT CASE WHEN NOT starts THEN before END AS from_section, section AS to_section FROM marked
+  UNION ALL SELECT section, NULL FROM marked WHERE ends
+)
+SELECT from_section, to_section, count(*) AS moves, count(*) / sum(count(*)) OVER (PARTITION BY from_section) AS share
+FROM moves GROUP BY from_section, to_section"""
+BROKEN_LINKS_SQL = """WITH lines AS (
+  SELECT log_file, line_no, any_value(line) AS line FROM web_requests GROUP BY log_file, line_no
+), parts AS (
+  SELECT string_split(line, ' ')[1] AS client, string_split(line, '"') AS q FROM lines
+), words AS (
+  SELECT client, q[4] AS referrer, list_filter(string_split(q[3], ' '), lambda x: x <> '')[1] AS status, string_split(trim(q[2], ' '), ' ')[2:] AS w
+  FROM parts WHERE len(q) >= 5
+), paths AS (
+  SELECT client, referrer, trim(string_split(array_to_string(CASE WHEN starts_with(w[-1], 'HTTP/') THEN w[:-2] ELSE w END, ' '), '?')[1], ' ') AS path
+  FROM words WHERE status = '404'
+)
+SELECT coalesce(path, '') AS path, referrer, count(*) AS requests, count(DISTINCT client) AS clients FROM paths GROUP BY ALL"""

@@ -43,6 +43,7 @@ def parsed_access_log(logs: DataFrame) -> DataFrame:
                      F.try_to_timestamp(F.regexp_extract("line", r"^[^\[]*\[([^\]]*)\]", 1), F.lit("dd/MMM/yyyy:HH:mm:ss Z")).alias("time"),
                      F.when(status.rlike(r"^[0-9]{3}$"), F.concat(F.substring(status, 1, 1), F.lit("xx")))
                      .otherwise(F.lit("other")).alias("status_class"),
+                     F.regexp_extract(F.get("parts", 6), r"\A/?([^/?]*)", 1).alias("section"),
                      reason.alias("reason"))
 
 
@@ -58,3 +59,19 @@ def rejected_access_log(logs: DataFrame) -> DataFrame:
     return (parsed_access_log(logs).where(F.col("reason").isNotNull())
             .select("log_file", "line_no", "line", "reason")
             .transform(once_per_line))
+
+
+def missing_pages(logs: DataFrame) -> DataFrame:
+    """Requests answered with status 404, once per line: log_file, line_no, client, path, referrer.
+
+    A path may hold spaces, so the line is cut at its double quotes: the first
+    quoted text is the request, the second the referrer, and the status stands
+    between them. The path comes without method, protocol and query string.
+    """
+    quoted = logs.select("log_file", "line_no", F.substring_index("line", " ", 1).alias("client"), split_keep("line", '"').alias("parts"))
+    without_method = F.regexp_replace(F.get("parts", 1), r"\A *[^ ]*", "")
+    path = F.regexp_replace(without_method, r" HTTP/[^ ]* *\z", "")
+    status = F.regexp_extract(F.get("parts", 2), r"\A *([^ ]*)", 1)
+    return (quoted.where((F.size("parts") > 4) & (status == "404"))
+            .select("log_file", "line_no", "client", F.trim(F.substring_index(path, "?", 1)).alias("path"), F.get("parts", 3).alias("referrer"))
+            .transform(once_per_line))

@@ -37,6 +37,7 @@ CASES = [
     (plans.error_codes_by_day, plans.ERROR_CODES_BY_DAY_SQL),
     (plans.bid_line_outcomes, plans.BID_LINE_OUTCOMES_SQL),
     (plans.current_motel_prices, plans.CURRENT_MOTEL_PRICES_SQL),
+    (plans.motel_price_history, plans.MOTEL_PRICE_HISTORY_SQL),
 ]
 
 

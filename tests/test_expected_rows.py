@@ -14,6 +14,7 @@ from quarry.operators import ads, bids, flights, sensors, weblogs
 from quarry.plans import bids as bid_plans
 from quarry.plans import feeds
 from quarry.plans import sensors as sensor_plans
+from quarry.sources import weblogs as log_source
 from quarry.streaming import sensors as streams
 from tests.oracle import assert_same
 
@@ -158,3 +159,32 @@ def test_monitor_on_messages_equals_monitor_on_lines(spark, odd_root, scratch):
         streams.monitor_messages(spark, source, sink, ckpt, bad, max_files_per_trigger=2, available_now=True).awaitTermination()
     assert_same(streams.read_monitor_output(spark, sink).drop("source_file", "line_no"), odd_root, sensor_plans.MONITOR_MESSAGES_SQL)
     assert rows(spark.read.parquet(bad).where("reason = 'not a JSON object'").select("line")) == [("[]",), ("{",)]
+
+
+def test_price_spans(spark):
+    prices = [("f1", 1, 1, "5"), ("f1", 2, 1, "6"), ("f0", 9, 1, "7"), ("f1", 3, 2, "6"), ("f1", 4, 5, "6"), ("f1", 5, 6, "0"), ("f1", 6, 7, "6")]
+    df = spark.createDataFrame([("m", "US", Decimal(p), at(h), f, n) for f, n, h, p in prices],
+                               "motel_id string, market string, price decimal(18,4), valid_from timestamp, feed_file string, line_no long")
+    assert rows(bids.price_history(df)) == sorted([
+        ("m", "US", at(1), at(6), at(5), Decimal("6.0000"), 3), ("m", "US", at(6), at(7), at(6), Decimal("0.0000"), 1),
+        ("m", "US", at(7), None, at(7), Decimal("6.0000"), 1)], key=repr)
+
+
+def test_moves_between_sections(spark):
+    visits = [("a", at(1, 50), 1, "x"), ("a", at(1, 50), 2, "y"), ("a", at(2, 20), 3, "x"), ("a", at(2, 51), 4, "x"), ("b", at(5), 5, "x"), ("b", None, 6, "z")]
+    df = spark.createDataFrame([(ip, t, "f", n, s) for ip, t, n, s in visits], "ip string, time timestamp, log_file string, line_no long, section string")
+    assert rows(weblogs.visit_flow(df)) == sorted([
+        (None, "x", 3, 1.0), ("x", "y", 1, 0.25), ("y", "x", 1, 1.0), ("x", None, 3, 0.75)], key=repr)
+
+
+def test_broken_links_keep_spaces_in_paths(spark):
+    lines = ['1 - - [t] "GET /a b?q HTTP/1.1" 404 - "-" "agent"', '2 - - [t] "GET /a b HTTP/1.1" 404 - "-" "agent"', '2 - - [t] "GET /a b" 404 - "-" "agent"',
+             '2 - - [t] "GET /a b HTTP/1.1" 200 404 "-" "agent"', '2 - - [t] "GET" 404 - "/from"', '2 - - [t] "GET /cut HTTP/1.1" 404 - "/fr']
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines + lines[:1])], "log_file string, line_no long, line string")
+    assert rows(weblogs.broken_links(log_source.missing_pages(df))) == sorted([("/a b", "-", 4, 2), ("", "/from", 1, 1)], key=repr)
+
+
+def test_outages_lie_between_values(spark):
+    values = [("d", at(1), 1.0), ("d", at(5, 30), 1.0), ("d", at(2), None), ("d", at(6), 1.0), ("d", at(1, 59), 2.0), ("e", at(3), 1.0), (None, at(3), 1.0)]
+    keyed = spark.createDataFrame(values, "device_id string, event_time timestamp, measurement double")
+    assert rows(sensors.outages(keyed)) == [("d", at(2), at(4), 3)]

@@ -24,6 +24,7 @@ CASES = [
     (plans.recent_readings, plans.RECENT_READINGS_SQL),
     (plans.device_reading_stats, plans.DEVICE_READING_STATS_SQL),
     (plans.monitor_sensors_batch, plans.MONITOR_SENSORS_SQL),
+    (plans.sensor_outages, plans.SENSOR_OUTAGES_SQL),
 ]
 
 

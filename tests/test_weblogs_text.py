@@ -26,6 +26,8 @@ CASES = [
     (text_plans.expand_names, text_plans.EXPAND_NAMES_SQL),
     (text_plans.total_letters, text_plans.TOTAL_LETTERS_SQL),
     (web_plans.web_sessions, web_plans.WEB_SESSIONS_SQL),
+    (web_plans.visit_flow, web_plans.VISIT_FLOW_SQL),
+    (web_plans.broken_links, web_plans.BROKEN_LINKS_SQL),
 ]
 
 
