@@ -100,27 +100,24 @@ def visit_flow(requests: DataFrame, gap: int = 1800) -> DataFrame:
     """
     at = F.struct("time", "log_file", "line_no", "section")
     timed = requests.where(F.col("time").isNotNull()).select("ip", F.date_trunc("hour", "time").alias("hour"), at.alias("at"))
+    none = F.lit(None).cast("string")
+    move = lambda a, b: F.array(F.struct(a.alias("from_section"), b.alias("to_section")))
 
-    def steps(rows: DataFrame, last, first, bounds: bool) -> DataFrame:
+    def moves(last, first):
         pause = F.unix_micros(first["time"]) - F.unix_micros(last["time"]) > gap * 1_000_000
-        move = lambda a, b: F.struct(a.alias("from_section"), b.alias("to_section"))
-        none = F.lit(None).cast("string")
-        apart = F.array(move(last["section"], none), move(none, first["section"]))
-        moves = F.when(pause, apart).otherwise(F.array(move(last["section"], first["section"])))
-        if bounds:
-            moves = F.when(last.isNull(), F.array(move(none, first["section"]))).when(first.isNull(), F.array(move(last["section"], none))).otherwise(moves)
-        return rows.select(F.inline(moves))
+        return (F.when(last.isNull(), move(none, first["section"]))
+                .when(pause, F.concat(move(last["section"], none), move(none, first["section"])))
+                .otherwise(move(last["section"], first["section"])))
 
     inside = timed.withColumn("before", F.lag("at").over(Window.partitionBy("ip", "hour").orderBy("at")))
     hours = timed.groupBy("ip", "hour").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     by_hour = Window.partitionBy("ip").orderBy("hour")
-    linked = hours.select("ip", "first", "last", F.lag("last").over(by_hour).alias("before"), F.lead("hour").over(by_hour).isNull().alias("ends"))
-    # The last hour of a client also gives the move that ends its last visit.
-    across = linked.select("before", "first").union(linked.where("ends").select("last", F.lit(None).cast(hours.schema["first"].dataType)))
-    moves = (steps(inside.where("before IS NOT NULL"), F.col("before"), F.col("at"), False)
-             .union(steps(across, F.col("before"), F.col("first"), True))
-             .groupBy("from_section", "to_section").agg(F.count(F.lit(1)).alias("moves")))
-    return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_section")))
+    across = hours.select("first", "last", F.lag("last").over(by_hour).alias("before"), F.lead("hour").over(by_hour).isNull().alias("ends"))
+    end = F.when(F.col("ends"), move(F.col("last.section"), none)).otherwise(F.slice(move(none, none), 1, 0))
+    counts = (inside.where("before IS NOT NULL").select(F.inline(moves(F.col("before"), F.col("at"))))
+              .union(across.select(F.inline(F.concat(moves(F.col("before"), F.col("first")), end))))
+              .groupBy("from_section", "to_section").agg(F.count(F.lit(1)).alias("moves")))
+    return counts.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_section")))
 
 
 def broken_links(missing: DataFrame) -> DataFrame:
