@@ -7,24 +7,27 @@ upper bits in unary as the gaps of a bit string. On the word level the numbers
 are word hashes, and a word's place is its id. On the levels below, a number is
 the place of the context, on the level above, followed by the id of the word
 after it; the unary part thereby leads from a context to its successors, among
-which the word is searched. Spark counts and sorts the levels and writes them
-in segments to the shared folder. Scoring tasks map the segments into memory,
-so only the pages that they touch are loaded.
+which the word is searched. Spark counts the levels in segments of bounded size
+and writes them to the shared folder. Scoring tasks map the segments into memory,
+so only the pages that they touch are loaded. Texts are split into words twice,
+to count the words and to replace them by their ids; all later steps read the
+stored ids.
 
 The probability of a word after a context is the n-gram's share of the
-context's occurrences, in which a few made-up ones count too, plus the word's
-probability after the context without its first word times the share that the
-context's stored n-grams leave over. Counts are stored in as few bytes as the
+context's occurrences, to which a few made-up ones are added. Those are followed
+by words as the context without its first word is. All n-grams are kept, also
+those that occur once. Counts are stored in as few bytes as the
 largest one of a segment needs.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 import xxhash
 from pyspark import TaskContext
@@ -38,11 +41,11 @@ from quarry.session import new_output_dir, table
 END = np.uint64(0)
 ADD = 0.1
 PRIOR = 10.0
-MIN_PAIRS = 2
 ORDER = 3
-BATCH_BYTES = 8 << 20
-SCORE_BYTES = 1 << 20  # scores don't depend on it; smaller slices leave memory for the mapped levels
-GROUP_TOKENS = 2 << 20
+TEXT_BYTES = 8 << 20
+COUNT_BYTES = 4 << 20
+SCORE_BYTES = 2 << 20
+SEGMENT_TOKENS = 4 << 20
 
 
 class RisingNumbers:
@@ -89,11 +92,13 @@ class RisingNumbers:
         group, wanted = group[inside].astype(np.int64), above[inside] & np.uint64((1 << self.low_bits) - 1)
         at, stop = self._start(group), np.minimum(self._start(group + 1), self.count)
         end = stop.copy()
-        while (open_ := at < end).any():
-            middle = (at + end) // 2
-            less = self.low[np.minimum(middle, self.count - 1)] < wanted
-            at = np.where(open_ & less, middle + 1, at)
-            end = np.where(open_ & ~less, middle, end)
+        left = np.flatnonzero(at < end)
+        while len(left):
+            low, high = at[left], end[left]
+            middle = (low + high) // 2
+            less = self.low[middle] < wanted[left]
+            at[left], end[left] = np.where(less, middle + 1, low), np.where(less, high, middle)
+            left = left[at[left] < end[left]]
         hit = (at < stop) & (self.low[np.minimum(at, self.count - 1)] == wanted)
         out[inside[hit]] = at[hit]
         return out
@@ -122,31 +127,59 @@ class RisingNumbers:
 
 
 class Level:
-    """The segments of one level, opened when they are first needed."""
+    """The segments of one level.
 
-    def __init__(self, segments: list[tuple[int, int, str]]):
-        self.uris = [uri for _, _, uri in segments]
-        self.first = np.array([first for first, _, _ in segments], np.uint64)
-        self.start = np.cumsum([0] + [count for _, count, _ in segments])
-        self.open: dict[int, RisingNumbers] = {}
+    A segment is mapped only while numbers are looked up in it, so a task never
+    holds a whole level. Numbers are dealt to segments by a hash of their upper bits, which leave out
+    ``shift`` lower ones, so neighbours mostly stay together.
+    """
+
+    def __init__(self, shift: int, uris: list[str], counts: list[int]):
+        self.shift, self.uris, self.start = shift, uris, np.cumsum([0, *counts])
 
-    def segment(self, i: int) -> RisingNumbers:
-        if i not in self.open:
-            self.open[i] = RisingNumbers.load(self.uris[i])
-        return self.open[i]
+    def _by_segment(self, segments: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        order, cuts = grouped(segments, len(self.uris))
+        return ((i, order[cuts[i]:cuts[i + 1]]) for i in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.start) > 0)).tolist())
+
+    def values(self, places: np.ndarray) -> np.ndarray:
+        """The value at each place of the whole level, 0 for place -1."""
+        out = np.zeros(len(places), np.int64)
+        for i, part in self._by_segment(np.searchsorted(self.start, places, side="right") - 1):
+            out[part] = RisingNumbers.load(self.uris[i]).values[places[part] - self.start[i]]
+        return out
 
     def find(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place in the whole level (-1 if absent) and value (0 if absent) of each number."""
+        numbers, which = np.unique(numbers, return_inverse=True)  # rising numbers read the segments from front to back
         place, value = np.full(len(numbers), -1), np.zeros(len(numbers), np.int64)
-        order = np.argsort(numbers)
-        cuts = np.r_[np.searchsorted(numbers[order], self.first), len(numbers)]
-        for i in range(len(self.first)):
-            part = order[cuts[i]:cuts[i + 1]]
-            if len(part):
-                at = self.segment(i).find(numbers[part])
-                value[part] = np.where(at >= 0, self.segment(i).values[at], 0)
-                place[part] = np.where(at >= 0, at + self.start[i], -1)
-        return place, value
+        for i, part in self._by_segment(segment_of(numbers, self.shift, len(self.uris))):
+            segment = RisingNumbers.load(self.uris[i])
+            at = segment.find(numbers[part])
+            value[part] = np.where(at >= 0, segment.values[at], 0)
+            place[part] = np.where(at >= 0, at + self.start[i], -1)
+        return place[which], value[which]
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Rising numbers as bytes: their gaps, all lowest bytes first, so that the empty upper bytes compress well."""
+    return np.diff(numbers, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    """The numbers that ``pack`` was given."""
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel())
+
+
+def grouped(segments: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in order of their segment, and where each segment's begin and end; those of segment -1 come last, in none."""
+    order = np.argsort(np.where(segments < 0, count, segments).astype(np.min_scalar_type(count)), kind="stable")
+    return order, np.r_[0, np.cumsum(np.bincount(segments[segments >= 0], minlength=count))]
+
+
+def segment_of(numbers: np.ndarray, shift: int, segments: int) -> np.ndarray:
+    """The segment that holds each number."""
+    mixed = (numbers >> np.uint64(shift)) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(segments)).astype(np.int64)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,39 +196,73 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.r_[END, names], all_, np.r_[0, stops]
 
 
-def group_count(tokens: int) -> int:
-    """In how many groups records are added up; as each stands for a token at least, this bounds every group."""
-    return tokens // GROUP_TOKENS + 1
+def segment_count(tokens: int) -> int:
+    """In how many segments a level is counted; as each record stands for a token at least, this bounds them."""
+    return tokens // SEGMENT_TOKENS + 1
+
+
+def _write_level(texts: DataFrame, numbers: Callable, shift: int, segments: int, folder: str) -> tuple[Level, int]:
+    """Count the numbers that ``numbers`` finds in each batch and write them as a level; also returns their total.
+
+    Each batch sends one record of distinct numbers and counts to every segment.
+    A segment adds up its records, sorts them and writes one file; the driver
+    gets one line about it.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in numbers(batches):
+            number, n = np.unique(found, return_counts=True)
+            order, cuts = grouped(segment_of(number, shift, segments), segments)
+            rows = [(i, pack(number[at]), n[at].astype(np.min_scalar_type(n[at].max())))
+                    for i in range(segments) if len(at := order[cuts[i]:cuts[i + 1]])]
+            if rows:
+                segment, number, n = zip(*rows)
+                yield pa.RecordBatch.from_arrays([pa.array(segment), pa.array(number), pa.array([x.tobytes() for x in n]), pa.array([x.dtype.str for x in n])],
+                                                 ["segment", "numbers", "n", "kind"])
+
+    def add_up(records: pa.Table) -> pa.Table:
+        number = np.concatenate([unpack(x) for x in records["numbers"].to_pylist()])
+        n = np.concatenate([np.frombuffer(x, kind) for x, kind in zip(records["n"].to_pylist(), records["kind"].to_pylist())])
+        order = np.argsort(number)
+        number, n = number[order], n[order]
+        first = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])
+        n = np.add.reduceat(n, first, dtype=np.int64)
+        segment = records["segment"][0].as_py()
+        RisingNumbers.build(number[first], n.astype(np.min_scalar_type(n.max()))).save(f"{folder}/{segment}")
+        return pa.table({"segment": [segment], "count": [len(n)], "total": [int(n.sum())]})
+
+    made = (texts.mapInArrow(count, "segment long, numbers binary, n binary, kind string")
+            .groupBy("segment").applyInArrow(add_up, "segment long, count long, total long").collect())
+    counts = {r["segment"]: r["count"] for r in made}
+    return Level(shift, [f"{folder}/{i}" for i in range(segments)], [counts.get(i, 0) for i in range(segments)]), sum(r["total"] for r in made)
+
+
+class WordIds:
+    """Word ids of texts as bytes, in the narrowest width that holds ``unknown``, which stands for words without an id."""
 
+    def __init__(self, unknown: int):
+        self.unknown, self.kind = unknown, np.uint32 if unknown < 1 << 32 else np.uint64
 
-def _write_level(rows: DataFrame, folder: str) -> Level:
-    """Write ``rows(number, n)``, sorted, as segments; the driver gets one line about each."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
-        if parts:
-            number, n = (np.concatenate(x) for x in zip(*parts))
-            number = (number.view(np.uint64) ^ np.uint64(1 << 63))
-            uri = f"{folder}/{TaskContext.get().partitionId()}"
-            RisingNumbers.build(number, n.astype(np.min_scalar_type(n.max()))).save(uri)
-            yield pa.RecordBatch.from_pydict({"first": [str(number[0])], "count": [len(number)], "uri": [uri]})
+    def write(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        data = np.where(ids < 0, self.unknown, ids).astype(self.kind)
+        return pa.array([data[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
 
-    made = (rows.select((F.col("number").bitwiseXOR(F.lit(-1 << 63))).alias("number"), "n")
-            .repartitionByRange("number").sortWithinPartitions("number")
-            .mapInArrow(run, "first string, count long, uri string").collect())
-    return Level(sorted((int(r["first"]), r["count"], r["uri"]) for r in made))
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The id of every token (-1 if it has none), and where texts begin and end."""
+        ids = np.frombuffer(b"".join(texts.to_pylist()), self.kind).astype(np.int64)
+        ids[ids == self.unknown] = -1
+        return ids, np.r_[0, np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // np.dtype(self.kind).itemsize]
 
 
-def _descend(levels: list[Level], id_bits: int, names: np.ndarray, all_: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list, np.ndarray]:
-    """Follow every token down the trie.
+def _descend(levels: list[Level], id_bits: int, own: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list, np.ndarray]:
+    """Follow every token down the trie, from its word id.
 
-    Returns the counts of the distinct words, for each level below them the
-    place and count of every token's context (-1 and 0 if absent) and the count
-    of the n-gram, and the known numbers for the level that would come next. An
+    Returns the count of each token's word, for each level below the words the
+    counts of every token's context and n-gram (0 if absent), and the known numbers for the level that would come next. An
     end stands before each text's first word, and nothing before that.
     """
-    ids, counts = levels[0].find(names)
-    own, place, n = ids[all_], ids[all_], counts[all_]
-    start, found = (ids[0], counts[0]), []
+    counts = levels[0].values(own)
+    place, n = own, counts
+    start, found = (own[-1], counts[-1]), []
     for level in [*levels[1:], None]:
         context, times = np.r_[0, place[:-1]], np.r_[0, n[:-1]]
         context[ends[:-1]], times[ends[:-1]] = start
@@ -204,48 +271,20 @@ def _descend(levels: list[Level], id_bits: int, names: np.ndarray, all_: np.ndar
         if level:
             place, n = np.full(len(own), -1), np.zeros(len(own), np.int64)
             place[known], n[known] = level.find(number)
-            found.append((context, times, n))
+            found.append((np.where(context >= 0, times, 0), n))
             start = (-1, 0)
     return counts, found, number
 
 
-def _count_next(learned: DataFrame, levels: list[Level], id_bits: int, groups: int, least: int) -> DataFrame:
-    """``(number, n)`` of the n-grams one word longer than those of the last level that occur ``least`` times."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=BATCH_BYTES):
-            number, n = np.unique(_descend(levels, id_bits, *tokens(part.column("text")))[2], return_counts=True)
-            group = (number * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)) % np.uint64(groups)
-            order = np.argsort(group, kind="stable")
-            cuts = np.searchsorted(group[order], np.arange(groups + 1))
-            rows = [(i, np.diff(number[at], prepend=np.uint64(0)).tobytes(), n[at].astype(np.uint32).tobytes())
-                    for i in range(groups) if len(at := order[cuts[i]:cuts[i + 1]])]
-            if rows:
-                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))], ["group", "numbers", "n"])
-
-    def add_up(group: pa.Table) -> pa.Table:
-        number = np.concatenate([np.cumsum(np.frombuffer(x, np.uint64)) for x in group["numbers"].to_pylist()])
-        n = np.concatenate([np.frombuffer(x, np.uint32) for x in group["n"].to_pylist()]).astype(np.int64)
-        order = np.argsort(number)
-        number = number[order]
-        first = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])
-        n = np.add.reduceat(n[order], first)
-        often = n >= least
-        return pa.table({"number": number[first][often].view(np.int64), "n": n[often]})
-
-    return (learned.mapInArrow(count, "group long, numbers binary, n binary")
-            .groupBy("group").applyInArrow(add_up, "number long, n long"))
-
-
-def score_texts(docs: DataFrame, add: float = ADD, prior: float = PRIOR, min_pairs: int = MIN_PAIRS, order: int = ORDER) -> DataFrame:
+def score_texts(docs: DataFrame, add: float = ADD, prior: float = PRIOR, order: int = ORDER) -> DataFrame:
     """Score each row of ``docs(doc_id, text)`` with a model of nine tenths of them.
 
     Returns ``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score)``. Rows whose id has a checksum divisible by ten are held out.
     ``base_score`` uses single words with ``add`` added to each count;
-    ``score`` adds what up to ``order - 1`` words before tell, where they and
-    the word occur together at least ``min_pairs`` times. A null text is empty
-    and consists of its end. Rows without an id are learned from; repeated rows
-    count as often as they occur.
+    ``score`` adds what up to ``order - 1`` words before tell. A null text is
+    empty and consists of its end. Rows without an id are learned from; repeated
+    rows count as often as they occur.
     """
     spark = docs.sparkSession
     folder = new_output_dir(spark, "trie")
@@ -253,36 +292,44 @@ def score_texts(docs: DataFrame, add: float = ADD, prior: float = PRIOR, min_pai
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
                        F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False)).alias("held_out"))
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=BATCH_BYTES):
+    def word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for part in slices(batches, limit=TEXT_BYTES):
             names, all_, _ = tokens(part.column("text"))
-            n = np.bincount(all_, minlength=len(names))
-            yield pa.RecordBatch.from_arrays([pa.array(names[n > 0].view(np.int64)), pa.array(n[n > 0])], ["number", "n"])
-
-    learned = docs.where("not held_out")
-    counted = stored(learned.mapInArrow(count_words, "number long, n long").groupBy("number").agg(F.sum("n").alias("n")), "words")
-    total, distinct = (int(x or 0) for x in counted.agg(F.sum("n"), F.count("*")).first())
-    id_bits = max(1, distinct.bit_length())
-    levels, followed = [_write_level(counted, f"{folder}/1")], []
+            yield names[all_]
+
+    most = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) / 2 + 1)).first()[0]
+    words_level, total = _write_level(docs.where("not held_out"), word_hashes, 0, segment_count(int(most or 0)), f"{folder}/1")
+    levels, distinct = [words_level], int(words_level.start[-1])
+    id_bits, ids = max(1, distinct.bit_length()), WordIds(distinct)
+
+    def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, limit=TEXT_BYTES):
+            names, all_, ends = tokens(part.column("text"))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), ids.write(words_level.find(names)[0][all_], ends)],
+                                             ["doc_id", "held_out", "words"])
+
+    def next_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for part in slices(batches, "words", COUNT_BYTES):
+            yield _descend(levels, id_bits, *ids.read(part.column("words")))[2]
+
+    docs = stored(docs.mapInArrow(number_words, "doc_id long, held_out boolean, words binary"), "word-ids", "zstd")
+    segments = segment_count(total)
     for size in range(2, order + 1):
         if int(levels[-1].start[-1]) >> (64 - id_bits):
             raise ValueError("more n-grams than fit into a number with a word id")
-        often = stored(_count_next(learned, levels, id_bits, group_count(total), min_pairs), f"grams{size}")
-        sums = often.groupBy(F.shiftrightunsigned("number", id_bits).alias("number")).agg(F.sum("n").alias("n"))
-        levels.append(_write_level(often, f"{folder}/{size}"))
-        followed.append(_write_level(sums, f"{folder}/{size}-contexts"))
+        # A context's successors are divided among as many segments as there may be, in case it is very frequent.
+        shift = max(0, id_bits - segments.bit_length())
+        levels.append(_write_level(docs.where("not held_out"), next_numbers, shift, segments, f"{folder}/{size}")[0])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=SCORE_BYTES):
-            names, all_, ends = tokens(part.column("text"))
-            counts, found, _ = _descend(levels, id_bits, names, all_, ends)
-            single = ((counts + add) / (total + add * (distinct + 1)))[all_]
-            mixed = single.copy()
-            for (context, times, n), sums in zip(found, followed):
-                inside = np.flatnonzero(context >= 0)
-                times, kept = times[inside], sums.find(context[inside].astype(np.uint64))[1]
-                mixed[inside] = (n[inside] + (times - kept + prior) * mixed[inside]) / (times + prior)
-            sums = (np.add.reduceat(x, ends[:-1]) for x in ((counts > 0)[all_].astype(np.int64), np.log10(single), np.log10(mixed)))
+        for part in slices(batches, "words", SCORE_BYTES):
+            own, ends = ids.read(part.column("words"))
+            counts, found, _ = _descend(levels, id_bits, own, ends)
+            single = (counts + add) / (total + add * (distinct + 1))
+            mixed = single
+            for times, n in found:
+                mixed = (n + prior * mixed) / (times + prior)
+            sums = (np.add.reduceat(x, ends[:-1]) for x in ((counts > 0).astype(np.int64), np.log10(single), np.log10(mixed)))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("held_out"), pa.array(np.diff(ends)), *map(pa.array, sums)],
                 ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])

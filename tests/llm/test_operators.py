@@ -214,19 +214,14 @@ def test_longer_contexts_add_to_the_score(docs, rows, order):
     learned = [t for d, t in texts if d is None or zlib.crc32(str(d).encode()) % 10]
     grams = lambda t, n: [tuple([None, *t][i + 2 - n:i + 2]) if i >= n - 2 else None for i in range(len(t))]
     seen = [Counter(g for t in learned for g in grams(t, n) if g) for n in range(1, order + 1)]
-    often = [Counter({g: n for g, n in c.items() if n > 1}) for c in seen]
-    after = [Counter() for _ in often]
-    for c, sums in zip(often, after):
-        for g, n in c.items():
-            sums[g[:-1]] += n
     total = sum(seen[0].values())
 
     def score(t):
         p = [(seen[0][w,] + 0.1) / (total + 0.1 * (len(seen[0]) + 1)) for w in t]
         for n in range(2, order + 1):
             for i, g in enumerate(grams(t, n)):
-                times = (seen[0] if n == 2 else often[n - 2])[g[:-1]] if g else 0
-                p[i] = (often[n - 1][g] + (times - after[n - 1][g[:-1]] + 10) * p[i]) / (times + 10) if times else p[i]
+                if g:
+                    p[i] = (seen[n - 1][g] + 10 * p[i]) / (seen[n - 2][g[:-1]] + 10)
         return sum(map(math.log10, p))
 
     got = ngrams.score_texts(docs, order=order).collect()
@@ -238,11 +233,11 @@ def test_pairs_that_one_text_repeats_very_often_keep_their_count(spark):
     assert all(r.score > -0.1 * r.n_tokens for r in ngrams.score_texts(df).collect())
 
 
-def test_groups_of_records_stay_bounded(docs, monkeypatch):
-    assert all(n / ngrams.group_count(n) <= ngrams.GROUP_TOKENS for n in (0, 10, 10 ** 7, 10 ** 12))
+def test_levels_in_many_segments_give_the_same_scores(docs, monkeypatch):
+    assert all(n / ngrams.segment_count(n) <= ngrams.SEGMENT_TOKENS for n in (0, 10, 10 ** 7, 10 ** 12))
     key = lambda df: sorted((r.doc_id or -1, r.n_tokens, round(r.score, 6)) for r in df.collect())
     whole = key(ngrams.score_texts(docs))
-    monkeypatch.setattr(ngrams, "GROUP_TOKENS", 500)
+    monkeypatch.setattr(ngrams, "SEGMENT_TOKENS", 500)
     assert key(ngrams.score_texts(docs)) == whole
 
 
