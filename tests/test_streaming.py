@@ -5,7 +5,9 @@ from __future__ import annotations
 import glob
 import os
 import time
+from types import SimpleNamespace
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.plans import sensors as sensor_plans
 from quarry.streaming import messages
 from quarry.streaming import sensors as streams
+from quarry.streaming.device_state import DeviceModel
 from tests.oracle import assert_same, duck
 
 
@@ -198,3 +201,35 @@ def test_idle_devices_are_forgotten_on_request(spark, scratch, forget_ms):
 def test_forgetting_needs_a_running_query(spark, scratch):
     with pytest.raises(ValueError):
         streams.monitor_sensors(spark, scratch, scratch, scratch, available_now=True, forget_ms=1)
+
+
+class CountedState(dict):
+    """Map state that counts how often it is used."""
+
+    uses = 0
+
+    def containsKey(self, key):
+        CountedState.uses += 1
+        return key in self
+
+    def getValue(self, key):
+        CountedState.uses += 1
+        return self[key]
+
+    def updateValue(self, key, value):
+        CountedState.uses += 1
+        self[key] = value
+
+
+@pytest.mark.parametrize("make", [DeviceModel])
+def test_state_is_used_once_for_each_device_not_for_each_reading(make):
+    """Made-up readings: 5 devices with 40 different values each, in two micro-batches."""
+    processor = make()
+    processor.init(SimpleNamespace(getMapState=lambda *_: CountedState()))
+    hours = pd.date_range("2025-03-03", periods=40, freq="h")
+    rows = pd.DataFrame([("f", 5 * i + d, f"d{d}", t, i / 500) for i, t in enumerate(hours) for d in range(5)],
+                        columns=["source_file", "line_no", "device_id", "event_time", "measurement"])
+    CountedState.uses = 0
+    for batch in (rows[:100], rows[100:]):
+        assert sum(map(len, processor.handleInputRows((0,), iter([batch]), None)))
+    assert CountedState.uses <= 2 * 5 * 7
