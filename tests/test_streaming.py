@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import sensors as sensor_plans
+from quarry.session import table
 from quarry.streaming import messages
 from quarry.streaming import sensors as streams
 from quarry.streaming.device_state import DeviceModel
@@ -233,3 +234,17 @@ def test_state_is_used_once_for_each_device_not_for_each_reading(make):
     for batch in (rows[:100], rows[100:]):
         assert sum(map(len, processor.handleInputRows((0,), iter([batch]), None)))
     assert CountedState.uses <= 2 * 5 * 7
+
+
+def test_state_has_no_more_parts_than_cores(spark, odd_root, scratch):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 9)
+    try:
+        lines = table(spark, odd_root, "sensor_readings").limit(50)
+        lines.select("source_file", "line_no", "line").write.parquet(f"{scratch}/in")
+        streams.anomaly_alert_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt", available_now=True).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    parts = [p for p in os.listdir(f"{scratch}/ckpt/alerts/state/0") if p.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
