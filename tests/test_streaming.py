@@ -17,7 +17,7 @@ from quarry.plans import sensors as sensor_plans
 from quarry.session import table
 from quarry.streaming import messages
 from quarry.streaming import sensors as streams
-from quarry.streaming.device_state import DeviceModel
+from quarry.streaming.device_state import DailyMeans, DeviceModel
 from tests.oracle import assert_same, duck
 
 
@@ -222,7 +222,7 @@ class CountedState(dict):
         self[key] = value
 
 
-@pytest.mark.parametrize("make", [DeviceModel])
+@pytest.mark.parametrize("make", [DeviceModel, lambda: DailyMeans(48 * 3_600_000)])
 def test_state_is_used_once_for_each_device_not_for_each_reading(make):
     """Made-up readings: 5 devices with 40 different values each, in two micro-batches."""
     processor = make()
