@@ -14,7 +14,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import sensors as sensor_plans
-from quarry.session import table
 from quarry.streaming import messages
 from quarry.streaming import sensors as streams
 from quarry.streaming.device_state import DailyMeans, DeviceModel
@@ -236,12 +235,11 @@ def test_state_is_used_once_for_each_device_not_for_each_reading(make):
     assert CountedState.uses <= 2 * 5 * 7
 
 
-def test_state_has_no_more_parts_than_cores(spark, odd_root, scratch):
+def test_state_has_no_more_parts_than_cores(spark, scratch):
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", 9)
     try:
-        lines = table(spark, odd_root, "sensor_readings").limit(50)
-        lines.select("source_file", "line_no", "line").write.parquet(f"{scratch}/in")
+        arrive(f"{scratch}/in", 1, [(device, "2025-01-05 12:00", 1.0) for device in range(20)])
         streams.anomaly_alert_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt", available_now=True).awaitTermination()
         assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
     finally:
