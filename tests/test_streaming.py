@@ -98,6 +98,15 @@ def test_archive_keeps_every_line_once_with_bounded_files(spark, odd_root, scrat
     assert all(sum(1 for _ in open(f, encoding="utf-8", newline="\n")) <= 500 for f in files)
 
 
+def test_archive_copies_waiting_files_together(spark, scratch):
+    source, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "ckpt")
+    lines = spark.range(40).selectExpr("'f' AS source_file", "id AS line_no", "concat('line ', id) AS line")
+    lines.repartition(8).write.parquet(source)
+    streams.archive_log_stream(spark, source, os.path.join(scratch, "archive"), ckpt, available_now=True).awaitTermination()
+    assert len(glob.glob(os.path.join(ckpt, "archive", "commits", "[0-9]*"))) == 1
+    assert spark.read.text(os.path.join(scratch, "archive")).distinct().count() == 40
+
+
 def test_consume_stream_caps_files_per_trigger(spark, odd_root, scratch):
     sensor_plans.publish_readings(spark, odd_root, out=scratch, shards=4)
     stream = messages.consume_stream(spark, os.path.join(scratch, "messages"), max_files_per_trigger=1)
