@@ -68,12 +68,15 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - rest], values[rest:]) if rest else values
 
 
-def paths(units: np.ndarray, ends: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, ...]:
-    """Seed hash, path hash, text number, first window and number of windows of every path."""
+def paths(units: np.ndarray, ends: np.ndarray, window: int, seed: int, names: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Seed hash, path hash, text number, first window and number of windows of every path.
+
+    With ``names``, units are small numbers, and ``names`` has the 64-bit number that stands for each.
+    """
     found = []
     for at in range(0, max(0, len(units) - window + 1), CHUNK):
         part = units[at:at + CHUNK + window - 1]
-        hashes = Hashes(part)
+        hashes = Hashes(part if names is None else names[part])
         seeds = hashes.all(seed)
         marked = (seeds >> PLACE_BITS << PLACE_BITS) | np.arange(len(seeds), dtype=np.uint64)
         place = (_lowest(marked, window - seed + 1) & np.uint64((1 << 24) - 1)).astype(np.int64)

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -42,6 +42,7 @@ LENGTH = 50
 SEED_BYTES = 20
 PIECE_BYTES = 8 << 20
 SEGMENT_BYTES = 16 << 20
+STRINGS = 1 << 20  # strings of a piece that are compared one by one are held in blocks of about so many
 SEED_MASK = np.uint64((1 << 64) - (1 << 24))  # 40 bits tell seeds apart well enough to find those that may recur
 NAMES = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9FB21C651E98DF25))
 
@@ -77,11 +78,13 @@ class Kinds:
 def compared(keys: np.ndarray, checks: np.ndarray, counts: np.ndarray, least: np.ndarray) -> np.ndarray:
     """For each kind of each piece: twice its count in all pieces, plus one if an earlier document has it."""
     by = np.argsort(keys, kind="stable")
-    if np.any((keys[by][1:] == keys[by][:-1]) & (checks[by][1:] != checks[by][:-1])):
+    new_key, new_check = np.diff(keys[by]) != 0, np.diff(checks[by]) != 0
+    if np.any(~new_key & new_check):
         by = np.lexsort((checks, keys))
-    first = np.flatnonzero(np.r_[True, (keys[by][1:] != keys[by][:-1]) | (checks[by][1:] != checks[by][:-1])])
+        new_key, new_check = np.diff(keys[by]) != 0, np.diff(checks[by]) != 0
+    first = np.flatnonzero(np.r_[True, new_key | new_check])
     each = np.diff(first, append=len(by))
-    total, lowest = np.add.reduceat(counts[by], first), np.minimum.reduceat(least[by], first)
+    total, lowest = np.add.reduceat(counts[by], first, dtype=np.int64), np.minimum.reduceat(least[by], first)
     answers = np.empty(len(by), np.int64)
     answers[by] = 2 * np.repeat(total, each) + (np.repeat(lowest, each) < least[by])
     return answers
@@ -96,16 +99,16 @@ class Piece:
         self.data = b"".join(t.encode() for t in docs.column("text").to_pylist() if t)
         sizes = pc.fill_null(pc.binary_length(docs.column("text")), 0).to_numpy(zero_copy_only=False)
         self.ends = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
-        self.units = NAMES[np.frombuffer(self.data, np.uint8)]
+        self.units = np.frombuffer(self.data, np.uint8)
         self.order = pc.fill_null(self.ids, (1 << 63) - 1).to_numpy(zero_copy_only=False)
-        self.seeds, self.path, self.text, at, self.n = paths(self.units, self.ends, length, min(SEED_BYTES, length))
+        self.seeds, self.path, self.text, at, self.n = paths(self.units, self.ends, length, min(SEED_BYTES, length), NAMES)
         self.start = at + self.ends[self.text]
 
-    def answers(self, step: str, kinds: Kinds) -> tuple[np.ndarray, np.ndarray]:
+    def answers(self, step: str, kinds: Kinds, block: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """How often each key occurs in the corpus, and whether an earlier document has it."""
         if not len(kinds.of):
             return np.zeros(0, np.int64), np.zeros(0, bool)
-        system, path = pa.fs.FileSystem.from_uri(f"{self.folder}/{step}/{self.number}")
+        system, path = pa.fs.FileSystem.from_uri(f"{self.folder}/{step}/{self.number}-{block}")
         with system.open_input_stream(path) as file:
             found = expand(file.read(), len(kinds.keys)).view(np.int64)
         return (found >> 1)[kinds.of], (found & 1).astype(bool)[kinds.of]
@@ -113,7 +116,8 @@ class Piece:
     @cached_property
     def seed_kinds(self) -> Kinds:
         none = np.zeros(len(self.seeds), np.int64)
-        return Kinds(self.seeds & SEED_MASK, none, none.view(np.uint64))
+        # Seeds are the smallest hashes of their strings; without another hash nearly half of them would meet in one segment.
+        return Kinds(scramble(self.seeds) & SEED_MASK, none, none.view(np.uint64))
 
     @cached_property
     def again(self) -> tuple[np.ndarray, np.ndarray]:
@@ -135,29 +139,33 @@ class Piece:
         earlier |= kinds.least[kinds.of] < self.order[self.text[again]]
         return again[earlier], again[~earlier & (times != seed_times)]
 
-    @cached_property
-    def strings(self) -> tuple[np.ndarray, Kinds]:
-        """Where the strings to be compared one by one start, and their kinds."""
+    def strings(self) -> Iterator[tuple[np.ndarray, np.ndarray, Kinds]]:
+        """The strings to be compared one by one, in blocks: where they start, the order of their documents, and their kinds."""
         _, forks = self.judged
-        n = self.n[forks]
-        place = np.repeat(self.start[forks] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        cuts = np.searchsorted(place, np.arange(0, len(self.units) + CHUNK, CHUNK))
-        hashes = [Hashes(self.units[i * CHUNK:(i + 1) * CHUNK + self.length]).of(place[a:b] - i * CHUNK, self.length)
-                  for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-        return place, Kinds(np.concatenate([np.zeros(0, np.uint64), *hashes]), np.repeat(self.order[self.text[forks]], n), np.repeat(self.seeds[forks], n))
-
-    def string_kinds(self) -> Kinds:
-        return self.strings[1]
+        block = np.cumsum(self.n[forks]) // STRINGS
+        for part in np.split(forks, np.flatnonzero(np.diff(block)) + 1):
+            n = self.n[part]
+            place = np.repeat(self.start[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            cuts = np.searchsorted(place, np.arange(0, len(self.units) + CHUNK, CHUNK))
+            hashes = [Hashes(NAMES[self.units[i * CHUNK:(i + 1) * CHUNK + self.length]]).of(place[a:b] - i * CHUNK, self.length)
+                      for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+            order = np.repeat(self.order[self.text[part]], n)
+            yield place, order, Kinds(np.concatenate([np.zeros(0, np.uint64), *hashes]), order, np.repeat(self.seeds[part], n))
 
     def removed(self) -> np.ndarray:
         """Which bytes a string of an earlier document covers."""
-        (whole, forks), (place, kinds) = self.judged, self.strings
-        _, earlier = self.answers("strings", kinds)
-        earlier |= kinds.least[kinds.of] < np.repeat(self.order[self.text[forks]], self.n[forks])
+        whole, _ = self.judged
         steps = np.zeros(len(self.units) + 1, np.int32)
-        np.add.at(steps, np.r_[self.start[whole], place[earlier]], 1)
-        np.add.at(steps, np.r_[self.start[whole] + self.n[whole], place[earlier] + 1] + self.length - 1, -1)
-        return np.cumsum(steps[:-1]) > 0
+
+        def cover(start: np.ndarray, n: np.ndarray | int) -> None:
+            np.add.at(steps, start, 1)
+            np.add.at(steps, start + n + self.length - 1, -1)
+
+        cover(self.start[whole], self.n[whole])
+        for block, (place, order, kinds) in enumerate(self.strings()):
+            _, earlier = self.answers("strings", kinds, block)
+            cover(place[earlier | (kinds.least[kinds.of] < order)], 1)
+        return np.cumsum(steps[:-1], dtype=np.int32) > 0
 
 
 def in_pieces(docs: DataFrame) -> DataFrame:
@@ -174,33 +182,34 @@ def in_pieces(docs: DataFrame) -> DataFrame:
     return stored(docs.mapInArrow(run, "piece long, size long, docs binary"), "pieces", "uncompressed")
 
 
-def compare(pieces: DataFrame, open_piece: Callable, kinds: Callable[[Piece], Kinds], segments: int, folder: str) -> None:
-    """Compare the hashes that ``kinds`` finds in each piece with those of all pieces; write a file of answers per piece into ``folder``.
+def compare(pieces: DataFrame, open_piece: Callable, kinds: Callable[[Piece], Iterable[Kinds]], segments: int, folder: str) -> None:
+    """Compare the hashes that ``kinds`` finds in each piece with those of all pieces.
 
-    A segment takes a range of the hashes, so a piece's answers from all segments follow each other in the order of its hashes.
+    ``kinds`` gives them in one or more blocks. For each block a file of answers is written into ``folder``. A segment takes a range
+    of the hashes, so a block's answers from all segments follow each other in the order of its hashes.
     """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in open_piece(batches):
-            found = kinds(piece)
-            segment = ((found.keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
-            cuts = np.searchsorted(segment, np.arange(segments + 1))
-            rows = [(i, piece.number, b - a, squeeze(np.diff(found.keys[a:b], prepend=np.uint64(0))),
-                     *(squeeze(x[a:b]) for x in (found.checks, found.counts, found.least)))
-                    for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if a < b]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["segment", "piece", "n", "keys", "checks", "counts", "least"])
+            for block, found in enumerate(kinds(piece)):
+                segment = ((found.keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
+                cuts = np.searchsorted(segment, np.arange(segments + 1))
+                rows = [(i, piece.number, block, b - a, squeeze(np.diff(found.keys[a:b], prepend=np.uint64(0))),
+                         *(squeeze(x[a:b]) for x in (found.checks, found.counts, found.least)))
+                        for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if a < b]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["segment", "piece", "block", "n", "keys", "checks", "counts", "least"])
 
     def meet(records: pa.Table) -> pa.Table:
         n = records["n"].to_pylist()
         keys, checks, counts, least = (np.concatenate([f(expand(x, size)) for x, size in zip(records[c].to_pylist(), n)])
-                                       for c, f in (("keys", np.cumsum), ("checks", np.asarray), ("counts", np.asarray), ("least", np.asarray)))
-        answers = np.split(compared(keys, checks, counts.view(np.int64), least.view(np.int64)), np.cumsum(n)[:-1])
-        return pa.table({"piece": records["piece"], "segment": records["segment"], "n": records["n"],
+                                       for c, f in (("keys", np.cumsum), ("checks", np.uint16), ("counts", np.uint32), ("least", np.int64)))
+        answers = np.split(compared(keys, checks, counts, least), np.cumsum(n)[:-1])
+        return pa.table({"piece": records["piece"], "block": records["block"], "segment": records["segment"], "n": records["n"],
                          "answers": pa.array([squeeze(x) for x in answers], pa.binary())})
 
     def keep(records: pa.Table) -> pa.Table:
         records = records.sort_by("segment")
-        system, path = pa.fs.FileSystem.from_uri(f"{folder}/{records['piece'][0]}")
+        system, path = pa.fs.FileSystem.from_uri(f"{folder}/{records['piece'][0]}-{records['block'][0]}")
         system.create_dir(os.path.dirname(path))
         draft = f"{path}.{TaskContext.get().taskAttemptId()}"
         with system.open_output_stream(draft) as out:
@@ -208,9 +217,9 @@ def compare(pieces: DataFrame, open_piece: Callable, kinds: Callable[[Piece], Ki
         system.move(draft, path)
         return records.select(["piece"]).slice(0, 1)
 
-    (pieces.mapInArrow(send, "segment long, piece long, n long, keys binary, checks binary, counts binary, least binary")
-     .groupBy("segment").applyInArrow(meet, "piece long, segment long, n long, answers binary")
-     .groupBy("piece").applyInArrow(keep, "piece long").write.format("noop").mode("overwrite").save())
+    (pieces.mapInArrow(send, "segment long, piece long, block long, n long, keys binary, checks binary, counts binary, least binary")
+     .groupBy("segment").applyInArrow(meet, "piece long, block long, segment long, n long, answers binary")
+     .groupBy("piece", "block").applyInArrow(keep, "piece long").write.format("noop").mode("overwrite").save())
 
 
 def substring_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -239,7 +248,7 @@ def substring_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     pieces = in_pieces(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
     segments = (pieces.agg(F.sum("size")).first()[0] or 0) // SEGMENT_BYTES + 1
     pieces = pieces.select("piece", "docs")
-    for step, kinds in (("seeds", lambda p: p.seed_kinds), ("paths", lambda p: p.path_kinds), ("strings", Piece.string_kinds)):
+    for step, kinds in (("seeds", lambda p: [p.seed_kinds]), ("paths", lambda p: [p.path_kinds]), ("strings", lambda p: (kinds for *_, kinds in p.strings()))):
         compare(pieces, open_piece, kinds, segments, f"{folder}/{step}")
     return pieces.mapInArrow(digests, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -298,3 +299,24 @@ def test_rows_that_share_an_id_or_have_none_are_chosen_by_their_text(spark):
     good = quality.keep_good(df)
     assert Counter(r.text for r in good.collect()) == Counter([*texts[:5], texts[1]])
     assert Counter(r.text for r in simhash.keep_one_of_each(good).collect()) == Counter(texts[:5])
+
+
+def test_comparing_single_strings_takes_bounded_memory():
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefgh ", k=100_000)) for _ in range(40)]
+    piece = substrings.Piece(0, pa.RecordBatch.from_pydict({"doc_id": list(range(40)), "text": texts}), 50, "")
+    # Every seed occurs elsewhere too, in other paths, so each string has to be compared; each is found in an earlier document.
+    found = {"seeds": (3, False), "paths": (1, False), "strings": (2, True)}
+    piece.answers = lambda step, kinds, *block: tuple(np.full(len(kinds.of), x) for x in found[step])
+    piece.judged
+    tracemalloc.start()
+    assert piece.removed().all()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 256 << 20
+
+
+def test_seeds_of_repeated_substrings_spread_evenly():
+    text = "".join(random.Random(4).choices("abcdefgh ", k=300_000))
+    seeds = substrings.Piece(0, pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]}), 50, "").seed_kinds.keys
+    assert np.bincount((seeds >> np.uint64(58)).astype(int), minlength=64).max() < 2 * len(seeds) / 64
