@@ -16,8 +16,8 @@ stored ids.
 The probability of a word after a context is the n-gram's share of the
 context's occurrences, to which a few made-up ones are added. Those are followed
 by words as the context without its first word is. All n-grams are kept, also
-those that occur once. Counts are stored in as few bytes as the
-largest one of a segment needs.
+those that occur once. Counts are stored in a byte each; the few larger ones
+follow in a list of their own.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import slices, words
+from quarry.llm.batches import expand, slices, squeeze, words
 from quarry.llm.stored import stored
 from quarry.session import new_output_dir, table
 
@@ -49,26 +49,44 @@ SEGMENT_TOKENS = 4 << 20
 
 
 class RisingNumbers:
-    """Distinct 64-bit numbers in rising order, in Elias-Fano form, with ``values`` of the same order."""
+    """Distinct 64-bit numbers in rising order, in Elias-Fano form, with a count for each.
 
-    PARTS = {"low": np.uint64, "upper": np.uint64, "before": np.int64}
+    Lower bits that need three bytes are divided into ``low`` and ``third``. ``small`` has the counts up to 254, and 255 for
+    larger ones, whose places and counts are in ``large_at`` and ``large``.
+    """
+
+    PARTS = ("low", "third", "upper", "before", "small", "large_at", "large")
 
-    def __init__(self, first: int, low_bits: int, count: int, low: np.ndarray, upper: np.ndarray, before: np.ndarray, values: np.ndarray):
+    def __init__(self, first: int, low_bits: int, count: int, *parts: np.ndarray):
         self.first, self.low_bits, self.count = first, low_bits, count
-        self.low, self.upper, self.before, self.values = low, upper, before, values
+        self.low, self.third, self.upper, self.before, self.small, self.large_at, self.large = parts
 
     @classmethod
     def build(cls, numbers: np.ndarray, values: np.ndarray) -> RisingNumbers:
         first = int(numbers[0])
         above = numbers - np.uint64(first)
         low_bits = max(0, (int(above[-1]) // len(above)).bit_length() - 1)
-        kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(k).itemsize * 8 >= low_bits)
+        low = above & np.uint64((1 << low_bits) - 1)
+        three = 16 < low_bits <= 24
+        kind = np.uint16 if three else next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(k).itemsize * 8 >= low_bits)
         places = (above >> np.uint64(low_bits)) + np.arange(len(above), dtype=np.uint64)
         upper = np.zeros(int(places[-1]) // 64 + 2, np.uint64)
         np.bitwise_or.at(upper, places >> np.uint64(6), np.uint64(1) << (places & np.uint64(63)))
         zeros = np.cumsum(64 - np.bitwise_count(upper).astype(np.int64))
-        return cls(first, low_bits, len(above), (above & np.uint64((1 << low_bits) - 1)).astype(kind), upper,
-                   np.r_[0, zeros], values)
+        large = np.flatnonzero(values > 254)
+        return cls(first, low_bits, len(above), low.astype(kind), (low[:len(low) * three] >> np.uint64(16)).astype(np.uint8), upper,
+                   np.r_[0, zeros], np.minimum(values, 255).astype(np.uint8), large, values[large].astype(np.int64))
+
+    def _low(self, at: np.ndarray) -> np.ndarray:
+        """The lower bits of the numbers at these places."""
+        return self.low[at] | (self.third[at].astype(np.uint32) << np.uint32(16)) if len(self.third) else self.low[at]
+
+    def values(self, at: np.ndarray) -> np.ndarray:
+        """The counts at these places."""
+        found = self.small[at].astype(np.int64)
+        large = np.flatnonzero(found == 255)
+        found[large] = self.large[np.searchsorted(self.large_at, at[large])]
+        return found
 
     def _start(self, group: np.ndarray) -> np.ndarray:
         """How many numbers have upper bits below ``group``: the ones before that many zeros."""
@@ -96,17 +114,17 @@ class RisingNumbers:
         while len(left):
             low, high = at[left], end[left]
             middle = (low + high) // 2
-            less = self.low[middle] < wanted[left]
+            less = self._low(middle) < wanted[left]
             at[left], end[left] = np.where(less, middle + 1, low), np.where(less, high, middle)
             left = left[at[left] < end[left]]
-        hit = (at < stop) & (self.low[np.minimum(at, self.count - 1)] == wanted)
+        hit = (at < stop) & (self._low(np.minimum(at, self.count - 1)) == wanted)
         out[inside[hit]] = at[hit]
         return out
 
     def save(self, uri: str) -> None:
         """Write one file, complete or not at all."""
-        arrays = [self.low, self.upper, self.before, self.values]
-        row = pa.record_batch([pa.array([a.tobytes()], pa.large_binary()) for a in arrays], ["low", "upper", "before", "values"])
+        arrays = [getattr(self, name) for name in self.PARTS]
+        row = pa.record_batch([pa.array([a.tobytes()], pa.large_binary()) for a in arrays], list(self.PARTS))
         kinds = {f"kind{i}": a.dtype.str for i, a in enumerate(arrays)}
         schema = row.schema.with_metadata({k: str(v) for k, v in ({"first": self.first, "low_bits": self.low_bits, "count": self.count} | kinds).items()})
         system, path = pa.fs.FileSystem.from_uri(uri)
@@ -122,7 +140,7 @@ class RisingNumbers:
         source = pa.memory_map(path) if isinstance(system, pa.fs.LocalFileSystem) else system.open_input_file(path)
         reader = pa.ipc.open_file(source)
         about, row = {k.decode(): v.decode() for k, v in reader.schema.metadata.items()}, reader.get_batch(0)
-        arrays = [np.frombuffer(row.column(i)[0].as_buffer(), about[f"kind{i}"]) for i in range(4)]
+        arrays = [np.frombuffer(row.column(i)[0].as_buffer(), about[f"kind{i}"]) for i in range(len(cls.PARTS))]
         return cls(int(about["first"]), int(about["low_bits"]), int(about["count"]), *arrays)
 
 
@@ -145,7 +163,7 @@ class Level:
         """The value at each place of the whole level, 0 for place -1."""
         out = np.zeros(len(places), np.int64)
         for i, part in self._by_segment(np.searchsorted(self.start, places, side="right") - 1):
-            out[part] = RisingNumbers.load(self.uris[i]).values[places[part] - self.start[i]]
+            out[part] = RisingNumbers.load(self.uris[i]).values(places[part] - self.start[i])
         return out
 
     def find(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,21 +173,12 @@ class Level:
         for i, part in self._by_segment(segment_of(numbers, self.shift, len(self.uris))):
             segment = RisingNumbers.load(self.uris[i])
             at = segment.find(numbers[part])
-            value[part] = np.where(at >= 0, segment.values[at], 0)
-            place[part] = np.where(at >= 0, at + self.start[i], -1)
+            known = at >= 0
+            value[part[known]] = segment.values(at[known])
+            place[part[known]] = at[known] + self.start[i]
         return place[which], value[which]
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Rising numbers as bytes: their gaps, all lowest bytes first, so that the empty upper bytes compress well."""
-    return np.diff(numbers, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpack(data: bytes) -> np.ndarray:
-    """The numbers that ``pack`` was given."""
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel())
-
-
 def grouped(segments: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions in order of their segment, and where each segment's begin and end; those of segment -1 come last, in none."""
     order = np.argsort(np.where(segments < 0, count, segments).astype(np.min_scalar_type(count)), kind="stable")
@@ -212,25 +221,24 @@ def _write_level(texts: DataFrame, numbers: Callable, shift: int, segments: int,
         for found in numbers(batches):
             number, n = np.unique(found, return_counts=True)
             order, cuts = grouped(segment_of(number, shift, segments), segments)
-            rows = [(i, pack(number[at]), n[at].astype(np.min_scalar_type(n[at].max())))
+            rows = [(i, len(at), squeeze(np.diff(number[at], prepend=np.uint64(0))), squeeze(n[at]))
                     for i in range(segments) if len(at := order[cuts[i]:cuts[i + 1]])]
             if rows:
-                segment, number, n = zip(*rows)
-                yield pa.RecordBatch.from_arrays([pa.array(segment), pa.array(number), pa.array([x.tobytes() for x in n]), pa.array([x.dtype.str for x in n])],
-                                                 ["segment", "numbers", "n", "kind"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["segment", "size", "gaps", "n"])
 
     def add_up(records: pa.Table) -> pa.Table:
-        number = np.concatenate([unpack(x) for x in records["numbers"].to_pylist()])
-        n = np.concatenate([np.frombuffer(x, kind) for x, kind in zip(records["n"].to_pylist(), records["kind"].to_pylist())])
+        sizes = records["size"].to_pylist()
+        number = np.concatenate([np.cumsum(expand(x, size)) for x, size in zip(records["gaps"].to_pylist(), sizes)])
+        n = np.concatenate([expand(x, size).astype(np.uint32) for x, size in zip(records["n"].to_pylist(), sizes)])
         order = np.argsort(number)
         number, n = number[order], n[order]
         first = np.flatnonzero(np.r_[True, number[1:] != number[:-1]])
         n = np.add.reduceat(n, first, dtype=np.int64)
         segment = records["segment"][0].as_py()
-        RisingNumbers.build(number[first], n.astype(np.min_scalar_type(n.max()))).save(f"{folder}/{segment}")
+        RisingNumbers.build(number[first], n).save(f"{folder}/{segment}")
         return pa.table({"segment": [segment], "count": [len(n)], "total": [int(n.sum())]})
 
-    made = (texts.mapInArrow(count, "segment long, numbers binary, n binary, kind string")
+    made = (texts.mapInArrow(count, "segment long, size long, gaps binary, n binary")
             .groupBy("segment").applyInArrow(add_up, "segment long, count long, total long").collect())
     counts = {r["segment"]: r["count"] for r in made}
     return Level(shift, [f"{folder}/{i}" for i in range(segments)], [counts.get(i, 0) for i in range(segments)]), sum(r["total"] for r in made)

@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import slices
+from quarry.llm.batches import expand, slices, squeeze
 from quarry.llm.repeats import CHUNK, Hashes, paths, scramble
 from quarry.llm.stored import stored
 from quarry.session import new_output_dir, table
@@ -47,17 +47,6 @@ SEED_MASK = np.uint64((1 << 64) - (1 << 24))  # 40 bits tell seeds apart well en
 NAMES = scramble(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9FB21C651E98DF25))
 
 
-def squeeze(numbers: np.ndarray) -> bytes:
-    """64-bit numbers as compressed bytes, all lowest bytes first."""
-    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
-
-
-def expand(data: bytes, count: int) -> np.ndarray:
-    """The ``count`` numbers that ``squeeze`` was given, unsigned."""
-    found = np.frombuffer(pa.decompress(data, 8 * count, "zstd"), np.uint8)
-    return np.ascontiguousarray(found.reshape(8, -1).T).view(np.uint64).ravel()
-
-
 class Kinds:
     """The distinct hashes among ``keys`` in rising order, how often each occurs, and the first document that has it.
 

@@ -320,3 +320,12 @@ def test_seeds_of_repeated_substrings_spread_evenly():
     text = "".join(random.Random(4).choices("abcdefgh ", k=300_000))
     seeds = substrings.Piece(0, pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]}), 50, "").seed_kinds.keys
     assert np.bincount((seeds >> np.uint64(58)).astype(int), minlength=64).max() < 2 * len(seeds) / 64
+
+
+def test_one_large_count_does_not_widen_the_others():
+    numbers = np.unique(np.random.default_rng(2).integers(0, 1 << 34, 20_000, dtype=np.uint64))
+    counts = np.ones(len(numbers), np.int64)
+    counts[7] = 1 << 20
+    level = ngrams.RisingNumbers.build(numbers, counts)
+    assert level.find(numbers[5:9]).tolist() == [5, 6, 7, 8] and level.values(np.arange(5, 9)).tolist() == [1, 1, 1 << 20, 1]
+    assert sum(x.nbytes for x in vars(level).values() if isinstance(x, np.ndarray)) < 5 * len(numbers)
