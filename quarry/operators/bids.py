@@ -153,21 +153,27 @@ def latest_prices(prices: DataFrame) -> DataFrame:
             .select("motel_id", "market", "last.price", *[f"last.{c}" for c in PRICE_KEYS]))
 
 
-def price_history(prices: DataFrame) -> DataFrame:
+def price_history(prices: DataFrame, parts: int | None = None) -> DataFrame:
     """Spans of time in which a motel's price on a market stayed the same, from ``market_prices`` rows.
 
     An hour with several prices counts once, with the price of the last file
     and line. Hours are reduced to one row each before they are put in order,
     so a motel that sends very many lines brings no more rows to a task than
-    there are hours. All steps after that keep the partitioning by motel and
-    market.
+    there are hours. They are put in order once, by ``parts`` tasks if given.
+    Of each span only its first hour is kept, and of each motel and market also
+    the last; the next kept row then tells where a span ends.
     """
     key = ["motel_id", "market"]
     order = Window.partitionBy(*key).orderBy("valid_from")
     hourly = (prices.groupBy(*key, "valid_from").agg(F.max(F.struct("feed_file", "line_no", "price")).alias("last"))
-              .select(*key, "valid_from", "last.price").repartition(*key))
-    changed = F.coalesce((F.col("price") != F.lag("price").over(order)).cast("int"), F.lit(1))
-    spans = (hourly.withColumn("changed", changed).withColumn("span", F.sum("changed").over(order))
-             .groupBy(*key, "span").agg(F.min("valid_from").alias("valid_from"), F.max("valid_from").alias("last_seen"),
-                                        F.max("price").alias("price"), F.count(F.lit(1)).alias("hours")))
-    return spans.select(*key, "valid_from", F.lead("valid_from").over(order).alias("valid_to"), "last_seen", "price", "hours")
+              .select(*key, "valid_from", "last.price").repartition(*([parts] if parts else []), *key))
+    kept = (hourly.select("*", F.coalesce(F.col("price") != F.lag("price").over(order), F.lit(True)).alias("starts"),
+                          F.lag("valid_from").over(order).alias("before"), F.row_number().over(order).cast("bigint").alias("n"),
+                          F.lead("valid_from").over(order).isNull().alias("ends"))
+            .where(F.col("starts") | F.col("ends")))
+    following = F.lead(F.struct("starts", "valid_from", "before", "n")).over(order)
+    new_price = F.col("next.starts")
+    spans = kept.withColumn("next", following).where("starts")
+    return spans.select(*key, "valid_from", F.when(new_price, F.col("next.valid_from")).alias("valid_to"),
+                        F.when(new_price, F.col("next.before")).otherwise(F.coalesce("next.valid_from", "valid_from")).alias("last_seen"), "price",
+                        F.when(new_price, F.col("next.n") - F.col("n")).otherwise(F.coalesce(F.col("next.n") - F.col("n") + 1, F.lit(1))).cast("bigint").alias("hours"))

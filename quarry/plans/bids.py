@@ -26,6 +26,8 @@ from quarry.sources.lines import once_per_line
 from quarry.sources.sinks import (read_sequence_file, write_csv, write_parquet, write_sequence_file,
                                   write_text_report)
 
+LINES_PER_TASK = 20_000  # of the bid feed, where each price of a line becomes a row
+
 
 def _out(spark: SparkSession, job: str, out: str | None) -> str:
     return out or new_output_dir(spark, job)
@@ -291,8 +293,15 @@ def current_motel_prices(spark: SparkSession, root: str, store: str | None = Non
 
 
 def motel_price_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every motel's prices per market over time, as spans with an unchanged price."""
-    return ops.price_history(ops.market_prices(src.load_bids(_feed(spark, root), dedupe=False), src.MARKETS))
+    """Every motel's prices per market over time, as spans with an unchanged price.
+
+    A line takes few bytes but has up to 16 prices to put in order, so tasks are
+    dealt out by the number of lines.
+    """
+    feed = _feed(spark, root)
+    parts = feed.count() // LINES_PER_TASK + 1
+    bids = src.load_bids(feed.repartition(parts, "feed_file", "line_no"), dedupe=False)
+    return ops.price_history(ops.market_prices(bids, src.MARKETS), parts)
 
 
 # ---------------------------------------------------------------------------

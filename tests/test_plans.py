@@ -70,3 +70,13 @@ def test_bids_in_buckets_are_grouped_without_a_shuffle(spark, small_root):
     assert "Exchange" not in plan_of(best)
     assert_same(best, small_root, bids.BEST_BIDS_WITH_TIES_SQL)
     spark.sql("DROP TABLE bids_by_motel_test")
+
+
+def test_price_history_orders_hours_once_in_tasks_of_few_lines(spark, small_root, monkeypatch):
+    monkeypatch.setattr(bids, "LINES_PER_TASK", 100)
+    history = bids.motel_price_history(spark, small_root)
+    last_step = plan_of(history).split("== Physical Plan ==")[1].split("Exchange")[0]
+    assert last_step.count("Sort") == 1 and "Aggregate" not in last_step
+    parts = spark.read.parquet(f"{small_root}/bid_feed.parquet").count() // 100 + 1
+    assert history.rdd.getNumPartitions() == parts > 1
+    assert_same(history, small_root, bids.MOTEL_PRICE_HISTORY_SQL)
