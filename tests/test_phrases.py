@@ -25,3 +25,18 @@ def test_finds_what_a_plain_search_finds(spark, scratch):
     phrases.write_phrase_index(spark.createDataFrame(docs, "doc_id long, text string"), scratch)
     found = phrases.search_phrases(spark, scratch, spark.createDataFrame([(p,) for p in [*wanted, ["a", None]]], "words array<string>")).collect()
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
+def test_few_rows_of_the_index_move_between_tasks(spark, scratch):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(0, 99), i -> concat('w', id * 100 + i))) AS text")
+    phrases.write_phrase_index(docs, scratch)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = phrases.search_phrases(spark, scratch, docs.selectExpr("slice(split(text, ' '), 1, 3) AS words"))
+        assert found.where("occurrences = 1 AND first_position = 1").count() == found.count() == 3000
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One join drops rows where they are read; only phrases of three words are looked for.
+    assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1
